@@ -1,0 +1,79 @@
+"""Keyed writes to a zone that can be repeated safely, and touch only the days concerned.
+
+The stored rows are the state. Unlike a stream's own state, they need no watermark to stay small.
+"""
+
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from datetime import date
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from daybook.operators.versions import newest
+from daybook.sources.zones import Zone, arrange_by_day
+
+
+class Rewrite(NamedTuple):
+    """The days that an upsert changes, and all the rows that they hold afterwards."""
+
+    days: list[date]
+    rows: DataFrame
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` for the length of a batch. Lost parts are computed again from the source."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def days_of(rows: DataFrame, day_column: str = "load_day") -> list[date]:
+    """The days that occur in ``rows``, in calendar order."""
+    return sorted(day for (day,) in rows.select(day_column).distinct().collect())
+
+
+def append_new(zone: Zone, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Add those of the distinct ``rows`` whose key their day does not hold yet."""
+    if days := days_of(rows, zone.day_column):
+        new = rows.join(zone.read(days), list(keys), "left_anti")
+        zone.append(arrange_by_day(new, zone.day_column))
+
+
+def upsert(zone: Zone, changes: DataFrame, keys: Sequence[str], version: str) -> list[date]:
+    """Keep the row with the greatest ``version`` of each key, and return the days rewritten."""
+    with plan_upsert(zone, changes, keys, version) as rewrite:
+        if rewrite.days:
+            zone.replace_days(arrange_by_day(rewrite.rows, zone.day_column), rewrite.days)
+    return rewrite.days
+
+
+@contextmanager
+def plan_upsert(
+    zone: Zone, changes: DataFrame, keys: Sequence[str], version: str
+) -> Iterator[Rewrite]:
+    """What ``upsert`` would write.
+
+    If the day is one of the ``keys``, only the days of the changes are read. Otherwise a row may
+    move between days, and the key columns of all days are searched for it. A change as new as
+    the stored row wins, so that a repeated batch names the same days and its job can finish.
+    """
+    keys, day = list(keys), zone.day_column
+    with cached(newest(changes, keys, version)) as offered:
+        searched = zone.read(days_of(offered, day) if day in keys else None)
+        held = (
+            searched.join(offered, keys, "left_semi")
+            .groupBy(*keys)
+            .agg(F.max(version).alias("held_version"), F.collect_set(day).alias("held_days"))
+        )
+        winners = offered.join(held, keys, "left").where(
+            F.col("held_version").isNull() | (F.col(version) >= F.col("held_version"))
+        )
+        with cached(winners):
+            touched = F.array_append(F.coalesce("held_days", F.array()), F.col(day))
+            days = days_of(winners.select(F.explode(touched).alias(day)), day)
+            kept = zone.read(days).join(winners, keys, "left_anti")
+            yield Rewrite(days, kept.unionByName(winners.select(*offered.columns), True))
