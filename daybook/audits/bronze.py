@@ -42,7 +42,7 @@ def quality_by_day(loaded: DataFrame, people: DataFrame, projects: DataFrame) ->
     days = (
         bookings.join(known_users, "user_id", "left")
         .join(known_projects, "project_id", "left")
-        .withColumns({name: F.when(test, n_distinct).otherwise(0) for name, test in orphans.items()})
+        .withColumns({name: n_distinct * test.cast("int") for name, test in orphans.items()})
         .groupBy("load_day")
         .agg(*[F.sum(n).alias(n) for n in ("n_rows", "n_distinct", *span_defects, *orphans)])
     )
@@ -67,7 +67,8 @@ def arrival_lags(loaded: DataFrame) -> DataFrame:
     lags = entries.groupBy("lag_days").agg(F.count("*").alias("n_entries"))
     # These windows have one row per number of days.
     so_far = F.sum("n_entries").over(Window.orderBy("lag_days"))
-    return lags.withColumn("cumulative_share", so_far / F.sum("n_entries").over(Window.partitionBy()))
+    total = F.sum("n_entries").over(Window.partitionBy())
+    return lags.withColumn("cumulative_share", so_far / total)
 
 
 def volume_anomalies(loaded: DataFrame) -> DataFrame:

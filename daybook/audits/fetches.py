@@ -87,7 +87,8 @@ def coverage_gaps(scopes: DataFrame, responses: DataFrame) -> DataFrame:
     first_day = responses.agg(F.min("load_day")).scalar()
     last_day = responses.agg(F.max("load_day")).scalar()
     answered = responses.where((F.col("page") == 1) & is_accepted()).select(*SCOPE_DAY).distinct()
-    missed = due_days(scopes, first_day, last_day).join(answered, SCOPE_DAY, "left_anti")
+    due = due_days(scopes.where(first_day.isNotNull()), first_day, last_day)
+    missed = due.join(answered, SCOPE_DAY, "left_anti")
     # A day minus its rank stays the same for as long as the days are consecutive.
     rank = F.row_number().over(Window.partitionBy(*SCOPE).orderBy("load_day"))
     return (
@@ -103,7 +104,7 @@ def coverage_gaps(scopes: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def compare_with_refetch(loaded: DataFrame, responses: DataFrame) -> DataFrame:
-    """The entries that are ``added``, ``missing`` or ``changed`` in a stored day's last good run."""
+    """The entries ``added``, ``missing`` or ``changed`` in each stored day's last passing run."""
     runs = last_of_each_day(run for run in judge_runs(responses) if run.passed)
     loaded = on_days(loaded, [run.load_day for run in runs])
     stored_days = {day for (day,) in loaded.select("load_day").distinct().collect()}

@@ -29,11 +29,12 @@ def compare_schemas(objects: DataFrame) -> DataFrame:
     for schema in schemas.values():
         for path, type_name in _typed_paths(schema):
             day_types[path].append(type_name)
-    return small_table(
-        objects.sparkSession,
-        [(path, len(types), sorted(set(types)), overall.get(path)) for path, types in day_types.items()],
-        "path string, n_days bigint, day_types array<string>, raw_type string",
-    )
+    rows = [
+        (path, len(types), sorted(set(types)), overall.get(path))
+        for path, types in day_types.items()
+    ]
+    columns = "path string, n_days bigint, day_types array<string>, raw_type string"
+    return small_table(objects.sparkSession, rows, columns)
 
 
 def drift_by_day(objects: DataFrame) -> DataFrame:
@@ -42,7 +43,8 @@ def drift_by_day(objects: DataFrame) -> DataFrame:
     The day before is the last one that has records.
     """
     members = _members(valid_records(objects.select("load_day", "body"), VariantType()), "record")
-    seen = members.select("load_day", F.col("key").alias("field"), json_kind(F.col("value")).alias("kind"))
+    kind = json_kind(F.col("value")).alias("kind")
+    seen = members.select("load_day", F.col("key").alias("field"), kind)
     listed = F.array_join(F.sort_array(F.collect_list("kind")), ",")
     kinds = F.when(listed == "", "null").otherwise(listed).alias("kinds")
     fields = materialize(seen.distinct().groupBy("load_day", "field").agg(kinds))
@@ -108,8 +110,9 @@ def estimate_field_coverage(objects: DataFrame, sample_size: int = _SAMPLED_OBJE
     size = F.octet_length(body) - F.octet_length(F.replace(body, F.lit("{")))
     total_size = objects.agg(F.sum(size)).scalar()
     draw = F.shiftrightunsigned(F.xxhash64("object_key"), 11) / 2**53
+    chance = F.least(F.try_divide(size, total_size) * sample_size, F.lit(1))
     sample = (
-        objects.withColumn("chance", F.least(F.try_divide(size, total_size) * sample_size, F.lit(1)))
+        objects.withColumn("chance", chance)
         .where(draw < F.col("chance"))
         .select((1 / F.col("chance")).alias("weight"), body)
     )

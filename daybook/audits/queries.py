@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.audits import bronze, fetches, payload, raw_zone
+from daybook.audits import bronze, fetches, payload, raw_zone, stores
+from daybook.plans.daily import run_daily_load
 from daybook.plans.requests import DEFAULT_PAGE_SIZE
 from daybook.sources import raw_objects
 from daybook.sources.datasets import read_dataset
+from daybook.sources.lake import Lake
 
 COMPARED_PAGE_SIZES = (DEFAULT_PAGE_SIZE, 5)
 
@@ -63,10 +65,17 @@ def sampled_field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return payload.estimate_field_coverage(raw_objects.read_current(spark, data_dir))
 
 
+def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily load, and compare each day's rows in the two zones and the bronze table."""
+    lake = Lake.scratch(spark)
+    run_daily_load(lake, read_dataset(spark, data_dir, "api_responses"))
+    return stores.reconcile(lake)
+
+
 def bronze_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loaded day's repeated, outdated, unreadable and orphaned rows."""
-    tables = [read_dataset(spark, data_dir, name) for name in ("time_entries", "people", "projects")]
-    return bronze.quality_by_day(*tables)
+    names = ("time_entries", "people", "projects")
+    return bronze.quality_by_day(*[read_dataset(spark, data_dir, name) for name in names])
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:

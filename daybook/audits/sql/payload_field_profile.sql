@@ -13,7 +13,8 @@ nodes(path, node) AS (
 scalars AS (
     SELECT path, coalesce(json_type(node), 'NULL') AS type,
            CASE WHEN type = 'VARCHAR' THEN node ->> '$' END AS text,
-           CASE WHEN type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (node ->> '$')::DOUBLE END AS number
+           CASE WHEN type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (node ->> '$')::DOUBLE END
+               AS number
     FROM nodes
     WHERE type NOT IN ('OBJECT', 'ARRAY')
 )

@@ -22,7 +22,8 @@ steps AS (
     QUALIFY previous_day IS NOT NULL
 ),
 earlier AS (
-    SELECT steps.*, field, kinds AS old_kinds FROM steps JOIN fields ON fields.load_day = previous_day
+    SELECT steps.*, field, kinds AS old_kinds
+    FROM steps JOIN fields ON fields.load_day = previous_day
 ),
 later AS (SELECT steps.*, field, kinds AS new_kinds FROM steps JOIN fields USING (load_day))
 SELECT load_day, field, previous_day,

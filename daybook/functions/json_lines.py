@@ -21,7 +21,11 @@ from daybook.functions.variants import is_object, string_value
 NO_FIELDS = StructType()
 ENTRY_ID_ONLY = StructType().add("entry_id", VariantType())
 
+# By default Spark's JSON parser refuses a string of more than 20 million characters.
+ANY_STRING_LENGTH = {"maxStringLen": str(2**31 - 1)}
+
 _STRICT_JSON = {
+    **ANY_STRING_LENGTH,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",

@@ -22,11 +22,9 @@ def predict_billable_chance(training: DataFrame, entries: DataFrame) -> DataFram
     rates = _BaseRates(training)
     # Decimal sums do not depend on the order of the rows, so neither do the probabilities.
     surprise = (F.col("billable").cast("int") - F.col("base_rate")).cast("decimal(10, 8)")
-    effects = (
-        _by_word(rates.attach(training))
-        .groupBy("word", "leaning")
-        .agg((F.sum(surprise).cast("double") / (F.count("*") + _WORD_PRIOR_ENTRIES)).alias("effect"))
-    )
+    effect = F.sum(surprise).cast("double") / (F.count("*") + _WORD_PRIOR_ENTRIES)
+    uses = _by_word(rates.attach(training))
+    effects = uses.groupBy("word", "leaning").agg(effect.alias("effect"))
     strongest = F.max(F.struct(F.abs("effect"), "effect"))["effect"]
     chance = F.col("base_rate") + F.zeroifnull(strongest)
     bounded = F.least(F.greatest(chance, F.lit(_LEAST_PROBABILITY)), F.lit(1 - _LEAST_PROBABILITY))

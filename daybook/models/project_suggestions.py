@@ -24,7 +24,8 @@ def suggest_projects(training: DataFrame, entries: DataFrame) -> DataFrame:
         F.min_by("project_id", F.struct(-F.col("count"), "project_id")).alias("suggestion"),
         (F.max("count") / (F.sum("count") + _ASSUMED_MISSES)).alias("reliability"),
     )
-    best_first = F.when(F.col("suggestion").isNotNull(), F.struct(-F.col("reliability"), "suggestion"))
+    has_rule = F.col("suggestion").isNotNull()
+    best_first = F.when(has_rule, F.struct(-F.col("reliability"), "suggestion"))
     return (
         _by_cue(entries)
         .join(rules, ["workspace_id", "cue"], "left")

@@ -39,6 +39,7 @@ def rank_unusual_entries(timed: DataFrame, min_score: float = 6.0) -> DataFrame:
     )
     greatest = F.array_max(F.array(*_surprises()))
     score = F.round(sum(surprise["nats"] for surprise in _surprises()), 2)
+    usual_seconds = F.round(F.exp("usual_log_hours") * SECONDS_PER_HOUR).cast("bigint")
     flagged = materialize(
         _with_habits(entries)
         .select(
@@ -46,7 +47,7 @@ def rank_unusual_entries(timed: DataFrame, min_score: float = 6.0) -> DataFrame:
             "user_id",
             "started_at",
             "seconds",
-            F.round(F.exp("usual_log_hours") * SECONDS_PER_HOUR).cast("bigint").alias("usual_seconds"),
+            usual_seconds.alias("usual_seconds"),
             greatest["reason"].alias("reason"),
             score.alias("score"),
         )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
 
-from daybook.functions.json_lines import body_lines, parse_records
+from daybook.functions.json_lines import ANY_STRING_LENGTH, body_lines, parse_records
 
 
 def split_records(objects: DataFrame, shape: DataType) -> DataFrame:
@@ -36,7 +36,7 @@ def split_declared(objects: DataFrame, fields: DataType | str) -> DataFrame:
     its neighbours in the array. The record's JSON is kept in ``record_text``.
     """
     rows = split_records(objects, StringType()).withColumnRenamed("record", "record_text")
-    return rows.withColumn("record", F.from_json("record_text", fields))
+    return rows.withColumn("record", F.from_json("record_text", fields, ANY_STRING_LENGTH))
 
 
 def allow_repeated_names(spark: SparkSession) -> None:

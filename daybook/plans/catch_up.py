@@ -9,7 +9,7 @@ from daybook.plans.daily import LoadReport, run_daily_load
 from daybook.plans.extract import ResponseSource
 from daybook.plans.publish import publish_all_days
 from daybook.sources.lake import Lake
-from daybook.sources.run_log import CONVERT, EXTRACT, PUBLISH, RUNNING, SUCCESS, TASKS, Attempt
+from daybook.sources.run_log import CONVERT, EXTRACT, PUBLISH, RUNNING, SUCCESS, TASKS, attempts
 
 logger = logging.getLogger(__name__)
 
@@ -34,6 +34,8 @@ def backfill(
     pending = [day for day in days if PUBLISH not in finished.get(day, ())]
     skipped = dict.fromkeys(days, "skipped")
     if not pending:
+        if lake.columnar.days() and not lake.bronze.exists():
+            publish_all_days(lake.columnar, lake.bronze)
         return LoadReport(skipped, [])
     report = run_daily_load(lake, source(pending), pending, incremental)
     return LoadReport(skipped | report.actions, report.failed_runs)
@@ -59,10 +61,9 @@ def resume(lake: Lake) -> dict[date, str]:
     if unconverted := days_at(CONVERT):
         convert(lake.raw, lake.columnar, unconverted)
         # The publish is marked as begun, so that an older success cannot stand in for it.
-        outcomes = [(CONVERT, SUCCESS), (PUBLISH, RUNNING)]
-        lake.log.record([Attempt(day, *o) for day in unconverted for o in outcomes], started_at)
+        lake.log.record(attempts(unconverted, convert=SUCCESS, publish=RUNNING), started_at)
     unpublished = days_at(CONVERT, PUBLISH)
     if (unpublished or not lake.bronze.exists()) and lake.columnar.days():
         publish_all_days(lake.columnar, lake.bronze)
-    lake.log.record([Attempt(day, PUBLISH, SUCCESS) for day in unpublished], started_at)
+    lake.log.record(attempts(unpublished, publish=SUCCESS), started_at)
     return resume_at

@@ -12,7 +12,7 @@ from daybook.plans.convert import convert
 from daybook.plans.extract import Run, judge_runs, land_runs, last_of_each_day
 from daybook.plans.publish import publish_all_days, publish_changes
 from daybook.sources.lake import Lake
-from daybook.sources.run_log import EXTRACT, FAILED, SUCCESS, TASKS, Attempt
+from daybook.sources.run_log import FAILED, RUNNING, SUCCESS, attempts
 
 
 @dataclass(frozen=True)
@@ -36,19 +36,23 @@ def run_daily_load(
     """Load ``days``, or every day in ``responses``, and publish the bronze table once.
 
     The table is replaced from all days, or with ``incremental`` only where these days changed
-    it. A day enters the run log as complete only after the publish.
+    it. A day enters the run log as complete only after the publish; if that fails, ``resume``
+    can finish it without another fetch.
     """
     started_at = datetime.now(UTC)
     report = load_zones(lake, responses, days)
-    finished = report.days_that_are("loaded", "empty")
+    stored = report.days_that_are("loaded", "empty")
+    lake.log.record(
+        attempts(report.days_that_are("failed"), extract=FAILED)
+        + attempts(stored, extract=SUCCESS, convert=SUCCESS, publish=RUNNING),
+        started_at,
+    )
     if lake.columnar.days():
         if incremental:
-            publish_changes(lake.columnar, lake.bronze, finished)
+            publish_changes(lake.columnar, lake.bronze, stored)
         else:
             publish_all_days(lake.columnar, lake.bronze)
-    failures = [Attempt(day, EXTRACT, FAILED) for day in report.days_that_are("failed")]
-    successes = [Attempt(day, task, SUCCESS) for day in finished for task in TASKS]
-    lake.log.record(failures + successes, started_at)
+    lake.log.record(attempts(stored, publish=SUCCESS), started_at)
     return report
 
 

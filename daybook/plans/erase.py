@@ -29,11 +29,11 @@ def erase_users(lake: Lake, users: DataFrame) -> None:
     bronze = lake.bronze
     stores: list[Store] = [lake.raw, lake.columnar]
     if isinstance(bronze, ParquetTable):
-        stores += [ColumnarZone(bronze.spark, folder.uri) for folder in bronze.publishes()]
+        stores += [ColumnarZone(lake.spark, folder.uri) for folder in bronze.publishes()]
     elif bronze.exists():
         stores.append(bronze)
     erased = users.select(F.col("user_id").alias("_erased"))
-    concurrently(bronze.spark, [partial(_erase_from, store, erased) for store in stores])
+    concurrently(lake.spark, [partial(_erase_from, store, erased) for store in stores])
 
 
 def _erase_from(store: Store, erased: DataFrame) -> None:

@@ -24,12 +24,13 @@ from daybook.plans.publish import publish_all_days, publish_parquet
 from daybook.plans.quarantine import ACCEPTED, load_or_quarantine
 from daybook.plans.recover import RecordLinesZone, describe_framing, recover_records
 from daybook.plans.requests import EXAMPLE_URL_TEMPLATE, plan_requests
+from daybook.plans.seeding import fill_columnar_zone, fill_raw_zone, fill_run_log
 from daybook.schemas import SCOPE, SCOPE_DAY
 from daybook.sources import raw_objects
 from daybook.sources.datasets import read_dataset, small_table
 from daybook.sources.lake import Lake
 from daybook.sources.scratch import new_work_folder
-from daybook.sources.zones import ColumnarZone, arrange_by_day
+from daybook.sources.zones import ColumnarZone
 from daybook.threads import concurrently
 
 FIRST_DAY = date(2025, 2, 24)
@@ -118,13 +119,14 @@ def union_drifted_days(spark: SparkSession, data_dir: str) -> DataFrame:
     convert_each_day(lake.raw, lake.columnar, keep_variants=True)
     rows = lake.columnar.read(keep_variants=True)
     rate = variant_at(rows, "rate")
+    numeric_rate = F.when(json_kind(rate).isin(*NUMBER_KINDS), rate.cast("double"))
     n_custom_fields = F.array_size(variant_at(rows, "custom_fields").try_cast("array<variant>"))
     return (
         rows.where(text_at(rows, CORRUPT_RECORD).isNull())
         .groupBy("load_day")
         .agg(
             F.count("*").alias("n_records"),
-            F.sum(F.when(json_kind(rate).isin(*NUMBER_KINDS), rate.cast("double"))).alias("rate_sum"),
+            F.sum(numeric_rate).alias("rate_sum"),
             F.count_if(text_at(rows, "locked") == "true").alias("n_locked"),
             F.count_if(text_at(rows, "billable") == "true").alias("n_billable"),
             F.sum(F.coalesce(n_custom_fields, F.lit(0))).alias("n_custom_fields"),
@@ -284,7 +286,8 @@ def erase_user_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def fill_and_publish() -> None:
         fill_columnar_zone(lake, data_dir)
-        lake.bronze.replace(arrange_by_day(read_dataset(spark, data_dir, "time_entries")), True)
+        if lake.columnar.days():
+            publish_all_days(lake.columnar, lake.bronze)
 
     concurrently(spark, [lambda: fill_raw_zone(lake, data_dir, keep_strays=True), fill_and_publish])
     erase_users(lake, users_to_erase(read_dataset(spark, data_dir, "people")))
@@ -295,31 +298,14 @@ def erase_user_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         items("raw", lake.raw.read([*lake.raw.days(), None]))
         .union(items("columnar", lake.columnar.read()))
-        .union(items("bronze", lake.bronze.read()))
+        .union(items("bronze", _published(lake)))
         .groupBy("store", "user_id")
         .agg(F.count("*").alias("n_items"))
     )
 
 
-def fill_raw_zone(lake: Lake, data_dir: str, keep_strays: bool = False) -> None:
-    """Lay out the current objects of the ``raw_objects`` data set by day."""
-    objects = raw_objects.read_current(lake.raw.spark, data_dir, keep_strays)
-    lake.raw.write_days(arrange_by_day(objects))
-
-
-def fill_columnar_zone(lake: Lake, data_dir: str) -> None:
-    """Lay out the ``time_entries`` data set by day."""
-    entries = read_dataset(lake.columnar.spark, data_dir, "time_entries")
-    lake.columnar.write_days(arrange_by_day(entries))
-
-
-def fill_run_log(lake: Lake, data_dir: str) -> None:
-    """Start the run log from the ``task_runs`` data set."""
-    lake.log.append(read_dataset(lake.log.spark, data_dir, "task_runs"))
-
-
 def _published(lake: Lake) -> DataFrame:
-    """The bronze table. Where nothing called for a publish, the zone has the same rows."""
+    """The bronze table or, if there never was a day to publish, the empty zone."""
     return lake.bronze.read() if lake.bronze.exists() else lake.columnar.read()
 
 

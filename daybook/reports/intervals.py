@@ -53,7 +53,8 @@ def merge_into_sessions(timed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS
         F.sum("seconds").alias("logged_seconds"),
     )
     start, end, busy_until = F.col("started_at"), F.col("ended_at"), F.col("busy_until")
-    starts = fold_earlier(starts, ["user_id"], [start], utc_day(start), {"busy_until": (F.max, end)})
+    latest_end = {"busy_until": (F.max, end)}
+    starts = fold_earlier(starts, ["user_id"], [start], utc_day(start), latest_end)
 
     # A piece is the part of a session that starts on one day. It has a null session_start if the
     # session was opened on an earlier day.

@@ -1,7 +1,8 @@
 -- Offsets and their changes fall on quarter hours, so a quarter hour lies within one local day.
 WITH zones AS (
     SELECT user_id, time_zone FROM people
-    WHERE time_zone LIKE '%/%' AND time_zone IN (SELECT name FROM pg_timezone_names())
+    WHERE time_zone LIKE '%/%' AND time_zone NOT LIKE 'SystemV/%'
+      AND time_zone IN (SELECT name FROM pg_timezone_names())
 ),
 quarters AS (
     SELECT entry_id, user_id, coalesce(time_zone, 'UTC') AS time_zone,

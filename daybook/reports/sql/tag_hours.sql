@@ -1,6 +1,5 @@
 WITH cleaned AS (
-    SELECT *, list_distinct([nullif(regexp_replace(lower(t), '^ +| +$', '', 'g'), '') FOR t IN tags])
-                  AS names
+    SELECT *, list_distinct([nullif(trim(lower(t), ' '), '') FOR t IN tags]) AS names
     FROM {{timed_entries}}
 )
 SELECT workspace_id, tag, count(*) AS n_entries, count(DISTINCT user_id) AS n_users,

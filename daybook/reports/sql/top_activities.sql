@@ -7,8 +7,8 @@ WITH totals AS (
     GROUP BY ALL
 )
 SELECT workspace_id,
-       (row_number() OVER (PARTITION BY workspace_id ORDER BY total_seconds DESC, activity))::INTEGER
-           AS place,
+       (row_number() OVER longest_first)::INTEGER AS place,
        activity, n_entries, total_seconds
 FROM totals
+WINDOW longest_first AS (PARTITION BY workspace_id ORDER BY total_seconds DESC, activity)
 QUALIFY place <= 5

@@ -12,6 +12,10 @@ RESPONSE_KEY = [*FETCH_KEY, "page"]
 # An entry is sighted once per fetch; rows that are equal in this key are copies.
 SIGHTING_KEY = ["entry_id", "fetched_at"]
 
+SCOPES = """
+    workspace_id string, user_id string, first_load_day date, last_load_day date, page_size int
+"""
+
 RESPONSES = """
     workspace_id string, user_id string, load_day date, run_no int, page int, page_size int,
     status int, body string, received_at timestamp, elapsed_ms int

@@ -45,6 +45,10 @@ class Lake:
         """An empty lake in the shared work folder, with namespaces that no other run uses."""
         return cls.under(spark, new_work_folder(spark).uri, prefix=f"run_{uuid.uuid4().hex[:12]}_")
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.warehouse.spark
+
     @property
     def bronze(self) -> Table:
         return self.warehouse.table(self.bronze_name)

@@ -3,7 +3,7 @@
 The zones cannot tell: a day that was loaded but had no entries leaves no Parquet.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import UTC, date, datetime
 from typing import NamedTuple
 
@@ -24,6 +24,11 @@ class Attempt(NamedTuple):
     outcome: str
 
 
+def attempts(days: Iterable[date], **outcomes: str) -> list[Attempt]:
+    """An attempt on each of ``days`` for each task, given as ``task=outcome``."""
+    return [Attempt(day, task, outcome) for day in days for task, outcome in outcomes.items()]
+
+
 class RunLog:
     """An append-only Parquet folder of attempts; the last attempt of a day and task counts."""
 
@@ -36,20 +41,19 @@ class RunLog:
             return small_table(self.spark, [], TASK_ATTEMPTS)
         return self.spark.read.schema(TASK_ATTEMPTS).parquet(self.folder.uri)
 
-    def append(self, attempts: DataFrame) -> None:
+    def append(self, logged: DataFrame) -> None:
         """Add attempts that have ids already, such as a scheduler's own log."""
-        attempts.write.parquet(self.folder.uri, mode="append")
+        logged.write.parquet(self.folder.uri, mode="append")
 
-    def record(self, attempts: Iterable[Attempt], started_at: datetime) -> None:
-        """Add ``attempts`` after all earlier ones, in one file, so that all or none count."""
-        attempts = list(attempts)
-        if not attempts:
+    def record(self, new: Sequence[Attempt], started_at: datetime) -> None:
+        """Add ``new`` attempts after all earlier ones, in one file, so that all or none count."""
+        if not new:
             return
         last_id = self.read().agg(F.max("attempt_id")).first()[0] or 0
         now = datetime.now(UTC)
         rows = [
             (attempt_id, *attempt, started_at, None if attempt.outcome == RUNNING else now)
-            for attempt_id, attempt in enumerate(attempts, start=last_id + 1)
+            for attempt_id, attempt in enumerate(new, start=last_id + 1)
         ]
         self.append(small_table(self.spark, rows, TASK_ATTEMPTS).coalesce(1))
 

@@ -89,6 +89,10 @@ class ParquetTable(Table):
         """The folder of every publish so far, oldest first, the failed ones included."""
         return list(_publishes(self.folder).values())
 
+    def is_stored(self) -> bool:
+        """Whether a publish has completed, whatever the catalog knows of it."""
+        return any((folder / _COMPLETE).exists() for folder in self.publishes())
+
     def register(self) -> None:
         """Point the name at the last complete publish, also in a catalog that has not seen it."""
         source = f"parquet.{quoted(last_complete_publish(self.folder).uri)}"
@@ -139,4 +143,5 @@ def last_complete_publish(table_folder: Folder) -> Folder:
 
 def _publishes(table_folder: Folder) -> dict[int, Folder]:
     found = filter(None, map(_PUBLISH_FOLDER.fullmatch, table_folder.names()))
-    return {number: table_folder / name for number, name in sorted((int(m[1]), m[0]) for m in found)}
+    numbered = sorted((int(match[1]), match[0]) for match in found)
+    return {number: table_folder / name for number, name in numbered}

@@ -51,6 +51,14 @@ class Warehouse:
             return ParquetTable(self.namespace(namespace), table)
         return FormatTable(self.namespace(namespace), table, self.provider)
 
+    def register_stored_tables(self) -> None:
+        """Give the stored Parquet tables their names in a catalog that starts out empty."""
+        for namespace in self.folder.names():
+            for name in (self.folder / namespace).names():
+                table = self.table(f"{namespace}.{name}")
+                if isinstance(table, ParquetTable) and table.is_stored() and not table.exists():
+                    table.register()
+
     def namespace_names(self) -> list[str]:
         """The names, without the prefix, of this warehouse's namespaces in the catalog."""
         listed = [row[0] for row in self.spark.sql(f"SHOW NAMESPACES IN {self.catalog}").collect()]

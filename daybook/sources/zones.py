@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import DataType
 
 from daybook.days import Day, as_day
+from daybook.functions.json_lines import ANY_STRING_LENGTH
 from daybook.operators.drift import union_drifted
 from daybook.schemas import RAW_OBJECTS
 from daybook.sources.datasets import small_table
@@ -115,7 +116,7 @@ class RawZone(Zone):
     """
 
     file_format = "json"
-    options = {"mode": "FAILFAST", **MICROSECOND_INSTANTS}
+    options = {"mode": "FAILFAST", **MICROSECOND_INSTANTS, **ANY_STRING_LENGTH}
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         super().__init__(spark, location, RAW_OBJECTS)

@@ -7,9 +7,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.instants import parse_duration, parse_instant, seconds_between, utc_day
+from daybook.operators.fields import text_at, texts_at, texts_named_by_leaf
 from daybook.operators.versions import newest
 
 
+def from_bronze(bronze: DataFrame) -> DataFrame:
+    """The rows of an inferred bronze table that name an entry, under ``LOADED_ENTRIES``.
+
+    This is the declared shape that everything after bronze takes as ``loaded``.
+    """
+    ids = texts_named_by_leaf(bronze, "entry_id", "workspace_id", "user_id", "project_id")
+    span = texts_named_by_leaf(bronze, "span.start_at", "span.end_at", "span.duration")
+    billable = text_at(bronze, "billable")
+    return bronze.select(
+        *ids,
+        text_at(bronze, "description").alias("description"),
+        F.when(billable.isin("true", "false"), billable == "true").alias("billable"),
+        texts_at(bronze, "tags").alias("tags"),
+        F.struct(*span).alias("span"),
+        "load_day",
+        "fetched_at",
+    ).dropna(subset="entry_id")
+
+
 def current_entries(loaded: DataFrame) -> DataFrame:
     """The latest-fetched row of each entry, once."""
     return newest(loaded, ["entry_id"], "fetched_at")

@@ -1,6 +1,7 @@
 WITH bodies AS (SELECT received_at, body FROM api_responses WHERE status = 200),
 versions AS (
-    SELECT entry_id, project_id, description, start_at, end_at, fetched_at AS seen, true AS is_stored
+    SELECT entry_id, project_id, description, start_at, end_at,
+           fetched_at AS seen, true AS is_stored
     FROM {{current_entries}}
     UNION ALL
     SELECT string_id, project_id, description, start_at, end_at, received_at, false

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from daybook.operators.versions import first_per_key
 from daybook.schemas import LOADED_ENTRIES
+from daybook.sources.scratch import ScratchTable
 from daybook.sources.zones import Zone, arrange_by_day
 from daybook.staging.entries import only_timed, time_totals, with_instants
 from daybook.streaming.arrivals import process_available
-from daybook.streaming.sinks import cached, plan_upsert, upsert
+from daybook.streaming.sinks import plan_upsert, upsert
 
 _CONTRIBUTIONS = """
     entry_id string, fetched_at timestamp, workspace_id string, billable boolean,
@@ -56,12 +57,12 @@ class DailyTotals:
 
     def apply_batch(self, loaded: DataFrame) -> None:
         changes = with_instants(loaded).select(self.contributions.columns)
-        with plan_upsert(self.contributions, changes, ["entry_id"], "fetched_at") as (days, rows):
-            if days:
-                groups = only_timed(rows).groupBy("load_day", "workspace_id", "work_day")
-                # Totals go first: once an entry has moved, nothing tells which day it left.
-                self.totals.replace_days(arrange_by_day(groups.agg(*time_totals())), days)
-                self.contributions.replace_days(arrange_by_day(rows), days)
+        days, rows = plan_upsert(self.contributions, changes, ["entry_id"], "fetched_at")
+        if days:
+            groups = only_timed(rows).groupBy("load_day", "workspace_id", "work_day")
+            # Totals go first: once an entry has moved, nothing tells which day it left.
+            self.totals.replace_days(arrange_by_day(groups.agg(*time_totals())), days)
+            self.contributions.replace_days(rows, days)
 
     def read(self) -> DataFrame:
         sums = [F.sum(n).alias(n) for n in ("n_entries", "total_seconds", "billable_seconds")]
@@ -85,7 +86,9 @@ class TimerStops:
 
     def apply_batch(self, loaded: DataFrame) -> None:
         seen_at, has_end = F.col("fetched_at"), F.col("span.end_at").isNotNull()
-        stops = loaded.where(has_end).select("entry_id", seen_at.alias("stopped_seen_at"), "span.end_at")
+        stops = loaded.where(has_end).select(
+            "entry_id", seen_at.alias("stopped_seen_at"), "span.end_at"
+        )
         # A repeated batch logs its stops again, which cannot change the earliest one.
         stops.write.parquet(self._stop_log, mode="append")
 
@@ -98,8 +101,9 @@ class TimerStops:
             F.min(F.struct("running_seen_at", "user_id", "load_day")).alias("first"),
             (F.zeroifnull(F.max("revision")) + 1).alias("revision"),
         )
-        with cached(affected.select("entry_id", "first.*", "revision")) as timers:
-            upsert(self.timers, self._with_first_stop(timers), ["entry_id"], "revision")
+        timers = self._with_first_stop(affected.select("entry_id", "first.*", "revision"))
+        with ScratchTable() as changes:
+            upsert(self.timers, changes.save(timers), ["entry_id"], "revision")
 
     def read(self) -> DataFrame:
         return self.timers.read().select(

@@ -61,7 +61,11 @@ class FetchMonitor:
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, length: str = "10 minutes", step: str = "5 minutes"
+        self,
+        spark: SparkSession,
+        location: str,
+        length: str = "10 minutes",
+        step: str = "5 minutes",
     ) -> None:
         self._outcomes = Zone(spark, f"{location}/outcomes", _OUTCOMES)
         self._windows = Zone(spark, f"{location}/windows", _WINDOWS, "window_day")
@@ -98,6 +102,7 @@ class FetchMonitor:
     def _store_windows(self, changed: DataFrame) -> None:
         start = F.col("window.start")
         rows = changed.withColumns({"window_start": start, "window_day": utc_day(start)})
-        # A window only gains responses, so their number serves as its version.
         keys = ["window_day", "workspace_id", "window_start"]
-        upsert(self._windows, rows.drop("window"), keys, "n_responses")
+        with cached(rows.drop("window")) as windows:
+            # A window only gains responses, so their number serves as its version.
+            upsert(self._windows, windows, keys, "n_responses")

@@ -45,35 +45,44 @@ def append_new(zone: Zone, rows: DataFrame, keys: Sequence[str]) -> None:
 
 def upsert(zone: Zone, changes: DataFrame, keys: Sequence[str], version: str) -> list[date]:
     """Keep the row with the greatest ``version`` of each key, and return the days rewritten."""
-    with plan_upsert(zone, changes, keys, version) as rewrite:
-        if rewrite.days:
-            zone.replace_days(arrange_by_day(rewrite.rows, zone.day_column), rewrite.days)
-    return rewrite.days
+    days, rows = plan_upsert(zone, changes, keys, version)
+    if days:
+        zone.replace_days(rows, days)
+    return days
 
 
-@contextmanager
-def plan_upsert(
-    zone: Zone, changes: DataFrame, keys: Sequence[str], version: str
-) -> Iterator[Rewrite]:
+def plan_upsert(zone: Zone, changes: DataFrame, keys: Sequence[str], version: str) -> Rewrite:
     """What ``upsert`` would write.
 
     If the day is one of the ``keys``, only the days of the changes are read. Otherwise a row may
     move between days, and the key columns of all days are searched for it. A change as new as
-    the stored row wins, so that a repeated batch names the same days and its job can finish.
+    the stored row counts, so that a repeated batch names the same days and its job can finish.
     """
-    keys, day = list(keys), zone.day_column
-    with cached(newest(changes, keys, version)) as offered:
-        searched = zone.read(days_of(offered, day) if day in keys else None)
-        held = (
-            searched.join(offered, keys, "left_semi")
-            .groupBy(*keys)
-            .agg(F.max(version).alias("held_version"), F.collect_set(day).alias("held_days"))
-        )
-        winners = offered.join(held, keys, "left").where(
-            F.col("held_version").isNull() | (F.col(version) >= F.col("held_version"))
-        )
-        with cached(winners):
-            touched = F.array_append(F.coalesce("held_days", F.array()), F.col(day))
-            days = days_of(winners.select(F.explode(touched).alias(day)), day)
-            kept = zone.read(days).join(winners, keys, "left_anti")
-            yield Rewrite(days, kept.unionByName(winners.select(*offered.columns), True))
+    day = zone.day_column
+    days = compared_days = days_of(changes, day)
+    searched_days = [stored for stored in zone.days() if day not in keys or stored in days]
+    if days and searched_days:
+        is_changed = _compare(zone.read(searched_days), changes, list(keys), version, day)
+        compared_days = sorted(is_changed)
+        days = [compared for compared in compared_days if is_changed[compared]]
+    rows = newest(zone.read(compared_days).unionByName(changes, True), keys, version)
+    return Rewrite(days, arrange_by_day(rows.where(F.col(day).isin(days)), day))
+
+
+def _compare(
+    stored: DataFrame, changes: DataFrame, keys: list[str], version: str, day: str
+) -> dict[date, bool]:
+    """For each day that has or is offered one of the changed keys, whether a change wins there."""
+    is_change = F.col("is_change")
+
+    def versions(rows: DataFrame, are_changes: bool) -> DataFrame:
+        flag = F.lit(are_changes).alias("is_change")
+        return rows.select(F.struct(*keys).alias("key"), version, day, flag)
+
+    met = versions(stored.join(changes, keys, "left_semi"), False).union(versions(changes, True))
+    outcomes = met.groupBy("key").agg(
+        F.max(F.struct(version, is_change))["is_change"].alias("change_wins"),
+        F.collect_set(day).alias("days"),
+    )
+    by_day = outcomes.select(F.explode("days").alias(day), "change_wins").groupBy(day)
+    return dict(by_day.agg(F.bool_or("change_wins")).collect())
