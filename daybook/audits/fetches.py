@@ -13,7 +13,7 @@ from daybook.functions.json_lines import (
     string_entry_ids,
 )
 from daybook.functions.responses import has_ok_status, is_accepted
-from daybook.operators.filters import on_days
+from daybook.operators.filters import days_of, on_days
 from daybook.operators.versions import first_n, newest
 from daybook.plans.extract import judge_runs, last_of_each_day, responses_of
 from daybook.plans.requests import due_days
@@ -107,7 +107,7 @@ def compare_with_refetch(loaded: DataFrame, responses: DataFrame) -> DataFrame:
     """The entries ``added``, ``missing`` or ``changed`` in each stored day's last passing run."""
     runs = last_of_each_day(run for run in judge_runs(responses) if run.passed)
     loaded = on_days(loaded, [run.load_day for run in runs])
-    stored_days = {day for (day,) in loaded.select("load_day").distinct().collect()}
+    stored_days = set(days_of(loaded))
     refetched = responses_of(responses, [run for run in runs if run.load_day in stored_days])
 
     stored = stored_content(loaded, "load_day").withColumn("is_stored", F.lit(True))

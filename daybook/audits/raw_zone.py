@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.json_lines import NO_FIELDS, all_records, count_corrupt, parse_lines
 from daybook.functions.object_keys import key_day
-from daybook.operators.running import fold_earlier, has_hot_key
+from daybook.operators.running import find_hot_keys, fold_earlier
 from daybook.operators.versions import newest
 
 _WRITES_PER_BLOCK = 16_384
@@ -23,8 +23,9 @@ def manifest(writes: DataFrame) -> DataFrame:
         "written_at",
         F.octet_length("body").cast("bigint").alias("n_bytes"),
         F.sha2("body", 256).alias("body_sha256"),
+        F.floor(put_id / _WRITES_PER_BLOCK).alias("block"),
     )
-    block = F.floor(put_id / _WRITES_PER_BLOCK) if has_hot_key(writes, ["object_key"]) else None
+    block = None if find_hot_keys(writes, "object_key") is None else "block"
     previous = {"previous": (F.max, F.struct(put_id, "body_sha256"))}
     objects = (
         fold_earlier(digests, ["object_key"], [put_id], block, previous)

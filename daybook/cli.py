@@ -5,6 +5,7 @@ import logging
 import os
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ from daybook.sources.datasets import small_table
 from daybook.sources.flat_files import read_day_files, read_day_parquet
 from daybook.sources.http_client import HttpClient
 from daybook.sources.lake import BRONZE_TABLE, Lake
-from daybook.sources.run_log import EXTRACT, RunLog
+from daybook.sources.run_log import EXTRACT
 from daybook.sources.warehouse import Warehouse
 from daybook.sources.zones import ColumnarZone, RawZone
 from daybook.streaming.loads import convert_new_days
@@ -74,7 +75,7 @@ def _merge(lake: Lake, args: Arguments) -> None:
     """Fetch days and replace the columnar zone's rows scope by scope."""
     days = day_range(args.first_day, args.last_day or args.first_day)
     with _source(lake, args) as source:
-        merge_fetches(lake.columnar, source(days), f"{args.lake}/quarantine")
+        merge_fetches(lake.columnar, source(days), lake.quarantine)
 
 
 def _convert(lake: Lake, args: Arguments) -> None:
@@ -113,7 +114,7 @@ def _register(lake: Lake, args: Arguments) -> None:
 
 
 def _erase(lake: Lake, args: Arguments) -> None:
-    """Remove the people whose erase_requested is true from every store."""
+    """Remove the people whose erase_requested is true from the zones and the bronze table."""
     erase_users(lake, users_to_erase(lake.spark.read.parquet(args.people)))
 
 
@@ -133,15 +134,16 @@ def _sql(lake: Lake, args: Arguments) -> None:
 
 
 def _open_lake(spark: SparkSession, args: Arguments) -> Lake:
-    warehouse_location = args.warehouse or f"{args.lake}/warehouse"
-    warehouse = Warehouse(spark, warehouse_location, args.catalog, args.provider, args.prefix)
+    lake = Lake.under(spark, args.lake)
+    location = args.warehouse or lake.warehouse.folder.uri
+    warehouse = Warehouse(spark, location, args.catalog, args.provider, args.prefix)
     warehouse.register_stored_tables()
-    return Lake(
-        RawZone(spark, args.raw or f"{args.lake}/raw"),
-        ColumnarZone(spark, args.columnar or f"{args.lake}/columnar"),
-        warehouse,
-        RunLog(spark, f"{args.lake}/run_log"),
-        args.table,
+    return replace(
+        lake,
+        raw=RawZone(spark, args.raw) if args.raw else lake.raw,
+        columnar=ColumnarZone(spark, args.columnar) if args.columnar else lake.columnar,
+        warehouse=warehouse,
+        bronze_name=args.table,
     )
 
 

@@ -13,7 +13,7 @@ _INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
 _DURATION = (
     r"\AP(?!\z)(?:(\d{1,9})D)?(?:T(?!\z)(?:(\d{1,9})H)?(?:(\d{1,9})M)?(?:(\d{1,9})S)?)?\z"
 )
-_DURATION_UNITS = (SECONDS_PER_DAY, SECONDS_PER_HOUR, SECONDS_PER_MINUTE, 1)
+_DURATION_UNITS = [SECONDS_PER_DAY, SECONDS_PER_HOUR, SECONDS_PER_MINUTE, 1]
 
 
 def parse_instant(text: Column) -> Column:
@@ -23,11 +23,11 @@ def parse_instant(text: Column) -> Column:
 
 def parse_duration(text: Column) -> Column:
     """The seconds of an ISO 8601 duration of the form ``PnDTnHnMnS``, else null."""
-    parts = [
-        F.coalesce(F.regexp_extract(text, _DURATION, group).try_cast("bigint"), F.lit(0)) * unit
-        for group, unit in enumerate(_DURATION_UNITS, start=1)
-    ]
-    return F.when(text.rlike(_DURATION), sum(parts[1:], parts[0]))
+    # The leading zeros turn absent components into numbers; a cast that fails is very slow.
+    numbers = F.split(F.regexp_replace(text, _DURATION, "0$1,0$2,0$3,0$4"), ",")
+    parts = F.zip_with(numbers.cast("array<bigint>"), F.lit(_DURATION_UNITS), lambda n, u: n * u)
+    total = F.aggregate(parts, F.lit(0).cast("bigint"), lambda so_far, part: so_far + part)
+    return F.when(text.rlike(_DURATION), total)
 
 
 def seconds_between(start: Column, end: Column) -> Column:

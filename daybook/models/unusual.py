@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from daybook.functions.instants import SECONDS_PER_DAY, SECONDS_PER_HOUR
 from daybook.sources.scratch import materialize
 
-# Until a user's own entries say otherwise, lengths are taken to be about an hour, give or take
-# a factor of e. The assumption weighs as much as this many entries.
+# An entry's size is the cube root of its hours, which is close to normally distributed. Until a
+# user's own entries say otherwise, sizes are assumed to lie around that of one hour.
+_PRIOR_SIZE = 1.0
+_PRIOR_VARIANCE = 0.2
 _PRIOR_ENTRIES = 5
 _HOURS_PER_DAY = 24
 # A long entry distorts timesheets and invoices far more than a short one.
@@ -34,12 +36,12 @@ def rank_unusual_entries(timed: DataFrame, min_score: float = 6.0) -> DataFrame:
             "seconds",
             F.coalesce("project_id", F.lit("")).alias("project"),
             F.floor(second_of_day / SECONDS_PER_HOUR).cast("int").alias("hour"),
-            F.log(F.col("seconds") / SECONDS_PER_HOUR).alias("log_hours"),
+            F.cbrt(F.col("seconds") / SECONDS_PER_HOUR).alias("size"),
         )
     )
     greatest = F.array_max(F.array(*_surprises()))
     score = F.round(sum(surprise["nats"] for surprise in _surprises()), 2)
-    usual_seconds = F.round(F.exp("usual_log_hours") * SECONDS_PER_HOUR).cast("bigint")
+    usual_seconds = F.round(F.col("usual_size") ** 3 * SECONDS_PER_HOUR).cast("bigint")
     flagged = materialize(
         _with_habits(entries)
         .select(
@@ -61,12 +63,12 @@ def rank_unusual_entries(timed: DataFrame, min_score: float = 6.0) -> DataFrame:
 
 
 def _with_habits(entries: DataFrame) -> DataFrame:
-    log_hours = F.col("log_hours")
+    size = F.col("size")
     by_hour = [F.count_if(F.col("hour") == hour) for hour in range(_HOURS_PER_DAY)]
     users = entries.groupBy("user_id").agg(
         (F.count("*") - 1).alias("n_others"),
-        F.sum(log_hours).alias("sum_logs"),
-        F.sum(log_hours**2).alias("sum_squares"),
+        F.sum(size).alias("sum_sizes"),
+        F.sum(size**2).alias("sum_squares"),
         F.array(*by_hour).alias("by_hour"),
     )
     projects = entries.groupBy("user_id", "project").agg(F.count("*").alias("n_on_project"))
@@ -74,15 +76,16 @@ def _with_habits(entries: DataFrame) -> DataFrame:
     habits = projects.join(users.join(variety, "user_id"), "user_id")
 
     weight = F.col("n_others") + _PRIOR_ENTRIES
-    mean = (F.col("sum_logs") - log_hours) / weight
-    mean_square = (F.col("sum_squares") - log_hours**2 + _PRIOR_ENTRIES) / weight
+    prior_squares = _PRIOR_ENTRIES * (_PRIOR_SIZE**2 + _PRIOR_VARIANCE)
+    mean = (F.col("sum_sizes") - size + _PRIOR_ENTRIES * _PRIOR_SIZE) / weight
+    mean_square = (F.col("sum_squares") - size**2 + prior_squares) / weight
     return entries.join(habits, ["user_id", "project"]).withColumns(
-        {"usual_log_hours": mean, "variance": mean_square - mean**2}
+        {"usual_size": mean, "variance": mean_square - mean**2}
     )
 
 
 def _surprises() -> list[Column]:
-    excess = F.col("log_hours") - F.col("usual_log_hours")
+    excess = F.col("size") - F.col("usual_size")
     length = excess**2 / (2 * F.col("variance"))
     # The entry's own count stays in these two, where it stands in for add-one smoothing.
     hours_around = [F.pmod(F.col("hour") + step, F.lit(_HOURS_PER_DAY)) for step in (-1, 0, 1)]

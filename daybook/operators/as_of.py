@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.instants import utc_day
-from daybook.operators.running import fold_earlier, has_hot_key
+from daybook.operators.running import find_hot_keys, fold_earlier
+from daybook.sources.scratch import materialize
 
 SHORT_HISTORY = 100
 
@@ -16,14 +17,23 @@ def join_as_of(
 
     ``changes`` has one row per key and ``since``. Events before the first change get null.
 
-    While every key has a short history, events are joined to their key's validity ranges, and
-    Spark splits or broadcasts around hot keys. A long history would make that join quadratic, so
-    then the events' distinct times are merged into the changes day by day.
+    Events are joined to their key's validity ranges, and Spark splits or broadcasts around keys
+    with many events. For a key with a long history that join would be quadratic, so there the
+    events' distinct times are merged into the changes day by day.
     """
     changes = changes.select(key, F.col(since).alias("_since"), value)
-    if has_hot_key(changes, [key], SHORT_HISTORY):
-        return events.join(_values_at(events, changes, key, at, value), [key, at], "left")
+    is_long = find_hot_keys(changes, key, SHORT_HISTORY)
+    if is_long is None:
+        return _join_ranges(events, changes, key, at)
+
+    events = materialize(events)
+    values = _values_at(events.where(is_long), changes.where(is_long), key, at, value)
+    return _join_ranges(events.where(~is_long), changes.where(~is_long), key, at).unionByName(
+        events.where(is_long).join(values, [key, at], "left")
+    )
+
 
+def _join_ranges(events: DataFrame, changes: DataFrame, key: str, at: str) -> DataFrame:
     until = F.lead("_since").over(Window.partitionBy(key).orderBy("_since"))
     ranges = changes.withColumn("_until", until).withColumnRenamed(key, "_key")
     is_in_force = (
@@ -35,10 +45,12 @@ def join_as_of(
 
 
 def _values_at(events: DataFrame, changes: DataFrame, key: str, at: str, value: str) -> DataFrame:
-    times = events.select(key, at).distinct()
-    timeline = changes.withColumn(at, F.col("_since")).unionByName(times, allowMissingColumns=True)
+    timeline = (
+        changes.withColumn(at, F.col("_since"))
+        .unionByName(events.select(key, at).distinct(), allowMissingColumns=True)
+        .withColumn("_day", utc_day(F.col(at)))
+    )
     is_change = F.col("_since").isNotNull()
-    last_change = (F.max, F.when(is_change, F.struct("_since", value)))
-    order = [F.col(at), is_change.desc()]
-    filled = fold_earlier(timeline, [key], order, utc_day(F.col(at)), {"_last": last_change})
+    last_change = {"_last": (F.max, F.when(is_change, F.struct("_since", value)))}
+    filled = fold_earlier(timeline, [key], [F.col(at), is_change.desc()], "_day", last_change)
     return filled.where(~is_change).select(key, at, F.col("_last")[value].alias(value))

@@ -92,8 +92,8 @@ def _close_cycles(on_cycles: DataFrame, trees: DataFrame) -> DataFrame:
         F.sum("total").alias("total"),
         F.max(reach).alias("greatest_reach"),
     )
-    block = F.floor(position / _CYCLE_BLOCK_NODES)
-    members = fold_earlier(members, ["cycle"], [position], block, {"reach_ahead": (F.max, reach)})
+    members = members.withColumn("block", F.floor(position / _CYCLE_BLOCK_NODES))
+    members = fold_earlier(members, ["cycle"], [position], "block", {"reach_ahead": (F.max, reach)})
     # Nodes at lower positions lie ahead, and must go once around to come back.
     depth = F.greatest("greatest_reach", F.col("reach_ahead") + F.col("length")) - position
     return (

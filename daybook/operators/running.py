@@ -15,13 +15,14 @@ Fold = tuple[Callable[[Column], Column], Column]
 
 HOT_KEY_ROWS = 10_000
 _SAMPLED_ROWS_OF_HOT_KEY = 100
+_MAX_LISTED_KEYS = 1_000
 
 
 def fold_earlier(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column],
-    block: Column | None,
+    block: str | None,
     folds: Mapping[str, Fold],
 ) -> DataFrame:
     """Add aggregates over the rows of the same key that come earlier in ``order``.
@@ -30,8 +31,8 @@ def fold_earlier(
     be applied to its own results: ``sum``, ``min`` or ``max``. A key's first row gets null. The
     maximum of a struct that starts with the ordering columns is the previous row.
 
-    ``block`` must not decrease along ``order``. None keeps each key in one piece, which is
-    cheaper where ``has_hot_key`` is false.
+    The column ``block`` must not decrease along ``order``. None keeps each key in one piece,
+    which is cheaper for keys that are not hot.
     """
     values = rows.withColumns({name: value for name, (_, value) in folds.items()})
 
@@ -42,27 +43,30 @@ def fold_earlier(
     if block is None:
         return values.withColumns(over_earlier(Window.partitionBy(*keys).orderBy(*order)))
 
-    values = values.withColumn("_block", block)
     inherited = (
-        values.groupBy(*keys, "_block")
+        values.groupBy(*keys, block)
         .agg(*[fold(F.col(name)).alias(name) for name, (fold, _) in folds.items()])
-        .withColumns(over_earlier(Window.partitionBy(*keys).orderBy("_block")))
+        .withColumns(over_earlier(Window.partitionBy(*keys).orderBy(block)))
     )
-    within_block = Window.partitionBy(*keys, "_block").orderBy("_is_row", *order)
+    within_block = Window.partitionBy(*keys, block).orderBy("_is_row", *order)
     return (
         values.withColumn("_is_row", F.lit(True))
         .unionByName(inherited.withColumn("_is_row", F.lit(False)), allowMissingColumns=True)
         .withColumns(over_earlier(within_block))
         .where("_is_row")
-        .drop("_block", "_is_row")
+        .drop("_is_row")
     )
 
 
-def has_hot_key(rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> bool:
-    """Whether some key has about ``hot_rows`` rows or more.
+def find_hot_keys(rows: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> Column | None:
+    """A test for the keys that have about ``hot_rows`` rows or more; None if there are none.
 
-    It counts a sample of the key columns. The answer only chooses between two exact plans.
+    It counts a sample of the key column, which must not be null. The answer only chooses between
+    two exact plans, so where there are too many hot keys to list, all keys are taken as hot.
     """
     fraction = min(1.0, _SAMPLED_ROWS_OF_HOT_KEY / hot_rows)
-    sizes = rows.select(*keys).sample(fraction=fraction, seed=0).groupBy(*keys).count()
-    return not sizes.where(F.col("count") >= hot_rows * fraction).isEmpty()
+    sizes = rows.select(key).sample(fraction=fraction, seed=0).groupBy(key).count()
+    hot = sizes.where(F.col("count") >= hot_rows * fraction).take(_MAX_LISTED_KEYS + 1)
+    if len(hot) > _MAX_LISTED_KEYS:
+        return F.lit(True)
+    return F.col(key).isin([row[key] for row in hot]) if hot else None

@@ -9,10 +9,10 @@ from daybook.operators.fields import text_at
 from daybook.plans.convert import SOURCE
 from daybook.sources.lake import Lake
 from daybook.sources.tables import ParquetTable, Table
-from daybook.sources.zones import ColumnarZone, RawZone, arrange_by_day
+from daybook.sources.zones import ColumnarZone, Zone, arrange_by_day
 from daybook.threads import concurrently
 
-Store = RawZone | ColumnarZone | Table
+Store = Zone | Table
 
 
 def users_to_erase(people: DataFrame) -> DataFrame:
@@ -21,13 +21,14 @@ def users_to_erase(people: DataFrame) -> DataFrame:
 
 
 def erase_users(lake: Lake, users: DataFrame) -> None:
-    """Rewrite the days that hold anything of ``users``, in both zones and the bronze table.
+    """Rewrite the days that hold anything of ``users``, in the zones and the bronze table.
 
-    Stray raw objects are included, and so are the earlier publishes of a Parquet table, which
-    would otherwise keep a copy. A table format's old snapshots need its own expiry procedure.
+    The quarantine and stray raw objects are included, and so are the earlier publishes of a
+    Parquet table. A table format's old snapshots need its own expiry procedure, and tables that
+    derive from bronze must be built again.
     """
     bronze = lake.bronze
-    stores: list[Store] = [lake.raw, lake.columnar]
+    stores: list[Store] = [lake.raw, lake.columnar, lake.quarantine]
     if isinstance(bronze, ParquetTable):
         stores += [ColumnarZone(lake.spark, folder.uri) for folder in bronze.publishes()]
     elif bronze.exists():

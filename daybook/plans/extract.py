@@ -70,12 +70,14 @@ def judge_runs(responses: DataFrame, strict: bool = False) -> list[Run]:
 
     With ``strict``, a failed run raises ``ResponseError`` instead.
     """
-    failure = F.max(F.when(~is_accepted(), F.struct("status", failure_message().alias("message"))))
-    verdicts = responses.groupBy("load_day", "run_no").agg(
-        F.bool_and(is_accepted()),
-        F.bool_or(is_accepted() & gives_rows(F.col("body"))),
-        failure["status"],
-        failure["message"],
+    failure = F.when(~is_accepted(), F.struct("status", failure_message().alias("message")))
+    # The maximum of a text needs a sort. Grouping by it first keeps the bodies out of that sort.
+    verdicts = (
+        responses.groupBy("load_day", "run_no", failure.alias("failure"))
+        .agg(F.bool_or(is_accepted() & gives_rows(F.col("body"))).alias("has_rows"))
+        .groupBy("load_day", "run_no")
+        .agg(F.max("failure").alias("failure"), F.bool_or("has_rows").alias("has_rows"))
+        .select("load_day", "run_no", F.isnull("failure"), "has_rows", "failure.*")
     )
     runs = sorted(Run(*row) for row in verdicts.collect())
     for run in runs:

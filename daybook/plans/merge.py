@@ -13,30 +13,33 @@ from daybook.functions.responses import is_accepted
 from daybook.functions.variants import string_value
 from daybook.operators.drift import union_drifted
 from daybook.operators.fields import text_at
+from daybook.operators.filters import days_of
 from daybook.operators.versions import newest
 from daybook.plans.convert import SOURCE, to_rows
 from daybook.schemas import FETCH_KEY, RESPONSE_KEY, SCOPE, SCOPE_DAY
 from daybook.sources import raw_objects
+from daybook.sources.keyed_writes import append_new
 from daybook.sources.scratch import ScratchTable
-from daybook.sources.zones import ColumnarZone, arrange_by_day
+from daybook.sources.zones import ColumnarZone, Zone, arrange_by_day
 from daybook.threads import concurrently
 
 
-def merge_fetches(columnar: ColumnarZone, responses: DataFrame, quarantine: str) -> list[date]:
+def merge_fetches(columnar: ColumnarZone, responses: DataFrame, quarantine: Zone) -> list[date]:
     """Replace each scope and day with its last good fetch, and return the days rewritten.
 
     A fetch is good if every page was accepted, has no corrupt line, and has a string
     ``entry_id`` in each record. A good fetch without records deletes what was stored. The
-    responses of the other fetches are written to the folder ``quarantine``, by day and run.
+    responses of the other fetches are added to ``quarantine``.
     """
     with ScratchTable() as verdicts:
         fetches = verdicts.save(judge_fetches(responses))
         good, bad = fetches.where("is_good"), fetches.where("NOT is_good")
+        refused = newest(responses.join(bad, FETCH_KEY, "left_semi"), RESPONSE_KEY, "received_at")
         days, _ = concurrently(
             columnar.spark,
             [
                 lambda: _replace_scope_days(columnar, responses, good),
-                lambda: _set_aside(responses.join(bad, FETCH_KEY, "left_semi"), quarantine),
+                lambda: append_new(quarantine, refused, [*RESPONSE_KEY, "received_at"]),
             ],
         )
     return days
@@ -56,7 +59,7 @@ def judge_fetches(responses: DataFrame) -> DataFrame:
 def _replace_scope_days(
     columnar: ColumnarZone, responses: DataFrame, good: DataFrame
 ) -> list[date]:
-    days = sorted(day for (day,) in good.select("load_day").distinct().collect())
+    days = days_of(good)
     if not days:
         return days
     chosen = good.groupBy(*SCOPE_DAY).agg(F.max("run_no").alias("run_no"))
@@ -73,9 +76,3 @@ def _replace_scope_days(
         kept = kept.join(replaced, replaced.columns, "left_anti").drop("_scope")
         columnar.replace_days(arrange_by_day(union_drifted([kept, fetched])), days)
     return days
-
-
-def _set_aside(responses: DataFrame, quarantine: str) -> None:
-    distinct = arrange_by_day(newest(responses, RESPONSE_KEY, "received_at"))
-    writer = distinct.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(quarantine, mode="overwrite", partitionBy=["load_day", "run_no"])

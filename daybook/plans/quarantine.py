@@ -6,6 +6,7 @@ from pyspark.sql.types import DataType
 
 from daybook.functions.instants import parse_instant
 from daybook.functions.variants import json_kind, string_value
+from daybook.operators.filters import days_of
 from daybook.operators.records import split_declared
 from daybook.schemas import ENTRY_FIELDS
 from daybook.sources.scratch import ScratchTable
@@ -57,7 +58,7 @@ def load_or_quarantine(objects: DataFrame, accepted: ColumnarZone, refused: Colu
     """Write every row of ``objects`` to exactly one of two zones, replacing its day in both."""
     with ScratchTable() as scratch:
         judged = scratch.save(arrange_by_day(judge_records(objects)))
-        days = [day for (day,) in judged.select("load_day").distinct().collect()]
+        days = days_of(judged)
         is_accepted = F.col("verdict") == ACCEPTED
         entries = judged.where(is_accepted).select("entry.*", "object_key", "load_day")
         rejects = judged.where(~is_accepted).drop("entry")

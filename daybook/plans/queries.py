@@ -223,7 +223,7 @@ def merge_scope_days(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     fill_columnar_zone(lake, data_dir)
     responses = read_dataset(spark, data_dir, "api_responses")
-    merge_fetches(lake.columnar, responses, quarantine=new_work_folder(spark).uri)
+    merge_fetches(lake.columnar, responses, lake.quarantine)
     rows = lake.columnar.read()
     return rows.select(
         *texts_named_by_leaf(rows, *SCOPE),

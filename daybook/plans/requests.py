@@ -47,6 +47,17 @@ def plan_days(scopes: DataFrame, url_template: str, days: Iterable[Day]) -> Data
     return _as_requests(pairs.withColumn("load_day", F.explode(calendar)), url_template)
 
 
+def plan_history(
+    scopes: DataFrame, url_template: str, load_day: Day, since: Day | None = None
+) -> DataFrame:
+    """One request per scope for everything from ``since``, or ever, to the end of ``load_day``.
+
+    This starts a lake with years of entries at the cost of their pages, not of their days.
+    """
+    start = midnight_text(F.lit(None if since is None else as_day(since)))
+    return plan_days(scopes, url_template, [load_day]).withColumn("window_start", start)
+
+
 def due_days(scopes: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
     """One row per scope and ``load_day`` that its ranges cover within the bounds.
 

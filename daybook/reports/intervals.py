@@ -1,14 +1,14 @@
 """Entries as intervals on each user's timeline: overlaps and work sessions.
 
-Both reduce the entries to at most one row per user and second, and scan those one day at a time,
-so no task sees more than 86,400 rows of a user however many entries the user has.
+A busy user's entries are reduced to at most one row per second, and those are scanned one day at
+a time, so no scan covers more than 86,400 rows however many entries the user has.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.instants import seconds_between, utc_day
-from daybook.operators.running import fold_earlier
+from daybook.operators.running import find_hot_keys, fold_earlier
 from daybook.sources.scratch import materialize
 
 SESSION_GAP_SECONDS = 900
@@ -21,25 +21,13 @@ def count_overlaps(timed: DataFrame) -> DataFrame:
     for those that have ended when it starts, and both counts are running sums.
     """
     entries = materialize(timed.select("entry_id", "user_id", "started_at", "ended_at"))
-    edges = F.posexplode(F.array("started_at", "ended_at")).alias("is_end", "at")
-    moments = (
-        entries.select("user_id", edges)
-        .groupBy("user_id", "at")
-        .agg(F.count_if(F.col("is_end") == 0).alias("n_starts"), F.sum("is_end").alias("n_ends"))
-    )
-    sums = {"starts_before": (F.sum, F.col("n_starts")), "ends_before": (F.sum, F.col("n_ends"))}
-    at = F.col("at")
-    moments = fold_earlier(moments, ["user_id"], [at], utc_day(at), sums)
-
-    n_over = F.zeroifnull("ends_before") + F.col("n_ends")
-    over = moments.select("user_id", at.alias("started_at"), n_over.alias("n_over"))
-    begun = moments.select("user_id", at.alias("ended_at"), F.col("starts_before").alias("n_begun"))
-    return (
-        entries.join(over, ["user_id", "started_at"])
-        .join(begun, ["user_id", "ended_at"])
-        .select("entry_id", "user_id", (F.col("n_begun") - F.col("n_over") - 1).alias("n_overlaps"))
-        .where(F.col("n_overlaps") > 0)
-    )
+    is_hot = find_hot_keys(entries, "user_id")
+    if is_hot is None:
+        counted = _count_in_one_scan(entries)
+    else:
+        usual, hot = entries.where(~is_hot), entries.where(is_hot)
+        counted = _count_in_one_scan(usual).unionByName(_count_by_second(hot))
+    return counted.where(F.col("n_overlaps") > 0)
 
 
 def merge_into_sessions(timed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
@@ -53,8 +41,8 @@ def merge_into_sessions(timed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS
         F.sum("seconds").alias("logged_seconds"),
     )
     start, end, busy_until = F.col("started_at"), F.col("ended_at"), F.col("busy_until")
-    latest_end = {"busy_until": (F.max, end)}
-    starts = fold_earlier(starts, ["user_id"], [start], utc_day(start), latest_end)
+    starts = starts.withColumn("day", utc_day(start))
+    starts = fold_earlier(starts, ["user_id"], [start], "day", {"busy_until": (F.max, end)})
 
     # A piece is the part of a session that starts on one day. It has a null session_start if the
     # session was opened on an earlier day.
@@ -66,7 +54,7 @@ def merge_into_sessions(timed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS
         *[F.sum(name).alias(name) for name in ("n_entries", "logged_seconds", "covered_seconds")],
     ]
     pieces = (
-        starts.withColumns({"day": utc_day(start), "covered_seconds": newly_covered})
+        starts.withColumn("covered_seconds", newly_covered)
         .withColumn("session_start", F.max(F.when(opens, start)).over(within_day))
         .withColumnRenamed("ended_at", "session_end")
         .groupBy("user_id", "day", "session_start")
@@ -78,3 +66,38 @@ def merge_into_sessions(timed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS
         .groupBy("user_id", "session_start")
         .agg(*totals)
     )
+
+
+def _count_in_one_scan(entries: DataFrame) -> DataFrame:
+    """Scan each user's starts and ends. Ends go first in a tie, as touching is no overlap."""
+    is_end = F.col("is_end")
+    sums = {"n_begun": (F.sum, 1 - is_end), "n_over": (F.sum, is_end)}
+    edges = fold_earlier(_edges(entries), ["user_id"], [F.col("at"), is_end.desc()], None, sums)
+    share = F.when(is_end == 1, F.col("n_begun") - 1).otherwise(-F.col("n_over"))
+    return edges.groupBy("entry_id", "user_id").agg(F.sum(share).alias("n_overlaps"))
+
+
+def _count_by_second(entries: DataFrame) -> DataFrame:
+    """Find both running sums for each second that matters, and let the entries look them up."""
+    at = F.col("at")
+    moments = (
+        _edges(entries)
+        .groupBy("user_id", at, utc_day(at).alias("day"))
+        .agg(F.count_if(F.col("is_end") == 0).alias("n_starts"), F.sum("is_end").alias("n_ends"))
+    )
+    sums = {"n_begun": (F.sum, F.col("n_starts")), "ends_before": (F.sum, F.col("n_ends"))}
+    moments = materialize(fold_earlier(moments, ["user_id"], [at], "day", sums))
+
+    n_over = F.zeroifnull("ends_before") + F.col("n_ends")
+    over = moments.select("user_id", at.alias("started_at"), n_over.alias("n_over"))
+    begun = moments.select("user_id", at.alias("ended_at"), "n_begun")
+    return (
+        entries.join(over, ["user_id", "started_at"])
+        .join(begun, ["user_id", "ended_at"])
+        .select("entry_id", "user_id", (F.col("n_begun") - F.col("n_over") - 1).alias("n_overlaps"))
+    )
+
+
+def _edges(entries: DataFrame) -> DataFrame:
+    edge = F.posexplode(F.array("started_at", "ended_at")).alias("is_end", "at")
+    return entries.select("entry_id", "user_id", edge)

@@ -41,7 +41,9 @@ def amounts_by_project(timed: DataFrame, rates: DataFrame) -> DataFrame:
     corrected = newest(rates, ["user_id", "valid_from"], "rate_id").withColumn(
         "rate", F.when(is_complete, F.struct("cents_per_hour", "currency"))
     )
-    billable = _with_month(timed.where("billable"))
+    billable = _with_month(timed.where("billable")).select(
+        *_PROJECT_MONTH, "user_id", "started_at", "seconds"
+    )
     priced = join_as_of(billable, corrected, "user_id", "started_at", "valid_from", "rate")
     cent_seconds = F.col("seconds").cast("decimal(15, 0)") * F.col("rate.cents_per_hour")
     return priced.groupBy(*_PROJECT_MONTH, F.col("rate.currency").alias("currency")).agg(

@@ -1,16 +1,16 @@
 """Keyed writes to a zone that can be repeated safely, and touch only the days concerned.
 
-The stored rows are the state. Unlike a stream's own state, they need no watermark to stay small.
+For a stream the stored rows serve as its state, so it needs no watermark to forget old keys.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.operators.filters import days_of
 from daybook.operators.versions import newest
 from daybook.sources.zones import Zone, arrange_by_day
 
@@ -22,20 +22,6 @@ class Rewrite(NamedTuple):
     rows: DataFrame
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the length of a batch. Lost parts are computed again from the source."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
-def days_of(rows: DataFrame, day_column: str = "load_day") -> list[date]:
-    """The days that occur in ``rows``, in calendar order."""
-    return sorted(day for (day,) in rows.select(day_column).distinct().collect())
-
-
 def append_new(zone: Zone, rows: DataFrame, keys: Sequence[str]) -> None:
     """Add those of the distinct ``rows`` whose key their day does not hold yet."""
     if days := days_of(rows, zone.day_column):
@@ -65,7 +51,8 @@ def plan_upsert(zone: Zone, changes: DataFrame, keys: Sequence[str], version: st
         is_changed = _compare(zone.read(searched_days), changes, list(keys), version, day)
         compared_days = sorted(is_changed)
         days = [compared for compared in compared_days if is_changed[compared]]
-    rows = newest(zone.read(compared_days).unionByName(changes, True), keys, version)
+    candidates = zone.read(compared_days).unionByName(changes, allowMissingColumns=True)
+    rows = newest(candidates, keys, version)
     return Rewrite(days, arrange_by_day(rows.where(F.col(day).isin(days)), day))
 
 

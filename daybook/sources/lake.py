@@ -7,12 +7,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from daybook.sources.folders import Folder
+from daybook.schemas import RESPONSES
 from daybook.sources.run_log import RunLog
 from daybook.sources.scratch import new_work_folder
 from daybook.sources.tables import Table
 from daybook.sources.warehouse import Warehouse
-from daybook.sources.zones import ColumnarZone, RawZone
+from daybook.sources.zones import ColumnarZone, RawZone, Zone
 
 BRONZE_TABLE = "bronze.time_entries"
 
@@ -21,23 +21,25 @@ BRONZE_TABLE = "bronze.time_entries"
 class Lake:
     """Responses land in ``raw``, become Parquet in ``columnar`` and are published as ``bronze``.
 
-    The stores may lie anywhere; ``under`` puts them side by side.
+    ``quarantine`` keeps the responses that a merge refused. The stores may lie anywhere;
+    ``under`` puts them side by side.
     """
 
     raw: RawZone
     columnar: ColumnarZone
     warehouse: Warehouse
+    quarantine: Zone
     log: RunLog
     bronze_name: str = BRONZE_TABLE
 
     @classmethod
     def under(cls, spark: SparkSession, location: str, prefix: str = "") -> Lake:
-        root = Folder.at(spark, location)
         return cls(
-            RawZone(spark, (root / "raw").uri),
-            ColumnarZone(spark, (root / "columnar").uri),
-            Warehouse(spark, (root / "warehouse").uri, prefix=prefix),
-            RunLog(spark, (root / "run_log").uri),
+            RawZone(spark, f"{location}/raw"),
+            ColumnarZone(spark, f"{location}/columnar"),
+            Warehouse(spark, f"{location}/warehouse", prefix=prefix),
+            Zone(spark, f"{location}/quarantine", RESPONSES),
+            RunLog(spark, f"{location}/run_log"),
         )
 
     @classmethod

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.instants import SECONDS_PER_MINUTE
-from daybook.operators.running import fold_earlier, has_hot_key
+from daybook.operators.running import find_hot_keys, fold_earlier
 from daybook.schemas import SIGHTING_KEY
 from daybook.sources.scratch import materialize
 
@@ -18,32 +18,41 @@ def entry_versions(loaded: DataFrame) -> DataFrame:
     ``valid_from`` until ``valid_to``, which is null for the last one.
     """
     sightings = loaded.select(*SIGHTING_KEY, F.struct(*TRACKED_FIELDS).alias("fields"))
-    seen, fields, before = F.col("fetched_at"), F.col("fields"), F.col("previous.fields")
+    is_hot = find_hot_keys(loaded, "entry_id")
+    if is_hot is None:
+        return _as_versions(_keep_changes(sightings))
 
     # An entry is usually seen a few times. One that is seen very often is cut up by minute.
-    is_skewed = has_hot_key(loaded, ["entry_id"])
-    minute = F.floor(F.unix_seconds(seen) / SECONDS_PER_MINUTE)
-    forward, backward = (minute, -minute) if is_skewed else (None, None)
-    if is_skewed:
-        sightings = sightings.dropDuplicates(SIGHTING_KEY)
-
-    previous = {"previous": (F.max, F.struct(seen, fields))}
-    versions = fold_earlier(sightings, ["entry_id"], [seen], forward, previous)
-    versions = versions.where(~fields.eqNullSafe(before))
-    if is_skewed:
-        versions = materialize(versions)
-    versions = fold_earlier(versions, ["entry_id"], [seen], forward, {"n": (F.sum, F.lit(1))})
-    versions = fold_earlier(versions, ["entry_id"], [seen.desc()], backward, {"to": (F.min, seen)})
+    minute = F.floor(F.unix_seconds("fetched_at") / SECONDS_PER_MINUTE)
+    hot = sightings.where(is_hot).distinct().withColumns({"forward": minute, "backward": -minute})
+    hot_versions = _as_versions(materialize(_keep_changes(hot, "forward")), "forward", "backward")
+    return _as_versions(_keep_changes(sightings.where(~is_hot))).union(hot_versions)
+
+
+def _keep_changes(sightings: DataFrame, block: str | None = None) -> DataFrame:
+    """The sightings that differ from the ``previous`` one, which a copy never does."""
+    previous = {"previous": (F.max, F.struct("fetched_at", "fields"))}
+    compared = fold_earlier(sightings, ["entry_id"], [F.col("fetched_at")], block, previous)
+    return compared.where(~F.col("fields").eqNullSafe(F.col("previous.fields")))
 
+
+def _as_versions(
+    changes: DataFrame, forward: str | None = None, backward: str | None = None
+) -> DataFrame:
+    """Number the changes and close their ranges, given the blocks for each direction of time."""
+    seen, fields, before = F.col("fetched_at"), F.col("fields"), F.col("previous.fields")
     changed = [
         F.when(before.isNotNull() & ~fields[name].eqNullSafe(before[name]), name)
-        for name in sightings.schema["fields"].dataType.names
+        for name in changes.schema["fields"].dataType.names
     ]
+    versions = changes.withColumn("changed_fields", F.array_compact(F.array(*changed)))
+    versions = fold_earlier(versions, ["entry_id"], [seen], forward, {"n": (F.sum, F.lit(1))})
+    versions = fold_earlier(versions, ["entry_id"], [seen.desc()], backward, {"to": (F.min, seen)})
     return versions.select(
         "entry_id",
         (F.zeroifnull("n") + 1).cast("int").alias("version_no"),
         seen.alias("valid_from"),
         F.col("to").alias("valid_to"),
-        F.array_compact(F.array(*changed)).alias("changed_fields"),
+        "changed_fields",
         "fields.*",
     )

@@ -1,6 +1,7 @@
 """Folders that rows arrive in, and running a stream over whatever has arrived."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +47,15 @@ def process_available(
         query.stop()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` for the length of a batch. Lost parts are computed again from the source."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def cut_by_time(rows: DataFrame, instant: str, n_parts: int) -> list[DataFrame]:
     """All ``rows`` in ``n_parts`` equally long periods, to replay a stored table as arrivals."""
     moment = F.unix_micros(instant)

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from daybook.operators.versions import first_per_key
 from daybook.schemas import LOADED_ENTRIES
+from daybook.sources.keyed_writes import plan_upsert, upsert
 from daybook.sources.scratch import ScratchTable
 from daybook.sources.zones import Zone, arrange_by_day
 from daybook.staging.entries import only_timed, time_totals, with_instants
 from daybook.streaming.arrivals import process_available
-from daybook.streaming.sinks import plan_upsert, upsert
 
 _CONTRIBUTIONS = """
     entry_id string, fetched_at timestamp, workspace_id string, billable boolean,
@@ -19,8 +19,12 @@ _TOTALS = """
     workspace_id string, work_day date, n_entries bigint, total_seconds bigint,
     billable_seconds bigint, load_day date
 """
-_STOPS = "entry_id string, stopped_seen_at timestamp, end_at string"
-_TIMERS = f"{_STOPS}, user_id string, running_seen_at timestamp, revision int, load_day date"
+_TIMERS = """
+    entry_id string, user_id string, running_seen_at timestamp, stopped_seen_at timestamp,
+    end_at string, revision int, load_day date
+"""
+# Unlike a timestamp, a number always has statistics in Parquet, by which old stops are skipped.
+_STOPS = "entry_id string, seen_micros bigint, end_at string"
 
 
 class CurrentEntries:
@@ -87,7 +91,7 @@ class TimerStops:
     def apply_batch(self, loaded: DataFrame) -> None:
         seen_at, has_end = F.col("fetched_at"), F.col("span.end_at").isNotNull()
         stops = loaded.where(has_end).select(
-            "entry_id", seen_at.alias("stopped_seen_at"), "span.end_at"
+            "entry_id", F.unix_micros(seen_at).alias("seen_micros"), "span.end_at"
         )
         # A repeated batch logs its stops again, which cannot change the earliest one.
         stops.write.parquet(self._stop_log, mode="append")
@@ -111,8 +115,11 @@ class TimerStops:
         )
 
     def _with_first_stop(self, timers: DataFrame) -> DataFrame:
-        stopped, running = F.col("stopped_seen_at"), F.col("running_seen_at")
+        stopped, running = F.col("seen_micros"), F.unix_micros("running_seen_at")
         log = self.timers.spark.read.schema(_STOPS).parquet(self._stop_log)
-        later = log.join(timers.select("entry_id", running), "entry_id").where(stopped > running)
-        first_stops = first_per_key(later, ["entry_id"], stopped).drop("running_seen_at")
+        recent = log.where(stopped > timers.agg(F.min(running)).scalar())
+        later = recent.join(timers, "entry_id").where(stopped > running)
+        first_stops = first_per_key(later, ["entry_id"], stopped).select(
+            "entry_id", F.timestamp_micros(stopped).alias("stopped_seen_at"), "end_at"
+        )
         return timers.join(first_stops, "entry_id", "left")

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.operators.filters import days_of
 from daybook.plans.convert import convert, to_rows
 from daybook.sources import raw_objects
+from daybook.sources.keyed_writes import upsert
 from daybook.sources.zones import ColumnarZone, RawZone
 from daybook.streaming.arrivals import process_available
-from daybook.streaming.sinks import days_of, upsert
 
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 

@@ -9,9 +9,9 @@ from daybook.functions.instants import utc_day
 from daybook.functions.responses import HTTP_TOO_MANY_REQUESTS, is_accepted, verdict
 from daybook.operators.versions import newest
 from daybook.schemas import RESPONSE_KEY, RESPONSES
+from daybook.sources.keyed_writes import append_new, upsert
 from daybook.sources.zones import Zone
-from daybook.streaming.arrivals import process_available
-from daybook.streaming.sinks import append_new, cached, upsert
+from daybook.streaming.arrivals import cached, process_available
 from daybook.threads import concurrently
 
 _JUDGED_RESPONSES = f"{RESPONSES}, verdict string"

@@ -13,7 +13,7 @@ import pytest
 from pyspark import cloudpickle
 
 from daybook.plans.extract import extract, service_source
-from daybook.plans.requests import plan_days, plan_requests
+from daybook.plans.requests import plan_days, plan_history, plan_requests
 from daybook.sources import http_client
 from daybook.sources.http_client import Answer, HttpClient, PageRequest
 from daybook.sources.rest import REPEATED_PAGE_MESSAGE, fetch_pages
@@ -102,6 +102,12 @@ def test_windows_run_from_midnight_to_midnight(spark):
     ]
 
 
+@pytest.mark.parametrize(("since", "start"), [(None, None), ("2020-01-01", "2020-01-01T00:00:00Z")])
+def test_history_is_one_request_whose_start_may_be_open(spark, since, start):
+    plan = plan_history(frame(spark, "source_scopes", [scope()]), URL, DAY_1, since)
+    assert values(plan, "window_start", "window_end") == [(start, "2025-04-22T00:00:00Z")]
+
+
 def test_reversed_ranges_are_refused_or_reported(spark, caplog):
     scopes = frame(spark, "source_scopes", [scope(first=DAY_2, last=DAY_1)])
     with pytest.raises(ValueError):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from daybook.operators.components import connected_components
 from daybook.operators.filters import in_window, preview
 from daybook.operators.hierarchy import roll_up
-from daybook.operators.running import fold_earlier, has_hot_key
+from daybook.operators.running import find_hot_keys, fold_earlier
 from daybook.sources.datasets import small_table
 from tests.builders import DAY_1, DAY_2, at, values
 
@@ -41,15 +41,21 @@ def test_running_aggregates_do_not_depend_on_the_blocks(spark, block_size):
         seen += [] if value is None else [value]
 
     table = small_table(spark, rows, "key string, n int, value int")
-    block = block_size and F.floor(F.col("n") / block_size)
+    table = table.withColumn("block", F.floor(F.col("n") / F.lit(block_size)))
     folds = {"total": (F.sum, F.col("value")), "greatest": (F.max, F.col("value"))}
-    folded = fold_earlier(table, ["key"], [F.col("n")], block, folds)
+    folded = fold_earlier(table, ["key"], [F.col("n")], block_size and "block", folds)
     assert values(folded, "n", "total", "greatest") == expected
 
 
 def test_a_key_with_a_third_of_the_rows_is_found(spark):
     rows = spark.range(90_000).withColumn("key", F.greatest("id", F.lit(30_000)))
-    assert has_hot_key(rows, ["key"]) and not has_hot_key(rows, ["id"])
+    assert set(values(rows.where(find_hot_keys(rows, "key")), "key")) == {30_000}
+    assert find_hot_keys(rows, "id") is None
+
+
+def test_all_keys_count_as_hot_where_there_are_too_many_to_list(spark):
+    rows = spark.range(5_001).withColumn("key", F.floor(F.col("id") / 2))
+    assert rows.where(find_hot_keys(rows, "key", hot_rows=2)).count() == 5_001
 
 
 def test_components_of_a_long_chain_a_hub_and_random_links(spark):

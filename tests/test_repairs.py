@@ -35,7 +35,7 @@ def objects(spark, *writes):
     return raw_objects.from_writes(frame(spark, "raw_objects", list(writes)))
 
 
-def test_a_bad_fetch_holds_up_only_its_own_scope(spark, lake, tmp_path):
+def test_a_bad_fetch_holds_up_only_its_own_scope(spark, lake):
     stored = [entry(user, DAY_1, user_id=user) for user in ("edits", "deletes", "fails")]
     lake.columnar.write_days(frame(spark, "time_entries", [*stored, entry("other", DAY_2)]))
     before = files_by_day(lake.columnar.folder)
@@ -47,10 +47,10 @@ def test_a_bad_fetch_holds_up_only_its_own_scope(spark, lake, tmp_path):
         response(DAY_2, "{}"),
     ]
     for _ in range(2):
-        days = merge_fetches(lake.columnar, frame(spark, "api_responses", fetched), str(tmp_path))
+        days = merge_fetches(lake.columnar, frame(spark, "api_responses", fetched), lake.quarantine)
         assert days == [DAY_1]
         assert values(lake.columnar.read(), "entry_id") == ["edited", "fails", "other"]
-        assert values(spark.read.parquet(str(tmp_path)), "body") == ["[{", body("lost"), "{}"]
+        assert values(lake.quarantine.read(), "body") == ["[{", body("lost"), "{}"]
     assert files_by_day(lake.columnar.folder)[str(DAY_2)] == before[str(DAY_2)]
 
 
@@ -100,6 +100,7 @@ def test_no_file_keeps_a_trace_of_an_erased_user(spark, lake):
         response(DAY_3, body("c", user_id="u")),
     ]
     run_daily_load(lake, frame(spark, "api_responses", fetched))
+    merge_fetches(lake.columnar, frame(spark, "api_responses", fetched), lake.quarantine)
     publish_all_days(lake.columnar, lake.bronze)
     before = files_by_day(lake.columnar.folder)
 

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from daybook.operators.as_of import SHORT_HISTORY
-from daybook.operators.running import HOT_KEY_ROWS, has_hot_key
+from daybook.operators.running import HOT_KEY_ROWS, find_hot_keys
 from daybook.plain_sql import plain_sql
 from daybook.registry import named_queries
 from daybook.sources.datasets import read_dataset
@@ -21,6 +21,8 @@ def skewed_dir(tmp_path_factory):
     for n in range(2 * HOT_KEY_ROWS):
         seen = entry("hot", fetched_at=at(DAY_1, seconds=n), description=draw.choice("aab"))
         tables["time_entries"] += [seen] * draw.choice([1, 1, 2])
+        busy = span(at(DAY_1, minutes=draw.randrange(20_000)), draw.choice([1, 60, 120, 100_000]))
+        tables["time_entries"].append(entry(f"busy{n}", user_id="busy", span=busy))
         tables["raw_objects"].append(write(2_000_000 + 3 * n, DAY_1, draw.choice("aab"), "hot"))
     for n in range(3 * SHORT_HISTORY):
         started = span(at(DAY_1, hours=draw.randrange(-500, 500)))
@@ -35,10 +37,11 @@ def skewed_dir(tmp_path_factory):
     ("name", "data_set", "key", "hot_rows"),
     [
         ("entry_history", "time_entries", "entry_id", HOT_KEY_ROWS),
+        ("overlapping_entries", "time_entries", "user_id", HOT_KEY_ROWS),
         ("raw_zone_manifest", "raw_objects", "object_key", HOT_KEY_ROWS),
         ("billable_amounts", "hourly_rates", "user_id", SHORT_HISTORY),
     ],
 )
 def test_the_plan_for_hot_keys_is_exact(spark, skewed_dir, name, data_set, key, hot_rows):
-    assert has_hot_key(read_dataset(spark, skewed_dir, data_set), [key], hot_rows)
+    assert find_hot_keys(read_dataset(spark, skewed_dir, data_set), key, hot_rows) is not None
     assert_matches_sql(named_queries()[name](spark, skewed_dir), plain_sql()[name], skewed_dir)
