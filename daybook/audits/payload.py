@@ -82,7 +82,8 @@ def profile_fields(objects: DataFrame) -> DataFrame:
     while True:
         tallies = materialize(_tally_values(nested))
         scalars.append(tallies.where(F.col("kind").isNull() | ~is_nested))
-        nested = tallies.where(is_nested).select("path", F.parse_json("text").alias("node"), "n")
+        deeper = tallies.where(is_nested & ~F.col("text").isin("{}", "[]"))
+        nested = deeper.select("path", F.parse_json("text").alias("node"), "n")
         if nested.isEmpty():
             break
     return (
@@ -147,7 +148,7 @@ def _tally_values(nodes: DataFrame) -> DataFrame:
     kind, node = F.col("kind"), F.col("node")
     text = F.when(kind.isin("string", "object", "array"), node.cast("string"))
     number = F.when(kind.isin(*NUMBER_KINDS), node.cast("double"))
-    tallies = (
+    return (
         nodes.withColumn("kind", json_kind(node))
         .groupBy("path", kind, text.alias("text"))
         .agg(
@@ -156,8 +157,6 @@ def _tally_values(nodes: DataFrame) -> DataFrame:
             F.max(number).alias("max_number"),
         )
     )
-    is_empty = (kind != "string") & F.col("text").isin("{}", "[]") & (F.col("n") > 0)
-    return tallies.where(~F.coalesce(is_empty, F.lit(False)))
 
 
 def _typed_paths(struct: StructType, prefix: str = "") -> Iterator[tuple[str, str]]:

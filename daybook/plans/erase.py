@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from daybook.operators.fields import text_at
 from daybook.plans.convert import SOURCE
 from daybook.sources.lake import Lake
+from daybook.sources.scratch import ScratchTable
 from daybook.sources.tables import ParquetTable, Table
 from daybook.sources.zones import ColumnarZone, Zone, arrange_by_day
 from daybook.threads import concurrently
@@ -33,8 +34,10 @@ def erase_users(lake: Lake, users: DataFrame) -> None:
         stores += [ColumnarZone(lake.spark, folder.uri) for folder in bronze.publishes()]
     elif bronze.exists():
         stores.append(bronze)
-    erased = users.select(F.col("user_id").alias("_erased"))
-    concurrently(lake.spark, [partial(_erase_from, store, erased) for store in stores])
+    # Written down, the list has a known size, and Spark broadcasts it if that is small.
+    with ScratchTable() as scratch:
+        erased = scratch.save(users.select(F.col("user_id").alias("_erased")))
+        concurrently(lake.spark, [partial(_erase_from, store, erased) for store in stores])
 
 
 def _erase_from(store: Store, erased: DataFrame) -> None:

@@ -14,7 +14,6 @@ from daybook.functions.variants import string_value
 from daybook.operators.drift import union_drifted
 from daybook.operators.fields import text_at
 from daybook.operators.filters import days_of
-from daybook.operators.versions import newest
 from daybook.plans.convert import SOURCE, to_rows
 from daybook.schemas import FETCH_KEY, RESPONSE_KEY, SCOPE, SCOPE_DAY
 from daybook.sources import raw_objects
@@ -34,7 +33,7 @@ def merge_fetches(columnar: ColumnarZone, responses: DataFrame, quarantine: Zone
     with ScratchTable() as verdicts:
         fetches = verdicts.save(judge_fetches(responses))
         good, bad = fetches.where("is_good"), fetches.where("NOT is_good")
-        refused = newest(responses.join(bad, FETCH_KEY, "left_semi"), RESPONSE_KEY, "received_at")
+        refused = responses.join(bad, FETCH_KEY, "left_semi")
         days, _ = concurrently(
             columnar.spark,
             [

@@ -1,7 +1,5 @@
 """Time per person: by week, by local day, by team, and the days on which none was logged."""
 
-from functools import cache
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -43,8 +41,8 @@ def hours_by_local_day(timed: DataFrame, people: DataFrame) -> DataFrame:
 
     Users without a known region-based zone, such as ``Europe/Lisbon``, are in UTC.
     """
-    is_known = F.col("time_zone").isin(_region_zones(timed.sparkSession))
-    zones = people.where(is_known).select("user_id", "time_zone")
+    known = _region_zones(timed.sparkSession)
+    zones = people.join(known, "time_zone", "left_semi").select("user_id", "time_zone")
     zone = F.coalesce("time_zone", F.lit("UTC"))
     start, end, day = F.col("started_at"), F.col("ended_at"), F.col("local_day")
 
@@ -106,9 +104,9 @@ def days_without_entries(loaded: DataFrame, people: DataFrame) -> DataFrame:
     )
 
 
-@cache
-def _region_zones(spark: SparkSession) -> list[str]:
-    """The IANA names with a slash, as known to the JVM that will do the conversions."""
+def _region_zones(spark: SparkSession) -> DataFrame:
+    """The IANA names with a slash, as known to the JVM that does the conversions."""
     listing = F.reflect(F.lit("java.time.ZoneId"), F.lit("getAvailableZoneIds"))
-    names = spark.range(1).select(listing).first()[0].strip("[]").split(", ")
-    return [name for name in names if "/" in name and not name.startswith("SystemV/")]
+    names = F.explode(F.split(F.btrim(listing, F.lit("[]")), ", ")).alias("time_zone")
+    name = F.col("time_zone")
+    return spark.range(1).select(names).where(name.contains("/") & ~name.startswith("SystemV/"))

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from typing import Any
+from dataclasses import dataclass, replace
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -13,29 +13,32 @@ from pyspark.sql import SparkSession
 class Folder:
     """A location that need not exist yet. Only names are handled here; Spark moves the data."""
 
-    file_system: Any
-    path: Any
+    uri: str
+    file_system: JavaObject
+    path_class: JavaClass
 
     @classmethod
     def at(cls, spark: SparkSession, location: str) -> Folder:
-        path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
+        path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        path = path_class(str(location))
         file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        return cls(file_system, file_system.makeQualified(path))
-
-    @property
-    def uri(self) -> str:
-        return self.path.toString()
+        return cls(file_system.makeQualified(path).toString(), file_system, path_class)
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.file_system, self.path.suffix(f"/{name}"))
+        return replace(self, uri=f"{self.uri.removesuffix('/')}/{name}")
+
+    @property
+    def path(self) -> JavaObject:
+        return self.path_class(self.uri)
 
     def exists(self) -> bool:
         return self.file_system.exists(self.path)
 
     def names(self) -> Iterator[str]:
         """The names of the files and folders directly inside; none if the folder is missing."""
-        if self.exists():
-            for status in self.file_system.listStatus(self.path):
+        path = self.path
+        if self.file_system.exists(path):
+            for status in self.file_system.listStatus(path):
                 yield status.getPath().getName()
 
     def any_data_file(self) -> str | None:

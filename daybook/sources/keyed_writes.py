@@ -23,9 +23,10 @@ class Rewrite(NamedTuple):
 
 
 def append_new(zone: Zone, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Add those of the distinct ``rows`` whose key their day does not hold yet."""
+    """Add one row for each key that its day does not hold yet; equal keys mark copies."""
     if days := days_of(rows, zone.day_column):
-        new = rows.join(zone.read(days), list(keys), "left_anti")
+        distinct = rows.dropDuplicates(list(keys))
+        new = distinct.join(zone.read(days), list(keys), "left_anti")
         zone.append(arrange_by_day(new, zone.day_column))
 
 
@@ -66,7 +67,8 @@ def _compare(
         flag = F.lit(are_changes).alias("is_change")
         return rows.select(F.struct(*keys).alias("key"), version, day, flag)
 
-    met = versions(stored.join(changes, keys, "left_semi"), False).union(versions(changes, True))
+    held = stored.join(changes.select(*keys).distinct(), keys, "left_semi")
+    met = versions(held, False).union(versions(changes, True))
     outcomes = met.groupBy("key").agg(
         F.max(F.struct(version, is_change))["is_change"].alias("change_wins"),
         F.collect_set(day).alias("days"),

@@ -71,7 +71,7 @@ class Zone:
 
     def read(self, days: Iterable[Day | None] | None = None) -> DataFrame:
         """The rows of ``days``, or of all days; no other day's folder is even listed."""
-        return self._scan([folder.uri for folder, _ in self._sample_files(days)], self.schema)
+        return self._scan([folder.uri for folder in self._stored_folders(days)], self.schema)
 
     def write_days(self, rows: DataFrame) -> None:
         """Replace the days that occur in ``rows``. All other days keep what they have."""
@@ -100,11 +100,17 @@ class Zone:
         reader = self.spark.read.options(basePath=self.folder.uri, **self.options)
         return reader.load(folders, self.file_format, schema)
 
+    def _stored_folders(self, days: Iterable[Day | None] | None) -> list[Folder]:
+        """The folders of those of ``days`` that are stored, or of all days."""
+        if days is None:
+            return [self.day_folder(day) for day in self.days()]
+        wanted = {self.day_folder(day).uri for day in days}
+        stored = [self.folder / name for name in sorted(self.folder.names())]
+        return [folder for folder in stored if folder.uri in wanted]
+
     def _sample_files(self, days: Iterable[Day | None] | None) -> list[tuple[Folder, str]]:
-        """The folder and one file name of each of ``days`` that is stored, or of all days."""
-        days = self.days() if days is None else days
-        distinct = dict.fromkeys(None if day is None else as_day(day) for day in days)
-        found = [(folder, folder.any_data_file()) for folder in map(self.day_folder, distinct)]
+        """Each of the ``_stored_folders`` with the name of one of its files."""
+        found = [(folder, folder.any_data_file()) for folder in self._stored_folders(days)]
         return [(folder, name) for folder, name in found if name is not None]
 
 

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from daybook.sources.folders import Folder
 
+# By default a file stream skips a file that is moved in a week after it was written.
+_ANY_AGE = "36500d"
+
 
 class Inbox:
     """A folder in which Parquet files of a declared ``schema`` arrive."""
@@ -22,7 +25,7 @@ class Inbox:
 
     def stream(self, max_batch_bytes: int | None = None) -> DataFrame:
         """The arrivals as a stream; ``max_batch_bytes`` cuts a backlog into several batches."""
-        reader = self.spark.readStream.schema(self.schema)
+        reader = self.spark.readStream.schema(self.schema).option("maxFileAge", _ANY_AGE)
         if max_batch_bytes is not None:
             reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
         return reader.parquet(self.folder.uri)

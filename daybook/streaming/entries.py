@@ -11,6 +11,9 @@ from daybook.sources.zones import Zone, arrange_by_day
 from daybook.staging.entries import only_timed, time_totals, with_instants
 from daybook.streaming.arrivals import process_available
 
+# Spark prunes no columns from within a batch, so a job selects its own on the stream.
+_SIGHTING = ["entry_id", "fetched_at", "load_day", "span"]
+
 _CONTRIBUTIONS = """
     entry_id string, fetched_at timestamp, workspace_id string, billable boolean,
     started_at timestamp, ended_at timestamp, load_day date
@@ -57,7 +60,8 @@ class DailyTotals:
         self._checkpoint = f"{location}/checkpoint"
 
     def consume(self, loaded: DataFrame) -> None:
-        process_available(loaded, self._checkpoint, self.apply_batch)
+        needed = loaded.select(*_SIGHTING, "workspace_id", "billable")
+        process_available(needed, self._checkpoint, self.apply_batch)
 
     def apply_batch(self, loaded: DataFrame) -> None:
         changes = with_instants(loaded).select(self.contributions.columns)
@@ -86,7 +90,7 @@ class TimerStops:
         self._checkpoint = f"{location}/checkpoint"
 
     def consume(self, loaded: DataFrame) -> None:
-        process_available(loaded, self._checkpoint, self.apply_batch)
+        process_available(loaded.select(*_SIGHTING, "user_id"), self._checkpoint, self.apply_batch)
 
     def apply_batch(self, loaded: DataFrame) -> None:
         seen_at, has_end = F.col("fetched_at"), F.col("span.end_at").isNotNull()
@@ -99,7 +103,8 @@ class TimerStops:
         running = loaded.where(F.col("span.start_at").isNotNull() & ~has_end).select(
             "entry_id", "user_id", "load_day", seen_at.alias("running_seen_at")
         )
-        known = self.timers.read().join(loaded, "entry_id", "left_semi")
+        arrived = loaded.select("entry_id").distinct()
+        known = self.timers.read().join(arrived, "entry_id", "left_semi")
         sightings = known.unionByName(running, allowMissingColumns=True)
         affected = sightings.groupBy("entry_id").agg(
             F.min(F.struct("running_seen_at", "user_id", "load_day")).alias("first"),

@@ -1,13 +1,10 @@
 """Validating and monitoring responses as they arrive."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.instants import utc_day
 from daybook.functions.responses import HTTP_TOO_MANY_REQUESTS, is_accepted, verdict
-from daybook.operators.versions import newest
 from daybook.schemas import RESPONSE_KEY, RESPONSES
 from daybook.sources.keyed_writes import append_new, upsert
 from daybook.sources.zones import Zone
@@ -37,16 +34,14 @@ class ResponseRouter:
         process_available(responses, self._checkpoint, self.apply_batch)
 
     def apply_batch(self, responses: DataFrame) -> None:
-        distinct = newest(responses, RESPONSE_KEY, "received_at")
-        with cached(distinct.withColumn("verdict", verdict())) as judged:
-            is_ok = F.col("verdict") == "ok"
-            concurrently(
-                self.accepted.spark,
-                [
-                    partial(append_new, self.accepted, judged.where(is_ok), RESPONSE_KEY),
-                    partial(append_new, self.quarantine, judged.where(~is_ok), RESPONSE_KEY),
-                ],
-            )
+        judged = responses.withColumn("verdict", verdict())
+        concurrently(
+            self.accepted.spark,
+            [
+                lambda: append_new(self.accepted, judged.where(is_accepted()), RESPONSE_KEY),
+                lambda: append_new(self.quarantine, judged.where(~is_accepted()), RESPONSE_KEY),
+            ],
+        )
 
     def read(self) -> DataFrame:
         """The responses of both folders."""
@@ -73,7 +68,9 @@ class FetchMonitor:
         self._window = F.window("received_at", length, step)
 
     def consume(self, responses: DataFrame) -> None:
-        process_available(responses, f"{self._checkpoints}/outcomes", self._store_outcomes)
+        is_failed = (~is_accepted()).alias("is_failed")
+        outcomes = responses.select(*RESPONSE_KEY, "received_at", "status", is_failed, "elapsed_ms")
+        process_available(outcomes, f"{self._checkpoints}/outcomes", self._store_outcomes)
         if self._outcomes.days():
             checkpoint = f"{self._checkpoints}/windows"
             process_available(self._count_outcomes(), checkpoint, self._store_windows, "update")
@@ -81,10 +78,8 @@ class FetchMonitor:
     def read(self) -> DataFrame:
         return self._windows.read().drop("window_day")
 
-    def _store_outcomes(self, responses: DataFrame) -> None:
-        is_failed = (~is_accepted()).alias("is_failed")
-        outcomes = responses.select(*RESPONSE_KEY, "received_at", "status", is_failed, "elapsed_ms")
-        append_new(self._outcomes, newest(outcomes, RESPONSE_KEY, "received_at"), RESPONSE_KEY)
+    def _store_outcomes(self, outcomes: DataFrame) -> None:
+        append_new(self._outcomes, outcomes, RESPONSE_KEY)
 
     def _count_outcomes(self) -> DataFrame:
         reader = self._outcomes.spark.readStream.schema(_OUTCOMES)

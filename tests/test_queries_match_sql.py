@@ -1,5 +1,7 @@
 """Every query that plain SQL can state gives the same rows, on usual, dirty and empty data."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from daybook.plain_sql import plain_sql
@@ -10,18 +12,37 @@ from tests.comparison import assert_matches_sql
 QUERIES = named_queries()
 STATEMENTS = plain_sql()
 WITHOUT_SQL = QUERIES.keys() - STATEMENTS.keys()
-
-
-@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
-
-
-@pytest.mark.parametrize("name", sorted(STATEMENTS.keys() - {"refresh_bronze_table"}))
-def test_query_matches_its_sql_without_any_rows(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), STATEMENTS[name], empty_dir)
+CASES = [
+    (name, data)
+    for data in ("sample_dir", "awkward_dir", "empty_dir")
+    for name in STATEMENTS
+    if (name, data) != ("refresh_bronze_table", "empty_dir")
+]
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected cases, running side by side, because one small job leaves most cores idle."""
+
+    def compare(name, data_dir):
+        assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["data"])
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, data): pool.submit(compare, name, request.getfixturevalue(data))
+        for name, data in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("name", "data"), CASES)
+def test_query_matches_its_sql(comparisons, name, data):
+    comparisons[name, data].result()
 
 
 @pytest.mark.parametrize("name", sorted(WITHOUT_SQL - {"warehouse_inventory"}))
