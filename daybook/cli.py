@@ -140,8 +140,8 @@ def _open_lake(spark: SparkSession, args: Arguments) -> Lake:
     warehouse.register_stored_tables()
     return replace(
         lake,
-        raw=RawZone(spark, args.raw) if args.raw else lake.raw,
-        columnar=ColumnarZone(spark, args.columnar) if args.columnar else lake.columnar,
+        raw=RawZone(spark, args.raw or lake.raw.folder.uri),
+        columnar=ColumnarZone(spark, args.columnar or lake.columnar.folder.uri, args.keep_variants),
         warehouse=warehouse,
         bronze_name=args.table,
     )
@@ -228,6 +228,7 @@ def _lake_options() -> argparse.ArgumentParser:
     options.add_argument("--table", default=BRONZE_TABLE, help="default: %(default)s")
     options.add_argument("--catalog", default="spark_catalog", help="default: %(default)s")
     options.add_argument("--provider", help="the catalog's table format, such as iceberg")
+    options.add_argument("--keep-variants", action="store_true", help="for fields of mixed types")
     options.add_argument("--prefix", default="", help="goes before the name of every namespace")
     return options
 

@@ -38,7 +38,7 @@ def body_lines(body: Column) -> Column:
     """The lines of ``body`` that are not blank, untrimmed and without their line ends."""
     has_breaks = body.contains("\n") | body.contains("\r")
     lines = F.when(has_breaks, F.split(body, r"[\r\n]")).otherwise(F.array(body))
-    return F.filter(lines, lambda line: _without_indent(line) != "")
+    return F.filter(lines, lambda line: _trimmed(line) != "")
 
 
 def gives_rows(body: Column) -> Column:
@@ -82,7 +82,7 @@ def string_entry_ids(records: Column) -> Column:
 
 def _parse_sealed(text: Column, shape: DataType) -> Column:
     """Parse ``{"envelope": {"<hash>": [records], "/<hash>": []}}`` and check both seals."""
-    is_array = _without_indent(text).startswith("[")
+    is_array = _trimmed(text).startswith("[")
     opening = F.xxhash64(text).cast("string")
     closing = F.concat(F.lit("/"), opening)
     document = F.concat(
@@ -118,8 +118,8 @@ def _is_record(element: Column, shape: DataType) -> Column:
     return element.isNotNull()
 
 
-def _without_indent(text: Column) -> Column:
-    return F.ltrim(text, F.lit(_WHITE_SPACE))
+def _trimmed(text: Column) -> Column:
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def _evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from daybook.days import Day
 from daybook.operators.inference import (
     CORRUPT_RECORD,
+    infer_schema,
     observe_schemas_by_day,
     read_declared,
     read_inferred,
@@ -39,7 +40,8 @@ def convert(
     A day without rows writes nothing and keeps the Parquet that it has. A declared ``schema``
     saves the inference pass. With ``strict``, a corrupt line fails the job before any day changes.
     """
-    rows = to_rows(raw.read(days), schema)
+    objects = raw.read(days)
+    rows = to_rows(objects, columnar) if schema is None else read_declared(_traced(objects), schema)
     if strict:
         line = F.col(CORRUPT_RECORD)
         refusal = F.raise_error(F.concat(F.lit("Corrupt line: "), line))
@@ -48,36 +50,30 @@ def convert(
 
 
 def convert_each_day(
-    raw: RawZone,
-    columnar: ColumnarZone,
-    days: Iterable[Day] | None = None,
-    keep_variants: bool = False,
+    raw: RawZone, columnar: ColumnarZone, days: Iterable[Day] | None = None
 ) -> None:
     """Like ``convert``, but each day gets the schema that it alone shows, as in a daily run.
 
-    One pass infers all the schemas, and days that agree are written together. With
-    ``keep_variants``, a field of mixed types is stored as a variant instead of as text.
+    One pass infers all the schemas, and days that agree are written together.
     """
-    groups = defaultdict(list)
-    schemas = {}
+    days_by_schema = defaultdict(list)
     for day, observed in observe_schemas_by_day(raw.read(days)).items():
         if day is not None:
-            schemas[day] = settle_type(observed, keep_variants)
-            groups[schemas[day].json()].append(day)
+            days_by_schema[settle_type(observed, columnar.keep_variants)].append(day)
 
-    def write(group: list[Day]) -> None:
-        columnar.write_days(read_inferred(_with_source(raw.read(group)), schemas[group[0]]))
+    def write(schema: StructType, its_days: list[Day]) -> None:
+        columnar.write_days(read_inferred(_traced(raw.read(its_days)), schema))
 
-    concurrently(raw.spark, [partial(write, group) for group in groups.values()])
+    concurrently(raw.spark, [partial(write, *group) for group in days_by_schema.items()])
 
 
-def to_rows(objects: DataFrame, schema: StructType | str | None = None) -> DataFrame:
-    """The rows that raw ``objects`` give, under a declared ``schema`` or an inferred one."""
-    objects = _with_source(objects)
-    return read_inferred(objects) if schema is None else read_declared(objects, schema)
+def to_rows(objects: DataFrame, columnar: ColumnarZone) -> DataFrame:
+    """The rows of raw ``objects`` under their inferred schema, as ``columnar`` stores them."""
+    return read_inferred(_traced(objects), infer_schema(objects, columnar.keep_variants))
 
 
-def _with_source(objects: DataFrame) -> DataFrame:
+def _traced(objects: DataFrame) -> DataFrame:
+    """The objects, with all that is known of their origin gathered in ``SOURCE``."""
     kept = ["load_day", "fetched_at", "body"]
     source = F.struct(*[name for name in objects.columns if name not in kept])
     return objects.select(*kept, source.alias(SOURCE))

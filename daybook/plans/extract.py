@@ -82,7 +82,8 @@ def judge_runs(responses: DataFrame, strict: bool = False) -> list[Run]:
     runs = sorted(Run(*row) for row in verdicts.collect())
     for run in runs:
         if not run.passed:
-            report = f"Run {run.run_no} of {run.load_day} got status {run.status}: {run.message}"
+            cause = f"status {run.status or 'unknown'}: {run.message or 'no answer'}"
+            report = f"Run {run.run_no} of {run.load_day} failed with {cause}"
             if strict:
                 raise ResponseError(report)
             logger.warning(report)

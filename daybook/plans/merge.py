@@ -64,7 +64,7 @@ def _replace_scope_days(
     chosen = good.groupBy(*SCOPE_DAY).agg(F.max("run_no").alias("run_no"))
     with ScratchTable() as pages:
         objects = raw_objects.from_responses(responses.join(chosen, FETCH_KEY, "left_semi"))
-        fetched = to_rows(pages.save(objects))
+        fetched = to_rows(pages.save(objects), columnar)
         fetched = fetched.withColumns({name: F.col(SOURCE)[name] for name in SCOPE})
 
         stored = columnar.read(days)
@@ -73,5 +73,6 @@ def _replace_scope_days(
         replaced = chosen.select(F.array(*SCOPE).alias("_scope"), "load_day")
         kept = stored.withColumn("_scope", F.array(*scope))
         kept = kept.join(replaced, replaced.columns, "left_anti").drop("_scope")
-        columnar.replace_days(arrange_by_day(union_drifted([kept, fetched])), days)
+        merged = union_drifted([kept, fetched], columnar.keep_variants)
+        columnar.replace_days(arrange_by_day(merged), days)
     return days

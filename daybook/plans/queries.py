@@ -114,10 +114,10 @@ def convert_raw_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_drifted_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each day under its own schema and combine them; returns each day's drifting fields."""
-    lake = Lake.scratch(spark)
+    lake = Lake.scratch(spark, keep_variants=True)
     fill_raw_zone(lake, data_dir)
-    convert_each_day(lake.raw, lake.columnar, keep_variants=True)
-    rows = lake.columnar.read(keep_variants=True)
+    convert_each_day(lake.raw, lake.columnar)
+    rows = lake.columnar.read()
     rate = variant_at(rows, "rate")
     numeric_rate = F.when(json_kind(rate).isin(*NUMBER_KINDS), rate.cast("double"))
     n_custom_fields = F.array_size(variant_at(rows, "custom_fields").try_cast("array<variant>"))
@@ -191,7 +191,7 @@ def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_logged_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job, and ask its table how much time how many people logged each day."""
-    lake = Lake.scratch(spark)
+    lake = Lake.scratch(spark, keep_variants=True)
     run_daily_load(lake, read_dataset(spark, data_dir, "api_responses"))
     rows = _published(lake)
     seconds = seconds_between(

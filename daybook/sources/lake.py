@@ -33,19 +33,22 @@ class Lake:
     bronze_name: str = BRONZE_TABLE
 
     @classmethod
-    def under(cls, spark: SparkSession, location: str, prefix: str = "") -> Lake:
+    def under(
+        cls, spark: SparkSession, location: str, prefix: str = "", keep_variants: bool = False
+    ) -> Lake:
         return cls(
             RawZone(spark, f"{location}/raw"),
-            ColumnarZone(spark, f"{location}/columnar"),
+            ColumnarZone(spark, f"{location}/columnar", keep_variants),
             Warehouse(spark, f"{location}/warehouse", prefix=prefix),
             Zone(spark, f"{location}/quarantine", RESPONSES),
             RunLog(spark, f"{location}/run_log"),
         )
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Lake:
+    def scratch(cls, spark: SparkSession, keep_variants: bool = False) -> Lake:
         """An empty lake in the shared work folder, with namespaces that no other run uses."""
-        return cls.under(spark, new_work_folder(spark).uri, prefix=f"run_{uuid.uuid4().hex[:12]}_")
+        prefix = f"run_{uuid.uuid4().hex[:12]}_"
+        return cls.under(spark, new_work_folder(spark).uri, prefix, keep_variants)
 
     @property
     def spark(self) -> SparkSession:

@@ -129,14 +129,17 @@ class RawZone(Zone):
 
 
 class ColumnarZone(Zone):
-    """Parquet in which only the day column is declared: every day has a schema of its own."""
+    """Parquet in which only the day column is declared: every day has a schema of its own.
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
+    A field whose values have several JSON types is text, which every Parquet reader can take.
+    With ``keep_variants`` it is a variant, in which ``12`` and ``"12"`` stay different.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, keep_variants: bool = False) -> None:
         super().__init__(spark, location, "load_day date")
+        self.keep_variants = keep_variants
 
-    def read(
-        self, days: Iterable[Day | None] | None = None, keep_variants: bool = False
-    ) -> DataFrame:
+    def read(self, days: Iterable[Day | None] | None = None) -> DataFrame:
         """The rows of ``days``, or of all days, with their schemas joined by ``union_drifted``.
 
         Days from one write share a schema and an id in their file names, so they cost one footer
@@ -155,4 +158,4 @@ class ColumnarZone(Zone):
         for sample, folders in zip(samples, groups, strict=True):
             by_schema[sample.schema.add(self.day_column, "date").toDDL()].extend(folders)
         scans = [self._scan(folders, schema) for schema, folders in by_schema.items()]
-        return union_drifted(scans, keep_variants)
+        return union_drifted(scans, self.keep_variants)

@@ -25,7 +25,7 @@ def load_new_writes(
     def apply_batch(batch: DataFrame) -> None:
         objects = raw_objects.from_writes(batch)
         if days := upsert(raw, objects, ["load_day", "object_key"], "put_id"):
-            columnar.replace_days(to_rows(raw.read(days)), days)
+            columnar.replace_days(to_rows(raw.read(days), columnar), days)
 
     process_available(writes, checkpoint, apply_batch)
 

@@ -213,7 +213,8 @@ def _responses(draw: random.Random) -> list[dict]:
                         "elapsed_ms": draw.choice([None, 5, 700]),
                     }
                     rows.append(response(day, text, **fields))
-    return rows
+    everything_odd = "\n".join([*ODD_LINES, json.dumps(ODD_FIELDS)])
+    return [*rows, response(date(2025, 4, 23), everything_odd, user_id="odd")]
 
 
 def _writes(draw: random.Random) -> list[dict]:

@@ -41,7 +41,7 @@ def test_audits_parse_each_body_once(spark, sample_dir, plan_of, name):
 def test_conversion_parses_once_without_a_shuffle_and_readers_skip_days(spark, lake, plan_of):
     fetched = [response(DAY_1, body("a", rate=1)), response(DAY_2, body("b"))]
     run_daily_load(lake, frame(spark, "api_responses", fetched))
-    conversion = plan_of(to_rows(lake.raw.read()))
+    conversion = plan_of(to_rows(lake.raw.read(), lake.columnar))
     assert conversion.count("from_json(") == 1 and "Exchange" not in conversion
     one_day = plan_of(lake.bronze.read().where(F.col("load_day") == DAY_2))
     assert re.search(rf"PartitionFilters: .*{DAY_2}", one_day)

@@ -9,6 +9,7 @@ from daybook.plans.convert import convert, convert_each_day
 from daybook.sources import raw_objects
 from daybook.sources.flat_files import read_day_files, read_day_parquet
 from daybook.sources.folders import Folder
+from daybook.sources.lake import Lake
 from daybook.sources.scratch import CHECKPOINT_SETTING, ScratchTable, new_work_folder
 from tests.builders import DAY_1, DAY_2, DAY_3, body, entry, files_by_day, frame, values, write
 
@@ -86,6 +87,14 @@ def test_each_day_can_keep_the_schema_that_it_alone_shows(spark, lake):
     assert values(lake.columnar.read(), "rate") == [1.5, 5.0]
 
 
+def test_mixed_types_can_be_kept_apart_as_variants(spark):
+    lake = Lake.scratch(spark, keep_variants=True)
+    land(lake, write(1, DAY_1, '[{"x":12},{"x":"12"}]'), write(2, DAY_2, '{"x":[true]}'))
+    convert_each_day(lake.raw, lake.columnar)
+    stored = lake.columnar.read().select(F.to_json("x").alias("x"))
+    assert values(stored, "x") == ['"12"', "12", "[true]"]
+
+
 def test_replacing_days_can_empty_one(spark, lake):
     rows = [entry("a", DAY_1), entry("b", DAY_2), entry("c", DAY_3)]
     lake.columnar.write_days(frame(spark, "time_entries", rows))
