@@ -79,16 +79,17 @@ def loss_without_paging(loaded: DataFrame, page_sizes: Sequence[int]) -> DataFra
     )
 
 
-def coverage_gaps(scopes: DataFrame, responses: DataFrame) -> DataFrame:
-    """Each scope's stretches of due days whose first page was never accepted.
-
-    Only the days from the first to the last one in ``responses`` are looked at.
-    """
+def due_while_fetching(scopes: DataFrame, responses: DataFrame) -> DataFrame:
+    """The days on which each scope is due, from the first to the last day in ``responses``."""
     first_day = responses.agg(F.min("load_day")).scalar()
     last_day = responses.agg(F.max("load_day")).scalar()
+    return due_days(scopes.where(first_day.isNotNull()), first_day, last_day)
+
+
+def coverage_gaps(scopes: DataFrame, responses: DataFrame) -> DataFrame:
+    """Each scope's stretches of due days whose first page was never accepted."""
     answered = responses.where((F.col("page") == 1) & is_accepted()).select(*SCOPE_DAY).distinct()
-    due = due_days(scopes.where(first_day.isNotNull()), first_day, last_day)
-    missed = due.join(answered, SCOPE_DAY, "left_anti")
+    missed = due_while_fetching(scopes, responses).join(answered, SCOPE_DAY, "left_anti")
     # A day minus its rank stays the same for as long as the days are consecutive.
     rank = F.row_number().over(Window.partitionBy(*SCOPE).orderBy("load_day"))
     return (

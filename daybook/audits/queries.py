@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.audits import bronze, fetches, payload, raw_zone, stores
+from daybook.audits import bronze, fetches, payload, raw_zone, repairs, stores
 from daybook.plans.daily import run_daily_load
 from daybook.plans.requests import DEFAULT_PAGE_SIZE
 from daybook.sources import raw_objects
@@ -35,6 +35,12 @@ def refetch_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetches.compare_with_refetch(loaded, read_dataset(spark, data_dir, "api_responses"))
 
 
+def refetch_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scopes and days that should be fetched again, each with its reasons."""
+    names = ("source_scopes", "api_responses", "time_entries")
+    return repairs.scope_days_to_refetch(*[read_dataset(spark, data_dir, name) for name in names])
+
+
 def raw_zone_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw zone's current objects with day, size and checksum."""
     return raw_zone.manifest(read_dataset(spark, data_dir, "raw_objects"))

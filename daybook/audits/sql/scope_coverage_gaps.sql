@@ -1,10 +1,4 @@
-WITH bounds AS (SELECT min(load_day) AS first_day, max(load_day) AS last_day FROM api_responses),
-due AS (
-    SELECT DISTINCT workspace_id, user_id, unnest(generate_series(
-        greatest(first_load_day, first_day), least(last_load_day, last_day), INTERVAL 1 DAY
-    ))::DATE AS load_day
-    FROM source_scopes JOIN bounds ON first_day IS NOT NULL
-),
+WITH due AS {{due_scope_days}},
 answered AS (SELECT * FROM {{judged_responses}} WHERE page = 1 AND verdict = 'ok'),
 missed AS (
     SELECT *, (row_number() OVER (PARTITION BY workspace_id, user_id ORDER BY load_day))::INTEGER

@@ -9,6 +9,7 @@ from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from daybook.audits.stores import reconcile
 from daybook.days import as_day, day_range
@@ -21,13 +22,14 @@ from daybook.plans.merge import merge_fetches
 from daybook.plans.publish import publish_all_days, publish_changes, publish_parquet
 from daybook.plans.requests import DEFAULT_PAGE_SIZE
 from daybook.registry import named_queries
-from daybook.schemas import SCOPES
+from daybook.schemas import SCOPE, SCOPES
 from daybook.session import start_session
 from daybook.sources.datasets import small_table
 from daybook.sources.flat_files import read_day_files, read_day_parquet
 from daybook.sources.http_client import HttpClient
 from daybook.sources.lake import BRONZE_TABLE, Lake
 from daybook.sources.run_log import EXTRACT
+from daybook.sources.tables import ParquetTable
 from daybook.sources.warehouse import Warehouse
 from daybook.sources.zones import ColumnarZone, RawZone
 from daybook.streaming.loads import convert_new_days
@@ -102,10 +104,13 @@ def _resume(lake: Lake, _: Arguments) -> list[date]:
 
 def _import(lake: Lake, args: Arguments) -> None:
     """Bring a folder of <day>.json or <day>.parquet into the raw or the columnar zone."""
-    if args.format == "json":
-        lake.raw.write_days(read_day_files(lake.spark, args.folder, whole_files=args.whole_files))
-    else:
+    if args.format == "parquet":
         lake.columnar.write_days(read_day_parquet(lake.spark, args.folder))
+        return
+    if not args.scope:
+        raise SystemExit("JSON files need their --scope, by which merges and erasures find them")
+    objects = read_day_files(lake.spark, args.folder, whole_files=args.whole_files)
+    lake.raw.write_days(objects.withColumns(dict(zip(SCOPE, map(F.lit, args.scope), strict=True))))
 
 
 def _register(lake: Lake, args: Arguments) -> None:
@@ -123,6 +128,13 @@ def _inventory(lake: Lake, args: Arguments) -> None:
     _deliver(lake.warehouse.inventory(), args)
 
 
+def _obsolete(lake: Lake, _: Arguments) -> None:
+    """List the bronze table's earlier folders, which no new query reads."""
+    if isinstance(lake.bronze, ParquetTable) and lake.bronze.is_stored():
+        for folder in lake.bronze.obsolete_publishes():
+            print(folder.uri)
+
+
 def _reconcile(lake: Lake, args: Arguments) -> None:
     """Compare each day's row counts across the stores."""
     _deliver(reconcile(lake).orderBy("load_day"), args)
@@ -205,12 +217,14 @@ def _parser() -> argparse.ArgumentParser:
     flat = add(_import)
     flat.add_argument("format", choices=["json", "parquet"])
     flat.add_argument("folder")
+    flat.add_argument("--scope", nargs=2, metavar=("WORKSPACE_ID", "USER_ID"))
     flat.add_argument("--whole-files", action="store_true", help="keep each JSON file as one body")
     register = add(_register)
     register.add_argument("path")
     register.add_argument("name", help="namespace.table")
     add(_erase).add_argument("people", help="Parquet with user_id and erase_requested")
     add(_inventory, output)
+    add(_obsolete)
     add(_reconcile, output)
     add(_sql, output).add_argument("statement")
 

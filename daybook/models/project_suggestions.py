@@ -1,8 +1,8 @@
 """Suggesting a project for an entry, with a decision list (Yarowsky, ACL 1994).
 
-The cues of an entry are each of its words, its user, each word as used by that user, and merely
-being in its workspace. Every cue points at the project that it was most often seen with, and the
-cue that was most reliable decides. A cue joins to one row, so no list of candidates is formed.
+The cues of an entry are each of its words, its user, and merely being in its workspace. Every cue
+points at the project that it was most often seen with in that workspace, and the cue that was most
+reliable decides. A cue joins to one row, so no list of candidates is formed.
 """
 
 from pyspark.sql import DataFrame
@@ -35,8 +35,7 @@ def suggest_projects(training: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def _by_cue(entries: DataFrame) -> DataFrame:
-    """One row per entry and cue. With the empty word, a cue is just the user or the workspace."""
-    word = F.explode(F.array_append(words(F.col("description")), "")).alias("word")
-    cues = F.array(F.xxhash64("word"), F.xxhash64("word", "user_id"))
-    by_word = entries.select("entry_id", "workspace_id", "user_id", "project_id", word)
-    return by_word.withColumn("cue", F.explode(cues))
+    """One row per entry and cue. No word is empty or has a space, so the three kinds differ."""
+    user, workspace = F.concat(F.lit("user "), "user_id"), F.lit("")
+    cues = F.concat(words(F.col("description")), F.array(user, workspace))
+    return entries.select("entry_id", "workspace_id", "project_id", F.explode(cues).alias("cue"))

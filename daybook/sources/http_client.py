@@ -16,7 +16,7 @@ START_PARAMETER = "start"
 END_PARAMETER = "end"
 PAGE_SIZE_PARAMETER = "page-size"
 
-RETRIED_STATUSES = frozenset({408, 429, 500, 502, 503, 504})
+RETRIED_STATUSES = frozenset({None, 408, 429, 500, 502, 503, 504})
 _CONNECTION_ERRORS = (OSError, EOFError, http.client.HTTPException, zlib.error)
 
 
@@ -56,13 +56,16 @@ class HttpClient:
     """Sends requests with the access key in a header, so that it is in no URL, row or plan.
 
     Timeouts, throttling and server errors are tried ``max_attempts`` times, with a pause that
-    doubles or follows ``Retry-After``. Redirects are not followed, as they would pass the key
-    on. ``requests_per_second`` limits each connection.
+    doubles or follows ``Retry-After``. Once ``give_up_after`` requests in a row have used up their
+    attempts, the service is taken to be down, and the task's other requests fail unsent.
+    Redirects are not followed, as they would pass the key on. ``requests_per_second`` limits each
+    connection.
     """
 
     api_key: str = field(default="", repr=False)
     timeout_seconds: float = 30.0
     max_attempts: int = 4
+    give_up_after: int = 20
     first_pause_seconds: float = 1.0
     longest_pause_seconds: float = 60.0
     requests_per_second: float | None = None
@@ -74,15 +77,20 @@ class HttpClient:
             raise ValueError("max_attempts must be at least 1")
         self._connections: dict[tuple[str, str], http.client.HTTPConnection] = {}
         self._next_request_at = 0.0
+        self._failures_in_a_row = 0
 
     def get(self, request: PageRequest) -> Answer:
+        if self._failures_in_a_row >= self.give_up_after:
+            return Answer(None, f"Not sent, after {self.give_up_after} failed requests in a row")
         answer, retry_after = self._send(request)
         for retry in range(self.max_attempts - 1):
-            if answer.status is not None and answer.status not in RETRIED_STATUSES:
+            if answer.status not in RETRIED_STATUSES:
                 break
             backoff = self.first_pause_seconds * 2**retry * random.uniform(0.5, 1.0)
             time.sleep(min(max(backoff, retry_after), self.longest_pause_seconds))
             answer, retry_after = self._send(request)
+        has_failed = answer.status in RETRIED_STATUSES
+        self._failures_in_a_row = self._failures_in_a_row + 1 if has_failed else 0
         return answer
 
     def close(self) -> None:

@@ -10,6 +10,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,6 +90,11 @@ class ParquetTable(Table):
         """The folder of every publish so far, oldest first, the failed ones included."""
         return list(_publishes(self.folder).values())
 
+    def obsolete_publishes(self) -> list[Folder]:
+        """The folders before the current one, which can go once no query is reading them."""
+        current = last_complete_publish(self.folder).uri
+        return list(takewhile(lambda folder: folder.uri != current, self.publishes()))
+
     def is_stored(self) -> bool:
         """Whether a publish has completed, whatever the catalog knows of it."""
         return any((folder / _COMPLETE).exists() for folder in self.publishes())

@@ -34,6 +34,30 @@ def test_the_three_steps_can_run_as_separate_commands(spark, run, lake, recorded
     assert values(spark.read.parquet(f"{tmp_path}/out"), "entry_id") == ["a"]
 
 
+def test_a_lake_is_imported_merged_erased_and_audited(spark, run, lake, recorded, tmp_path, capsys):
+    (tmp_path / f"{DAY_2}.json").write_text(body("b", user_id="leaver"))
+    spark.sql("SELECT 'leaver' AS user_id, true AS erase_requested").write.parquet(f"{tmp_path}/p")
+    commands = [
+        ("import", "json", tmp_path, "--scope", "w", "leaver"),
+        ("convert-new",),
+        ("publish",),
+        ("merge", DAY_1, DAY_2, "--responses", recorded),
+        ("publish",),
+        ("erase", tmp_path / "p"),
+        ("register", tmp_path / "p", "db.people"),
+        ("resume",),
+        ("inventory",),
+        ("obsolete",),
+        ("reconcile",),
+    ]
+    assert [run(*command) for command in commands] == [0] * len(commands)
+    assert values(lake.bronze.read(), "entry_id") == ["a"]
+    assert values(lake.quarantine.read(), "status") == [500]
+    assert "leaver" not in "".join(values(lake.raw.read(), "body"))
+    shown = capsys.readouterr().out
+    assert all(word in shown for word in ("people", "v000001", "n_columnar"))
+
+
 def test_a_bad_date_is_refused(run):
     with pytest.raises(SystemExit):
         run("convert", "2025-02-30")

@@ -176,6 +176,13 @@ def test_retries_are_bounded(pauses):
     assert (answer, len(socket.sent)) == (Answer(None, "TimeoutError: too slow"), 3)
 
 
+def test_a_service_that_is_down_is_left_alone():
+    socket = ScriptedSocket(reply(503), reply(200), reply(503), reply(503), reply(200))
+    client = HttpClient(max_attempts=1, give_up_after=2, connect=socket.connect)
+    assert [client.get(REQUEST).status for _ in range(5)] == [503, 200, 503, 503, None]
+    assert len(socket.sent) == 4
+
+
 @pytest.mark.parametrize("status", [204, 302, 401])
 def test_a_clear_answer_is_neither_retried_nor_followed(status):
     socket = ScriptedSocket(reply(status, header="Location: https://elsewhere.invalid/"))

@@ -35,6 +35,7 @@ def test_a_failed_publish_is_invisible_by_name_and_by_location(spark, lake):
     assert values(read_table_at(spark, table.folder.uri), "id") == [0, 1]
     table.replace(spark.range(1))
     assert values(table.read(), "id") == [0]
+    assert [folder.uri[-7:] for folder in table.obsolete_publishes()] == ["v000001", "v000002"]
 
 
 def test_nothing_is_read_where_nothing_was_published(spark, lake):
