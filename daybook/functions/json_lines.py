@@ -4,12 +4,11 @@ A line that holds a JSON object, or an array of objects, gives one record per ob
 line that is not blank is corrupt. Lines end at LF, CR or CRLF, and JSON is strict (RFC 8259).
 
 Spark's JSON parsers stop after the first value of a line and ignore the rest, so that
-``{"a": 1}{"a": 2}`` would silently lose a record. A line is therefore parsed between two seals
-made from its own hash. The parser finds both in place only if the line is exactly one value, and
-no line can forge them.
+``{"a": 1}{"a": 2}`` would silently lose a record. A line is therefore parsed between two seals.
+The parser finds both in place only if the line is exactly one value.
 """
 
-from collections.abc import Callable
+import secrets
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,6 +29,8 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
 }
+# Drawn anew by every application, so that no stored line can hold them.
+_OPENING_SEAL, _CLOSING_SEAL = secrets.token_hex(8), secrets.token_hex(8)
 _WHITE_SPACE = " \t\r\n"
 _EMPTY_ARRAY = r"\A[ \t]*+\[[ \t]*+\][ \t]*+\z"
 
@@ -38,7 +39,7 @@ def body_lines(body: Column) -> Column:
     """The lines of ``body`` that are not blank, untrimmed and without their line ends."""
     has_breaks = body.contains("\n") | body.contains("\r")
     lines = F.when(has_breaks, F.split(body, r"[\r\n]")).otherwise(F.array(body))
-    return F.filter(lines, lambda line: _trimmed(line) != "")
+    return F.filter(lines, lambda line: _unindented(line) != "")
 
 
 def gives_rows(body: Column) -> Column:
@@ -81,33 +82,27 @@ def string_entry_ids(records: Column) -> Column:
 
 
 def _parse_sealed(text: Column, shape: DataType) -> Column:
-    """Parse ``{"envelope": {"<hash>": [records], "/<hash>": []}}`` and check both seals."""
-    is_array = _trimmed(text).startswith("[")
-    opening = F.xxhash64(text).cast("string")
-    closing = F.concat(F.lit("/"), opening)
-    document = F.concat(
-        F.lit('{"envelope":{"'),
-        opening,
-        F.when(is_array, '":').otherwise('":['),
-        text,
-        F.when(is_array, ',"').otherwise('],"'),
-        closing,
-        F.lit('":[]}}'),
+    """Parse ``{"envelope": {"<seal>": [records], "<seal>": []}}`` and check both seals."""
+    is_array = _unindented(text).startswith("[")
+    head, tail = f'{{"envelope":{{"{_OPENING_SEAL}":', f',"{_CLOSING_SEAL}":[]}}}}'
+    document = F.when(is_array, F.concat(F.lit(head), text, F.lit(tail))).otherwise(
+        F.concat(F.lit(f"{head}["), text, F.lit(f"]{tail}"))
     )
     envelope = MapType(StringType(), ArrayType(shape))
     schema = StructType().add("envelope", envelope).add("error", StringType())
 
-    def unseal(parsed: Column) -> Column:
-        records = parsed["envelope"][opening]
-        is_intact = (
+    def is_intact(parsed: Column) -> Column:
+        records = parsed["envelope"][_OPENING_SEAL]
+        return (
             parsed["error"].isNull()
-            & (F.map_keys(parsed["envelope"]) == F.array(opening, closing))
+            & (F.map_keys(parsed["envelope"]) == F.lit([_OPENING_SEAL, _CLOSING_SEAL]))
             & (is_array | (F.size(records) == 1))
             & F.forall(records, lambda record: _is_record(record, shape))
         )
-        return F.when(is_intact, records)
 
-    return _evaluate_once(F.from_json(document, schema, _STRICT_JSON), unseal)
+    # Filtering an array of one parses once, however often the test refers to the result.
+    intact = F.filter(F.array(F.from_json(document, schema, _STRICT_JSON)), is_intact)
+    return F.get(intact, 0)["envelope"][_OPENING_SEAL]
 
 
 def _is_record(element: Column, shape: DataType) -> Column:
@@ -118,10 +113,7 @@ def _is_record(element: Column, shape: DataType) -> Column:
     return element.isNotNull()
 
 
-def _trimmed(text: Column) -> Column:
-    return F.btrim(text, F.lit(_WHITE_SPACE))
-
-
-def _evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed once however often ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]
+def _unindented(text: Column) -> Column:
+    """``text`` without leading white space. Trimming walks all of it, so usual lines skip that."""
+    starts_at_once = text.startswith("[") | text.startswith("{")
+    return F.when(starts_at_once, text).otherwise(F.btrim(text, F.lit(_WHITE_SPACE)))

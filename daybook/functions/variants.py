@@ -5,6 +5,13 @@ from pyspark.sql import functions as F
 
 NUMBER_KINDS = ("integer", "fraction")
 
+_KINDS = {
+    "OBJECT": "object",
+    "ARRAY": "array",
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "BIGINT": "integer",
+}
 # A variant holds an integer that is too big for 64 bits as a decimal without a fraction.
 _BIG_INTEGER = r"\ADECIMAL\((?:19|[23]\d),0\)"
 
@@ -15,14 +22,9 @@ def json_kind(value: Column) -> Column:
     Null for JSON null and for an absent value.
     """
     sql_type = F.schema_of_variant(value)
-    return (
-        F.when(sql_type == "STRING", "string")
-        .when(sql_type == "BOOLEAN", "boolean")
-        .when(sql_type.startswith("OBJECT"), "object")
-        .when(sql_type.startswith("ARRAY"), "array")
-        .when((sql_type == "BIGINT") | sql_type.rlike(_BIG_INTEGER), "integer")
-        .when(sql_type != "VOID", "fraction")
-    )
+    kinds = F.map_from_arrays(F.lit(list(_KINDS)), F.lit(list(_KINDS.values())))
+    number = F.when(sql_type.rlike(_BIG_INTEGER), "integer").when(sql_type != "VOID", "fraction")
+    return F.coalesce(kinds[F.substring_index(sql_type, "<", 1)], number)
 
 
 def is_present(value: Column) -> Column:
