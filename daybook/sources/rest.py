@@ -12,6 +12,7 @@ from http import HTTPStatus
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
@@ -57,7 +58,10 @@ def fetch_pages(
 
     connections = connections or plan.sparkSession.sparkContext.defaultParallelism
     requests = plan.select(*SCOPE_DAY, "url", "window_start", "window_end", "page_size")
-    return requests.repartition(connections, *SCOPE_DAY).mapInArrow(fetch_partition, RESPONSES)
+    # On the bare columns Spark could reuse the plan's own shuffle, and then merge its small
+    # partitions, although the work lies in the requests and not in their bytes.
+    spread = requests.repartition(connections, F.xxhash64(*SCOPE_DAY))
+    return spread.mapInArrow(fetch_partition, RESPONSES)
 
 
 def _follow_pages(

@@ -11,6 +11,7 @@ from pathlib import Path
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from daybook.plans.extract import extract, service_source
 from daybook.plans.requests import plan_days, plan_history, plan_requests
@@ -129,6 +130,14 @@ def test_pages_are_fetched_until_one_is_short_or_fails(spark, service):
     }
 
 
+def test_a_small_plan_still_uses_all_connections(spark, service):
+    connections = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    scopes = frame(spark, "source_scopes", [scope("0", workspace_id=f"w{n}") for n in range(100)])
+    plan = plan_requests(scopes, URL, DAY_1, DAY_2)
+    fetched = fetch_pages(plan, service, connections=connections)
+    assert len(set(fetched.select(F.spark_partition_id()).collect())) == connections
+
+
 def test_paging_can_be_capped(spark, service):
     plan = plan_days(frame(spark, "source_scopes", [scope("5", page_size=2)]), URL, [DAY_1])
     assert page_lengths(fetch_pages(plan, service, max_pages=1)) == {"5": [2]}
