@@ -85,13 +85,14 @@ def decontaminate(
     max_coverage: float = 0.2,
     marker: str = "\N{HORIZONTAL ELLIPSIS}",
     text_col: str = "text",
+    length_col: str | None = None,
 ) -> DataFrame:
     """``docs`` without the passages that ``find_contamination`` finds, in the same columns.
 
     A document is dropped if a match is longer than ``max_match_words``, or if more than
     ``max_coverage`` of its words are hit. In the others each run of hit words gives way to
-    ``marker``, a word that keeps the two sides from joining into a new match. Rows without a hit,
-    null and empty texts among them, pass unchanged.
+    ``marker``, a word that keeps the two sides from joining into a new match, and ``length_col``
+    is set to the new length. Rows without a hit, null and empty texts among them, pass unchanged.
     """
     rows = docs.select(whole_row(docs).alias("row"), text_of(text_col).alias("text"))
     kept = find_contamination(rows, items, window=window).where(
@@ -103,8 +104,11 @@ def decontaminate(
         F.array_append("char_spans.start", F.length("text")),
         lambda start, end: F.col("text").substr(start + 1, end - start),
     )
-    cleaned = F.when(F.col("n_hit") > 0, F.array_join(stretches, marker))
-    row = F.col("row").withField(quoted(text_col), cleaned.otherwise(F.col("row")[text_col]))
+    cleaned = F.array_join(stretches, marker)
+    edited = F.col("row").withField(quoted(text_col), cleaned)
+    if length_col in docs.columns:
+        edited = edited.withField(quoted(length_col), F.length(cleaned))
+    row = F.when(F.col("n_hit") > 0, edited).otherwise(F.col("row"))
     return kept.select(row.alias("row")).select("row.*")
 
 

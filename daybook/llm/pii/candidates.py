@@ -40,7 +40,7 @@ def _has_phone_length(value: Column) -> Column:
     return F.length(_digits(value)).between(10, 15)
 
 
-def _is_issuable_id(value: Column) -> Column:
+def _is_issuable(value: Column) -> Column:
     return ~value.rlike(r"^(?:000|666|9)|-00-|-0000$")
 
 
@@ -80,7 +80,7 @@ FINDERS = (
         F.isnotnull,
     ),
     Finder("phone", r"[(0-9](?<![0-9]{2})[0-9]{2,4}+\)?[ ./-][0-9]{3,4}+[ .-][0-9]{4}(?![0-9])"),
-    Finder("national_id", r"[0-9](?<![0-9-].)[0-9]{2}-[0-9]{2}-[0-9]{4}(?![0-9-])", _is_issuable_id),
+    Finder("national_id", r"[0-9](?<![0-9-].)[0-9]{2}-[0-9]{2}-[0-9]{4}(?![0-9-])", _is_issuable),
     Finder("secret", r"(?<![\w-])[\w-]{24,}+", _looks_random),
     Finder("address", r"[0-9](?<![0-9]{2})[0-9]{0,4}+(?: \p{Lu}\p{Ll}++){2,4}+"),
     Finder("name", r"\p{Lu}(?<!\p{L}.)\p{Ll}++(?: \p{Lu}\p{Ll}++){1,2}+"),

@@ -7,11 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.llm.decontamination import find_contamination
+from daybook.llm.jaccard_join import similarity_groups
 from daybook.llm.mixing import mix_sources
 from daybook.llm.pii.candidates import BASE_KINDS
 from daybook.llm.pii.detection import find_personal_data
 from daybook.llm.sharding import ShardTable, write_shards
+from daybook.llm.substring_dedup import remove_repeats
 from daybook.llm.token_counts import PieceAutomaton, count_tokens
+from daybook.llm.toxicity.scoring import THRESHOLD, score_toxicity, train_toxicity
 from daybook.llm.vector_search import quantize, top_k
 from daybook.llm.warc import read_archives, write_archives
 from daybook.sources.datasets import read_dataset
@@ -21,6 +24,39 @@ N_SHARDS = 64
 VOCABULARY_FILE = "piece_bpe_32k.model"
 
 
+def is_held_out() -> Column:
+    """Whether a ``doc_id`` is in the fifth of all ids whose labels are kept for evaluation."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that a model may learn from."""
+    return read_dataset(spark, data_dir, "labels").where(~is_held_out())
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the toxicity model on the labels that are not held out, and score every document."""
+    documents = read_dataset(spark, data_dir, "documents")
+    model = train_toxicity(documents, training_labels(spark, data_dir))
+    return score_toxicity(documents, model).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings that an earlier one holds."""
+    return remove_repeats(read_dataset(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def temperature_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every draw of a document into a mixture whose sources are weighted more evenly."""
     drawn = mix_sources(read_dataset(spark, data_dir, "documents"))
@@ -58,6 +94,11 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
 
 
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies: five-word shingles, a similarity of 0.75 or more."""
+    return similarity_groups(read_dataset(spark, data_dir, "documents"))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat a test item, and which items."""
     found = find_contamination(
