@@ -319,7 +319,7 @@ def _relabelled(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark drop a step's shuffle files once its table is written, and not at some later time."""
+    """Let Spark drop a step's shuffle files once its table is written, and not at a later time."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:

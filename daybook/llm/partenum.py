@@ -3,9 +3,9 @@
 See Arasu, Ganti and Kaushik, "Efficient Exact Set-Similarity Joins", VLDB 2006. Two sets with
 Jaccard similarity t differ in at most (1 - t) / (1 + t) of their summed sizes. Sizes fall into
 bands, and a pair is compared in the band of its larger set. Each band partitions the domain of
-elements into groups, and each group into parts. Every subset of all parts but one gives a signature:
-a hash of the elements in it. So it takes two differences to spoil all signatures of a group, and a
-band has more than half as many groups as two similar sets can have differences.
+elements into groups, and each group into parts. Every subset of all parts but one gives a
+signature: a hash of the elements in it. So it takes two differences to spoil all signatures of a
+group, and a band has more than half as many groups as two similar sets can have differences.
 
 Not all signatures are needed. A set lists its own from the rarest in the corpus to the commonest,
 and stops when spoiling all listed ones would take more differences than it can afford. The rarest

@@ -50,7 +50,8 @@ def drifting_families():
             words = list(chance.choice(family[-3:]))
             for _ in range(chance.randrange(2 + size // 25)):
                 place = chance.randrange(len(words) + 1)
-                words[place : place + chance.randrange(2)] = random_words(chance, chance.randrange(2))
+                inserted = random_words(chance, chance.randrange(2))
+                words[place : place + chance.randrange(2)] = inserted
             family.append(words)
         texts += map(" ".join, family)
     long_text = " ".join(random_words(chance, 80_000))
@@ -60,7 +61,7 @@ def drifting_families():
     return list(enumerate(texts, -7))
 
 
-@pytest.mark.parametrize("threshold", [Fraction(3, 4), Fraction(9, 10), Fraction(1, 3), Fraction(1)])
+@pytest.mark.parametrize("threshold", list(map(Fraction, ["3/4", "9/10", "1/3", "1"])))
 @pytest.mark.parametrize("spread_bits", [64, 59])
 def test_similar_sets_always_list_a_common_signature(threshold, spread_bits):
     """With fewer bits the elements crowd into a few parts, and signatures run out."""

@@ -20,7 +20,8 @@ def budgets(spark, sizes, **policy):
 
 
 def corpus(spark, rows):
-    return with_clashing_columns(small_table(spark, rows, "doc_id LONG, text STRING, source STRING"))
+    schema = "doc_id BIGINT, text STRING, source STRING"
+    return with_clashing_columns(small_table(spark, rows, schema))
 
 
 def test_the_exponent_meets_the_target_entropy(spark):

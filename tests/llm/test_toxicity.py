@@ -49,7 +49,8 @@ def test_gradients_match_finite_differences():
         return ForwardPass(parameters, inputs, is_word, learning=True)
 
     by_parameter, by_input = forward().gradients(by_logit)
-    for values, gradient in [(inputs, by_input), *((parameters[k], v) for k, v in by_parameter.items())]:
+    checked = [(values, by_parameter[name]) for name, values in parameters.items()]
+    for values, gradient in [(inputs, by_input), *checked]:
         step, before = 1e-7 * chance.normal(size=values.shape), forward().logits @ by_logit
         values += step
         assert forward().logits @ by_logit - before == pytest.approx((gradient * step).sum(), 1e-3)

@@ -34,7 +34,8 @@ def brute_force(queries, vectors, k, metric):
 
 
 @pytest.mark.parametrize(
-    ("metric", "reach"), [(INNER_PRODUCT, 2), (NEGATIVE_SQUARED_DISTANCE, 9), (INNER_PRODUCT, 2**29)]
+    ("metric", "reach"),
+    [(INNER_PRODUCT, 2), (NEGATIVE_SQUARED_DISTANCE, 9), (INNER_PRODUCT, 2**29)],
 )
 def test_results_match_brute_force_across_shards(spark, metric, reach):
     chance = random.Random(reach)
@@ -42,9 +43,8 @@ def test_results_match_brute_force_across_shards(spark, metric, reach):
     rows += [(n, [1, 1, 1]) for n in range(200, 330)] + [(330, []), (335, [2]), (340, [0, 0, 0, 1])]
     ignored = [rows[0], (None, [1, 1, 1]), (400, None), (405, [1, None, 1]), (410, [2**40])]
     vectors = table(spark, rows + ignored)
-    found = top_k(
-        vectors.where("vec_id % 5 = 0"), vectors, 6, metric, shard_rows=70, block_rows=9, leaf_size=4
-    )
+    sizes = {"shard_rows": 70, "block_rows": 9, "leaf_size": 4}
+    found = top_k(vectors.where("vec_id % 5 = 0"), vectors, 6, metric, **sizes)
     queries = [row for row in rows if row[0] % 5 == 0]
     assert sorted(map(tuple, found.collect())) == brute_force(queries, rows, 6, metric)
 

@@ -85,5 +85,6 @@ def test_each_file_leads_with_the_dictionary_that_opens_any_record(spark, sample
 def test_a_file_that_is_cut_off_is_refused(n_missing):
     dictionary = zstd_frames.train_dictionary([b"WARC/1.1 some record of a page" * 9], 1_000)
     record = zstd_frames.record_compressor(dictionary, 3).compress(b"some record")
+    content = zstd_frames.dictionary_frame(dictionary) + record
     with pytest.raises(ValueError, match="cut off"):
-        list(zstd_frames.read_frames((zstd_frames.dictionary_frame(dictionary) + record)[:-n_missing]))
+        list(zstd_frames.read_frames(content[:-n_missing]))
