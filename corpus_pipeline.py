@@ -40,7 +40,7 @@ def remove_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the mixture: large sources are thinned out, and a document of a small one may come twice.
+    """Draw the mixture: large sources are thinned, and a document of a small one may come twice.
 
     Null is a source of its own, and texts without words are not drawn.
     """
