@@ -56,8 +56,9 @@ class HttpClient:
     """Sends requests with the access key in a header, so that it is in no URL, row or plan.
 
     Timeouts, throttling and server errors are tried ``max_attempts`` times, with a pause that
-    doubles or follows ``Retry-After``. Once ``give_up_after`` requests in a row have used up their
-    attempts, the service is taken to be down, and the task's other requests fail unsent.
+    doubles or follows ``Retry-After``. Once ``outage_after`` requests in a row have used up their
+    attempts, the service is taken to be down: every request is still sent, but only once, until
+    one gets through.
     Redirects are not followed, as they would pass the key on. ``requests_per_second`` limits each
     connection.
     """
@@ -65,7 +66,7 @@ class HttpClient:
     api_key: str = field(default="", repr=False)
     timeout_seconds: float = 30.0
     max_attempts: int = 4
-    give_up_after: int = 20
+    outage_after: int = 20
     first_pause_seconds: float = 1.0
     longest_pause_seconds: float = 60.0
     requests_per_second: float | None = None
@@ -80,16 +81,17 @@ class HttpClient:
         self._failures_in_a_row = 0
 
     def get(self, request: PageRequest) -> Answer:
-        if self._failures_in_a_row >= self.give_up_after:
-            return Answer(None, f"Not sent, after {self.give_up_after} failed requests in a row")
+        is_down = self._failures_in_a_row >= self.outage_after
         answer, retry_after = self._send(request)
-        for retry in range(self.max_attempts - 1):
+        for retry in range(0 if is_down else self.max_attempts - 1):
             if answer.status not in RETRIED_STATUSES:
                 break
             backoff = self.first_pause_seconds * 2**retry * random.uniform(0.5, 1.0)
             time.sleep(min(max(backoff, retry_after), self.longest_pause_seconds))
             answer, retry_after = self._send(request)
         has_failed = answer.status in RETRIED_STATUSES
+        if is_down and has_failed:
+            time.sleep(min(max(self.first_pause_seconds, retry_after), self.longest_pause_seconds))
         self._failures_in_a_row = self._failures_in_a_row + 1 if has_failed else 0
         return answer
 

@@ -5,7 +5,7 @@ import json
 import sys
 import time
 from collections.abc import Iterator
-from contextlib import closing
+from contextlib import closing, suppress
 from datetime import UTC, datetime
 from http import HTTPStatus
 
@@ -20,13 +20,15 @@ from daybook.schemas import RESPONSES, SCOPE_DAY
 from daybook.sources import http_client
 from daybook.sources.http_client import Answer, Client, PageRequest
 
-# These two modules are all that runs in Python workers. They travel with the task, so the
-# package need not be installed on the executors.
+# These two modules are all that a fetch runs in Python workers. They travel with the task, so
+# the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(http_client)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 REPEATED_PAGE_MESSAGE = "The service sent the previous page again; check the page parameter"
+UNREADABLE_PAGE_MESSAGE = "The page is no JSON array, so it is unknown whether more follow: "
 
+_READ_ATTEMPTS = 3
 _BATCH_ROWS = 10_000
 _BATCH_CHARACTERS = 8_000_000
 
@@ -41,9 +43,11 @@ def fetch_pages(
     """One response per page of every request in ``plan``.
 
     Pages are asked for until one is short or fails, or until ``max_pages``. If the page size is
-    left to the service, only an empty page counts as short. Requests are spread by scope and day
-    over ``connections`` tasks, which bounds the load on the service, and a task hands its pages
-    on in batches, so that a long chain of them is never held in memory.
+    left to the service, only an empty page counts as short. A page that cannot be read is asked
+    for again, and then fails without a status; it is never taken for the last one.
+
+    Requests are spread by scope and day over ``connections`` tasks, which bounds the load on the
+    service. A task hands its pages on in batches, so a long chain is never held in memory.
 
     Every action on the result fetches again: write it once, and read what was written.
     """
@@ -72,9 +76,9 @@ def _follow_pages(
     previous_body = None
     for page in itertools.islice(itertools.count(1), max_pages):
         started = time.monotonic()
-        answer = client.get(PageRequest(request["url"], *window, page, page_size))
+        answer, length = _read_page(client, PageRequest(request["url"], *window, page, page_size))
         if page > 1 and answer.body == previous_body:
-            answer = Answer(None, REPEATED_PAGE_MESSAGE)
+            answer, length = Answer(None, REPEATED_PAGE_MESSAGE), 0
         yield {
             **request,
             **answer._asdict(),
@@ -83,20 +87,21 @@ def _follow_pages(
             "received_at": datetime.now(UTC),
             "elapsed_ms": int((time.monotonic() - started) * 1000),
         }
-        if _count_records(answer) < (page_size or 1):
+        if length < (page_size or 1):
             return
         previous_body = answer.body
 
 
-def _count_records(answer: Answer) -> int:
-    """The length of a page. Anything but a JSON array under status 200 ends the chain."""
-    if answer.status != HTTPStatus.OK or not answer.body:
-        return 0
-    try:
-        records = json.loads(answer.body)
-    except ValueError:
-        return 0
-    return len(records) if isinstance(records, list) else 0
+def _read_page(client: Client, request: PageRequest) -> tuple[Answer, int]:
+    """The answer and its number of records; none for an answer that the load will refuse."""
+    for _ in range(_READ_ATTEMPTS):
+        answer = client.get(request)
+        if answer.status != HTTPStatus.OK or not answer.body:
+            return answer, 0
+        with suppress(ValueError):
+            if isinstance(records := json.loads(answer.body), list):
+                return answer, len(records)
+    return Answer(None, UNREADABLE_PAGE_MESSAGE + answer.body), 0
 
 
 def _in_batches(responses: Iterator[dict]) -> Iterator[list[dict]]:
