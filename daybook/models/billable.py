@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.text import words
+from daybook.operators.skew import splittable
 
 # How many entries' worth of weight the broader estimate has against a group's own.
 _PRIOR_ENTRIES = 4
@@ -30,7 +31,7 @@ def predict_billable_chance(training: DataFrame, entries: DataFrame) -> DataFram
     bounded = F.least(F.greatest(chance, F.lit(_LEAST_PROBABILITY)), F.lit(1 - _LEAST_PROBABILITY))
     return (
         _by_word(rates.attach(entries))
-        .join(effects, ["word", "leaning"], "left")
+        .join(splittable(effects), ["word", "leaning"], "left")
         .groupBy("entry_id", "billable", "base_rate")
         .agg(bounded.alias("probability"))
         .drop("base_rate")
@@ -55,8 +56,8 @@ class _BaseRates:
         project = _shrunk(F.col("project_billable"), F.col("project_entries"), workspace)
         return (
             _with_project_key(entries)
-            .join(self._workspaces, "workspace_id", "left")
-            .join(self._projects, ["workspace_id", "project_key"], "left")
+            .join(splittable(self._workspaces), "workspace_id", "left")
+            .join(splittable(self._projects), ["workspace_id", "project_key"], "left")
             .withColumn("base_rate", project)
         )
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.text import words
+from daybook.operators.skew import splittable
 
 # Counted against every cue, so that one seen once or twice is not taken as certain.
 _ASSUMED_MISSES = 2
@@ -28,7 +29,7 @@ def suggest_projects(training: DataFrame, entries: DataFrame) -> DataFrame:
     best_first = F.when(has_rule, F.struct(-F.col("reliability"), "suggestion"))
     return (
         _by_cue(entries)
-        .join(rules, ["workspace_id", "cue"], "left")
+        .join(splittable(rules), ["workspace_id", "cue"], "left")
         .groupBy("entry_id", "project_id")
         .agg(F.min(best_first)["suggestion"].alias("suggested_project_id"))
     )

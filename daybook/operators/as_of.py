@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.instants import utc_day
 from daybook.operators.running import find_hot_keys, fold_earlier
+from daybook.operators.skew import splittable
 from daybook.sources.scratch import materialize
 
 SHORT_HISTORY = 100
@@ -29,7 +30,7 @@ def join_as_of(
     events = materialize(events)
     values = _values_at(events.where(is_long), changes.where(is_long), key, at, value)
     return _join_ranges(events.where(~is_long), changes.where(~is_long), key, at).unionByName(
-        events.where(is_long).join(values, [key, at], "left")
+        events.where(is_long).join(splittable(values), [key, at], "left")
     )
 
 
@@ -41,7 +42,7 @@ def _join_ranges(events: DataFrame, changes: DataFrame, key: str, at: str) -> Da
         & (F.col(at) >= F.col("_since"))
         & (F.col("_until").isNull() | (F.col(at) < F.col("_until")))
     )
-    return events.join(ranges, is_in_force, "left").drop("_key", "_since", "_until")
+    return events.join(splittable(ranges), is_in_force, "left").drop("_key", "_since", "_until")
 
 
 def _values_at(events: DataFrame, changes: DataFrame, key: str, at: str, value: str) -> DataFrame:

@@ -2,12 +2,13 @@
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond", SoCC 2014. The number of links
 never grows, a long chain takes a logarithmic number of passes, and a node's neighbours are only
-ever reduced to their minimum, so a hub is never gathered in one task.
+ever reduced to their minimum. The joins that hand that minimum back are split around a hub.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.operators.skew import splittable
 from daybook.sources.scratch import ScratchTable
 
 
@@ -40,7 +41,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("lowest"))
+    return splittable(edges.groupBy("high").agg(F.min("low").alias("lowest")))
 
 
 def _are_stars(edges: DataFrame) -> bool:

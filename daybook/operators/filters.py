@@ -46,7 +46,7 @@ def days_of(rows: DataFrame, day_column: str = "load_day") -> list[date]:
 
 def in_scope(rows: DataFrame, scopes: DataFrame) -> DataFrame:
     """The rows whose workspace and user occur together in ``scopes``, each kept once."""
-    return rows.join(scopes.select(*SCOPE).distinct(), SCOPE, "left_semi")
+    return rows.join(scopes.select(*SCOPE), SCOPE, "left_semi")
 
 
 def preview(rows: DataFrame, n: int = 5, order: Sequence[Column] = ()) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.components import connected_components
+from daybook.operators.skew import splittable
 from daybook.sources.scratch import materialize
 
 
@@ -15,7 +16,7 @@ def groups_sharing_projects(entries: DataFrame) -> DataFrame:
     """
     members = materialize(entries.select("user_id", "project_id").distinct())
     projects = members.dropna().groupBy("project_id").agg(F.min("user_id").alias("first_user"))
-    links = members.join(projects, "project_id").select("user_id", "first_user")
+    links = members.join(splittable(projects), "project_id").select("user_id", "first_user")
     components = connected_components(links).withColumnRenamed("node", "user_id")
 
     # Each project is counted with its first user, and so exactly once.
@@ -30,5 +31,5 @@ def groups_sharing_projects(entries: DataFrame) -> DataFrame:
     groups = users.groupBy("group_id").agg(
         F.count("*").alias("n_users"), F.sum("n_projects").alias("n_projects")
     )
-    sized = users.select("user_id", "group_id").join(groups, "group_id")
+    sized = users.select("user_id", "group_id").join(splittable(groups), "group_id")
     return sized.select("user_id", *groups.columns)
