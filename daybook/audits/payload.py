@@ -9,25 +9,27 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, NullType, StructType, VariantType
 
+from daybook.functions.json_lines import with_short_numbers
 from daybook.functions.variants import NUMBER_KINDS, is_present, json_kind
-from daybook.operators.inference import observe_schemas_by_day, settle_type
+from daybook.operators.inference import observe_by_day
 from daybook.operators.records import valid_records
 from daybook.sources.datasets import small_table
 from daybook.sources.scratch import materialize
 
 _LEVELS_PER_PASS = 3
 _SAMPLED_OBJECTS = 20_000
+_REPORTED_TYPES = {"long": "bigint", "decimal": "double", "variant": "string"}
 
 
 def compare_schemas(objects: DataFrame) -> DataFrame:
     """Per path: on how many days it is inferred, as which types, and as which over all days."""
-    schemas = observe_schemas_by_day(objects)
-    overall = dict(_typed_paths(schemas.pop(None, StructType())))
+    schemas = {day: seen.fields for day, seen in observe_by_day(objects, with_total=True).items()}
+    overall = _typed_paths(schemas.pop(None, StructType()))
     day_types = defaultdict(list)
     for schema in schemas.values():
-        for path, type_name in _typed_paths(schema):
+        for path, type_name in _typed_paths(schema).items():
             day_types[path].append(type_name)
     rows = [
         (path, len(types), sorted(set(types)), overall.get(path))
@@ -42,7 +44,8 @@ def drift_by_day(objects: DataFrame) -> DataFrame:
 
     The day before is the last one that has records.
     """
-    members = _members(valid_records(objects.select("load_day", "body"), VariantType()), "record")
+    bodies = objects.select("load_day", with_short_numbers(F.col("body")).alias("body"))
+    members = _members(valid_records(bodies, VariantType()), "record")
     kind = json_kind(F.col("value")).alias("kind")
     seen = members.select("load_day", F.col("key").alias("field"), kind)
     listed = F.array_join(F.sort_array(F.collect_list("kind")), ",")
@@ -159,19 +162,31 @@ def _tally_values(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _typed_paths(struct: StructType, prefix: str = "") -> Iterator[tuple[str, str]]:
-    """The path and inferred type of everything below an observed struct."""
-    for field in struct:
-        yield from _typed_value(field.dataType, prefix + field.name)
-
-
-def _typed_value(observed: DataType, path: str) -> Iterator[tuple[str, str]]:
-    settled = settle_type(observed)
-    if isinstance(observed, ArrayType):
-        yield path, "array"
-        yield from _typed_value(observed.elementType, f"{path}[]")
-    elif not isinstance(observed, StructType):
-        yield path, settled.simpleString()
-    elif len(settled) > 0:
-        yield path, "struct"
-        yield from _typed_paths(observed, f"{path}.")
+def _typed_paths(observed: StructType) -> dict[str, str]:
+    """The type of each path that leads to a scalar. A name with a dot can share another's path."""
+    nodes = [node for field in observed for node in _nodes((field.name,), field.dataType)]
+    seen = defaultdict(set)
+    for trail, data_type in nodes:
+        if not isinstance(data_type, NullType):
+            seen[trail[-1]].add(_REPORTED_TYPES.get(data_type.typeName(), data_type.typeName()))
+
+    def type_at(path: str) -> str:
+        names = seen[path] - {"bigint"} if "double" in seen[path] else seen[path]
+        return min(names) if len(names) == 1 else "string"
+
+    typed = {}
+    for trail, _ in nodes:
+        *above, last = [type_at(path) in ("struct", "array") for path in trail]
+        if all(above) and not last:
+            typed |= {path: type_at(path) for path in trail}
+    return typed
+
+
+def _nodes(trail: tuple[str, ...], data_type: DataType) -> Iterator[tuple[tuple, DataType]]:
+    """A type and all below it, each with the paths that lead there, its own last."""
+    yield trail, data_type
+    if isinstance(data_type, ArrayType):
+        yield from _nodes((*trail, f"{trail[-1]}[]"), data_type.elementType)
+    elif isinstance(data_type, StructType):
+        for field in data_type:
+            yield from _nodes((*trail, f"{trail[-1]}.{field.name}"), field.dataType)

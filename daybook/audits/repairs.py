@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.audits.fetches import audit_page_chains, due_while_fetching
+from daybook.functions.responses import has_ok_status
 from daybook.operators.versions import newest
 from daybook.schemas import SCOPE_DAY
 from daybook.staging.entries import current_entries
+from daybook.staging.upsert import fetched_content
 
 
 def scope_days_to_refetch(scopes: DataFrame, responses: DataFrame, loaded: DataFrame) -> DataFrame:
@@ -16,6 +18,7 @@ def scope_days_to_refetch(scopes: DataFrame, responses: DataFrame, loaded: DataF
 
     A reason is ``unasked`` for a due day without any response, the verdict on the last fetch if
     its page chain is not complete, or ``open_timer`` if an entry was last seen there running.
+    A timer that a later response shows stopped needs a merge and no fetch, so it is left out.
     Fetching just these and merging them is far cheaper than running their days again.
     """
     asked = responses.select(*SCOPE_DAY).distinct()
@@ -26,6 +29,10 @@ def scope_days_to_refetch(scopes: DataFrame, responses: DataFrame, loaded: DataF
 
     is_running = F.col("span.start_at").isNotNull() & F.col("span.end_at").isNull()
     open_timers = current_entries(loaded.withColumn("is_running", is_running)).where("is_running")
+    fetched = fetched_content(responses.where(has_ok_status()), "received_at")
+    stops = fetched.where(F.col("end_at").isNotNull()).select("entry_id", "received_at")
+    has_stopped = F.expr("stopped_id = entry_id AND stop_seen_at > fetched_at")
+    open_timers = open_timers.join(stops.toDF("stopped_id", "stop_seen_at"), has_stopped, "anti")
 
     findings = [
         unasked.select(*SCOPE_DAY, F.lit("unasked").alias("reason")),

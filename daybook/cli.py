@@ -15,12 +15,14 @@ from daybook.audits.stores import reconcile
 from daybook.days import as_day, day_range
 from daybook.operators.filters import on_days
 from daybook.plans.catch_up import backfill, resume
-from daybook.plans.convert import convert, convert_each_day
+from daybook.plans.convert import convert
 from daybook.plans.erase import erase_users, users_to_erase
 from daybook.plans.extract import ResponseSource, extract, service_source
+from daybook.plans.history import load_history
 from daybook.plans.merge import merge_fetches
 from daybook.plans.publish import publish_all_days, publish_changes, publish_parquet
-from daybook.plans.requests import DEFAULT_PAGE_SIZE
+from daybook.plans.requests import DEFAULT_PAGE_SIZE, plan_history
+from daybook.plans.takeover import take_over
 from daybook.registry import named_queries
 from daybook.schemas import SCOPE, SCOPES
 from daybook.session import start_session
@@ -73,17 +75,22 @@ def _extract(lake: Lake, args: Arguments) -> list[date]:
     return sorted(set(days) - {run.load_day for run in runs if run.passed})
 
 
-def _merge(lake: Lake, args: Arguments) -> None:
-    """Fetch days and replace the columnar zone's rows scope by scope."""
+def _merge(lake: Lake, args: Arguments) -> list[date]:
+    """Fetch days and replace what the zones hold of them, scope by scope."""
     days = day_range(args.first_day, args.last_day or args.first_day)
     with _source(lake, args) as source:
-        merge_fetches(lake.columnar, source(days), lake.quarantine)
+        return merge_fetches(lake, source(days)).unfinished_days
+
+
+def _history(lake: Lake, args: Arguments) -> None:
+    """Fetch each scope's entries in one window, file them by day and publish."""
+    plan = plan_history(_scopes(lake, args), args.url_template, args.since, args.before)
+    print(len(load_history(lake, plan, _client(args), args.connections)), "days loaded")
 
 
 def _convert(lake: Lake, args: Arguments) -> None:
     """Convert days of the raw zone to Parquet."""
-    job = convert_each_day if args.schema_per_day else convert
-    job(lake.raw, lake.columnar, args.days or None)
+    convert(lake.raw, lake.columnar, args.days or None)
 
 
 def _convert_new(lake: Lake, args: Arguments) -> None:
@@ -113,6 +120,12 @@ def _import(lake: Lake, args: Arguments) -> None:
     lake.raw.write_days(objects.withColumns(dict(zip(SCOPE, map(F.lit, args.scope), strict=True))))
 
 
+def _take_over(lake: Lake, args: Arguments) -> None:
+    """Import <day>.json and parquet/<day>.parquet, convert the missing days and publish."""
+    report = take_over(lake, args.folder, tuple(args.scope))
+    print(len(report.carried_days), "days carried over,", len(report.converted_days), "converted")
+
+
 def _register(lake: Lake, args: Arguments) -> None:
     """Create or replace a table from a Parquet file."""
     publish_parquet(args.path, lake.warehouse.table(args.name))
@@ -165,22 +178,31 @@ def _source(lake: Lake, args: Arguments) -> Iterator[ResponseSource]:
         recorded = lake.spark.read.parquet(args.responses)
         yield lambda days: on_days(recorded, days)
         return
+    scopes, client = _scopes(lake, args), _client(args)
+    with service_source(
+        scopes, args.url_template, client, args.run_no, connections=args.connections
+    ) as source:
+        yield source
+
+
+def _scopes(lake: Lake, args: Arguments) -> DataFrame:
     if not args.url_template:
         raise SystemExit("Fetching needs --url-template")
     if args.scopes:
         scopes = lake.spark.read.parquet(args.scopes)
     else:
-        only_scope = (*args.scope, args.first_day, None, DEFAULT_PAGE_SIZE)
-        scopes = small_table(lake.spark, [only_scope], SCOPES)
-    client = HttpClient(
+        scopes = small_table(lake.spark, [(*args.scope, None, None, DEFAULT_PAGE_SIZE)], SCOPES)
+    if args.page_size is None:
+        return scopes
+    return scopes.withColumn("page_size", F.lit(args.page_size))
+
+
+def _client(args: Arguments) -> HttpClient:
+    return HttpClient(
         os.environ.get(API_KEY_VARIABLE, ""),
         requests_per_second=args.requests_per_second,
         page_parameter=args.page_parameter,
     )
-    with service_source(
-        scopes, args.url_template, client, args.run_no, connections=args.connections
-    ) as source:
-        yield source
 
 
 def _deliver(result: DataFrame, args: Arguments) -> None:
@@ -206,12 +228,16 @@ def _parser() -> argparse.ArgumentParser:
     load, publish = add(_load, fetch), add(_publish)
     load.add_argument("--force", action="store_true", help="load complete days again")
     for command in (load, publish):
-        command.add_argument("--incremental", action="store_true", help="write only changed days")
+        command.add_argument(
+            "--incremental", action="store_true", help="swap changed days in place; not atomic"
+        )
     add(_extract, fetch)
     add(_merge, fetch)
+    history = add(_history, _service_options(recorded=False))
+    history.add_argument("--since", type=as_day, help="the first day; default: open")
+    history.add_argument("--before", type=as_day, help="the day after the last; default: open")
     conversion = add(_convert)
     conversion.add_argument("days", nargs="*", type=as_day, help="default: all days")
-    conversion.add_argument("--schema-per-day", action="store_true", help="infer each day alone")
     add(_convert_new)
     add(_resume)
     flat = add(_import)
@@ -219,6 +245,9 @@ def _parser() -> argparse.ArgumentParser:
     flat.add_argument("folder")
     flat.add_argument("--scope", nargs=2, metavar=("WORKSPACE_ID", "USER_ID"))
     flat.add_argument("--whole-files", action="store_true", help="keep each JSON file as one body")
+    old_lake = add(_take_over)
+    old_lake.add_argument("folder")
+    old_lake.add_argument("--scope", nargs=2, metavar=("WORKSPACE_ID", "USER_ID"), required=True)
     register = add(_register)
     register.add_argument("path")
     register.add_argument("name", help="namespace.table")
@@ -248,16 +277,23 @@ def _lake_options() -> argparse.ArgumentParser:
 
 
 def _fetch_options() -> argparse.ArgumentParser:
-    options = argparse.ArgumentParser(add_help=False)
+    options = _service_options(recorded=True)
     options.add_argument("first_day", type=as_day)
     options.add_argument("last_day", type=as_day, nargs="?", help="inclusive; default: first_day")
+    options.add_argument("--run-no", type=int, default=1, help="the scheduler's attempt number")
+    return options
+
+
+def _service_options(recorded: bool) -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
     source = options.add_mutually_exclusive_group(required=True)
     source.add_argument("--scopes", help="Parquet of the workspaces and users to fetch")
     source.add_argument("--scope", nargs=2, metavar=("WORKSPACE_ID", "USER_ID"))
-    source.add_argument("--responses", help="Parquet of recorded responses, in place of a fetch")
+    if recorded:
+        source.add_argument("--responses", help="Parquet of responses, in place of a fetch")
     options.add_argument("--url-template", help="a URL with {workspace_id} and {user_id}")
     options.add_argument("--page-parameter", default="page", help="default: %(default)s")
-    options.add_argument("--run-no", type=int, default=1, help="the scheduler's attempt number")
+    options.add_argument("--page-size", type=int, help="default: the scope's own, or 1000")
     options.add_argument("--connections", type=int, help="default: one per core")
     options.add_argument("--requests-per-second", type=float, help="per connection")
     return options

@@ -47,6 +47,19 @@ def gives_rows(body: Column) -> Column:
     return F.exists(body_lines(body), lambda line: ~line.rlike(_EMPTY_ARRAY))
 
 
+def has_long_number(body: Column) -> Column:
+    """Whether ``body`` may have a number whose whole part is too long for a double."""
+    return body.rlike(r"[:,\[][ \t]*+-?[0-9]{16}")
+
+
+def with_short_numbers(body: Column) -> Column:
+    """``body`` with very long runs of digits cut short outside strings, so that a parser's choice
+    of type shows how a number was written and not how big it is."""
+    string_or_digits = r'("(?:[^"\\\r\n]|\\.)*+")|([0-9]{2})[0-9]{14,}+'
+    shortened = F.regexp_replace(body, string_or_digits, "$1$2")
+    return F.when(has_long_number(body), shortened).otherwise(body)
+
+
 def parse_records(text: Column, shape: DataType) -> Column:
     """The records of ``text`` if it is one JSON object or one array of objects, else null.
 

@@ -1,8 +1,8 @@
 """Combining data sets whose schemas drifted apart, without losing a row, a column or a value.
 
-Fields are matched by name at every depth. Numbers widen, and types that have nothing in common
-meet as text. A field that holds only nulls has no say in the type, because its ``string`` is
-merely what inference falls back on.
+Fields are matched by name at every depth. Numbers widen, other scalars that have nothing in common
+meet as text, and objects or arrays meet other types as a variant. A field that holds only nulls has
+no say in the type, because its ``string`` is merely what inference falls back on.
 """
 
 from collections import defaultdict
@@ -68,6 +68,8 @@ def _common_type(types: Types, valueless: set[Place], mixed: DataType) -> DataTy
         return LongType()
     if _all_are(types, NumericType) and not any(isinstance(t, DecimalType) for t in distinct):
         return DoubleType()
+    if any(isinstance(kind, (StructType, ArrayType, VariantType)) for kind in distinct):
+        return VariantType()
     return mixed
 
 
@@ -85,14 +87,14 @@ def _clashing_strings(types: Types) -> Iterator[Place]:
 
 
 def _find_valueless(parts: Sequence[DataFrame], places: list[Place]) -> set[Place]:
-    """Those of ``places`` that hold only nulls, found in one job that reads just their columns."""
+    """Those of ``places`` that hold only nulls. Each task stops at its first value."""
     if not places:
         return set()
-    probes = defaultdict(list)
-    for number, (index, (top, *steps)) in enumerate(places):
-        probes[index].append(F.when(_has_value(column_named(top), steps), number))
-    hits = [parts[index].select(F.explode(F.array(*found))) for index, found in probes.items()]
-    filled = {number for (number,) in reduce(DataFrame.union, hits).distinct().collect()}
+    probes = [
+        parts[index].where(_has_value(column_named(top), steps)).select(F.lit(number)).limit(1)
+        for number, (index, (top, *steps)) in enumerate(places)
+    ]
+    filled = {number for (number,) in reduce(DataFrame.union, probes).collect()}
     return {place for number, place in enumerate(places) if number not in filled}
 
 

@@ -1,7 +1,8 @@
 """Reaching a payload field whatever inference made of it.
 
 A field may be missing from the schema, or have become JSON text or a variant because its type
-varies. Queries name it by its dotted path and get the same kind of column in every case.
+varies. Queries name it by its dotted path and get the same kind of column in every case. A string
+has no fields or elements, even if it looks like JSON.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -35,7 +36,9 @@ def texts_at(rows: DataFrame, path: str) -> Column:
     value, data_type = _find(rows, path)
     if isinstance(data_type, ArrayType):
         return F.transform(value, lambda element: as_text(element, data_type.elementType))
-    return F.from_json(as_text(value, data_type), "array<string>")
+    if isinstance(data_type, VariantType):
+        return value.try_cast("array<string>")
+    return F.lit(None).cast("array<string>")
 
 
 def variant_at(rows: DataFrame, path: str) -> Column:
@@ -59,8 +62,6 @@ def _find(rows: DataFrame, path: str) -> tuple[Column, DataType]:
             value, data_type = value[step], data_type[step].dataType
         elif isinstance(data_type, VariantType):
             value = F.try_variant_get(value, f"$['{step}']", "variant")
-        elif isinstance(data_type, StringType):
-            value = F.from_json(value, StructType().add(step, "string"))[step]
         else:
             return absent
     return value, data_type

@@ -3,19 +3,26 @@
 Inference is an aggregate over all records, so one pass can give one schema or one for each day.
 The types are those of Spark's JSON reader: integers are ``bigint``, other numbers ``double``,
 instants stay text, a field that is always null or has several types is a string, and an object
-that never has a field is left out.
+that never has a field is left out. Three rules keep values from changing on their way:
+
+- The fields in ``TEXT_PATHS`` are strings whatever they hold; a non-string is its own JSON text.
+- Where the objects and arrays that lead to them mix with other types, they are variants, so that
+  no string is ever mistaken for one.
+- Where some number has more digits than a double holds, numbers are decimals in place of doubles.
 """
 
 import re
+from collections.abc import Collection
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     DataType,
+    DecimalType,
     DoubleType,
-    FractionalType,
     NullType,
     StringType,
     StructField,
@@ -23,50 +30,65 @@ from pyspark.sql.types import (
     VariantType,
 )
 
+from daybook.functions.json_lines import has_long_number
 from daybook.operators.names import with_stored_names
-from daybook.operators.records import split_declared, split_records, valid_records
+from daybook.operators.records import split_declared, split_records
+from daybook.schemas import TEXT_PATHS
 
 CORRUPT_RECORD = "_corrupt_record"
 
 _QUOTED_NAME_OR_OBJECT = re.compile(r"(`[^`]*`)|\bOBJECT<")
 
 
-def observe_schema(objects: DataFrame) -> StructType:
-    """The fields of all records, with ``void`` where always null and ``variant`` where mixed."""
-    (observed,) = valid_records(objects, VariantType()).agg(_merged_type()).first()
-    return _parse_type(observed)
-
-
-def observe_schemas_by_day(objects: DataFrame) -> dict[date | None, StructType]:
-    """``observe_schema`` for each ``load_day`` that has rows, and under None for all of them."""
-    records = split_records(objects.select("load_day", "body"), VariantType())
-    observed = records.rollup("load_day").agg(_merged_type()).collect()
-    types = {text: _parse_type(text) for text in {text for _, text in observed}}
-    return {day: types[text] for day, text in observed}
-
-
-def settle_type(observed: DataType, keep_variants: bool = False) -> DataType:
-    """The type under which values of an observed type are read and stored."""
-    if isinstance(observed, StructType):
-        fields = [StructField(f.name, settle_type(f.dataType, keep_variants)) for f in observed]
-        return StructType([field for field in fields if field.dataType != StructType()])
-    if isinstance(observed, ArrayType):
-        element = settle_type(observed.elementType, keep_variants)
-        return ArrayType(StringType() if element == StructType() else element)
-    if isinstance(observed, FractionalType):
-        return DoubleType()
-    if isinstance(observed, NullType) or (isinstance(observed, VariantType) and not keep_variants):
-        return StringType()
-    return observed
-
-
-def infer_schema(objects: DataFrame, keep_variants: bool = False) -> StructType:
+class Observed(NamedTuple):
+    """What some records hold. A field is ``void`` if always null, and ``variant`` if mixed."""
+
+    fields: StructType
+    has_long_numbers: bool
+
+    def settle(
+        self, keep_variants: bool = False, text_paths: Collection[tuple] = TEXT_PATHS
+    ) -> StructType:
+        """The schema under which the records are read and stored."""
+
+        def settled(seen: DataType, path: tuple) -> DataType:
+            if path in text_paths or isinstance(seen, NullType):
+                return StringType()
+            if isinstance(seen, StructType):
+                fields = [StructField(f.name, settled(f.dataType, (*path, f.name))) for f in seen]
+                return StructType([field for field in fields if field.dataType != StructType()])
+            if isinstance(seen, ArrayType):
+                element = settled(seen.elementType, (*path, None))
+                return ArrayType(StringType() if element == StructType() else element)
+            if isinstance(seen, DecimalType) and not self.has_long_numbers:
+                return DoubleType()
+            leads_to_text = any(text[: len(path)] == path for text in text_paths)
+            if isinstance(seen, VariantType) and not (keep_variants or leads_to_text):
+                return StringType()
+            return seen
+
+        return settled(self.fields, ())
+
+
+def observe_by_day(objects: DataFrame, with_total: bool = False) -> dict[date | None, Observed]:
+    """What each ``load_day`` with rows holds and, ``with_total``, under None what all do."""
+    records = _records(objects, "load_day")
+    days = records.rollup("load_day") if with_total else records.groupBy("load_day")
+    observed = days.agg(*_observations()).collect()
+    types = {text: _parse_type(text) for text in {text for _, text, _ in observed}}
+    return {day: Observed(types[text], is_long) for day, text, is_long in observed}
+
+
+def infer_schema(
+    objects: DataFrame, keep_variants: bool = False, text_paths: Collection[tuple] = TEXT_PATHS
+) -> StructType:
     """The schema that fits every record in the ``body`` column.
 
     A field with several JSON types is a string that holds non-strings as JSON text or, with
     ``keep_variants``, a variant in which every value keeps its own type.
     """
-    return settle_type(observe_schema(objects), keep_variants)
+    text, is_long = _records(objects).agg(*_observations()).first()
+    return Observed(_parse_type(text), is_long).settle(keep_variants, text_paths)
 
 
 def read_inferred(objects: DataFrame, schema: StructType | None = None) -> DataFrame:
@@ -90,8 +112,13 @@ def _spread_fields(rows: DataFrame) -> DataFrame:
     return rows.withColumn("record", F.col("record").cast(stored)).select("record.*", *others)
 
 
-def _merged_type() -> Column:
-    return F.schema_of_variant_agg("record")
+def _records(objects: DataFrame, *kept: str) -> DataFrame:
+    is_long = has_long_number(F.col("body")).alias("has_long_number")
+    return split_records(objects.select(*kept, "body", is_long), VariantType())
+
+
+def _observations() -> list[Column]:
+    return [F.schema_of_variant_agg("record"), F.bool_or("has_long_number")]
 
 
 def _parse_type(text: str) -> StructType:

@@ -16,6 +16,10 @@ def plain_sql() -> dict[str, str]:
     return {file.stem: _read(file) for file in sorted(_PACKAGE.glob("*/sql/*.sql"))}
 
 
-def _read(file: Path) -> str:
-    text = file.read_text(encoding="utf-8")
+def with_subqueries(text: str) -> str:
+    """``text`` with each ``{{name}}`` replaced by that shared subquery."""
     return _SUBQUERY.sub(lambda found: f"({_read(_PACKAGE / 'sql' / f'{found[1]}.sql')})", text)
+
+
+def _read(file: Path) -> str:
+    return with_subqueries(file.read_text(encoding="utf-8"))

@@ -2,11 +2,13 @@
 
 Beside the payload's fields each row has its ``load_day``, its ``fetched_at``, the ``_source``
 object that it came from, and ``_corrupt_record``, which holds a line that could not be parsed.
-Conversion reads and writes by day, and so needs no shuffle.
+Every day gets the schema that it alone shows, whichever days are converted with it. One pass infers
+all the schemas, days that agree are written together, and a conversion shuffles no rows.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,15 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daybook.days import Day
-from daybook.operators.inference import (
-    CORRUPT_RECORD,
-    infer_schema,
-    observe_schemas_by_day,
-    read_declared,
-    read_inferred,
-    settle_type,
-)
-from daybook.sources.zones import ColumnarZone, RawZone
+from daybook.functions.json_lines import NO_FIELDS
+from daybook.operators.drift import union_drifted
+from daybook.operators.filters import on_days
+from daybook.operators.inference import infer_schema, observe_by_day, read_declared, read_inferred
+from daybook.operators.records import split_records
+from daybook.sources.zones import ColumnarZone, RawZone, arrange_by_day
 from daybook.threads import concurrently
 
 SOURCE = "_source"
@@ -35,36 +34,49 @@ def convert(
     schema: StructType | str | None = None,
     strict: bool = False,
 ) -> None:
-    """Overwrite the Parquet of ``days``, or of all days, under one schema.
+    """Overwrite the Parquet of ``days``, or of all days.
 
     A day without rows writes nothing and keeps the Parquet that it has. A declared ``schema``
     saves the inference pass. With ``strict``, a corrupt line fails the job before any day changes.
     """
-    objects = raw.read(days)
-    rows = to_rows(objects, columnar) if schema is None else read_declared(_traced(objects), schema)
     if strict:
-        line = F.col(CORRUPT_RECORD)
-        refusal = F.raise_error(F.concat(F.lit("Corrupt line: "), line))
-        rows = rows.withColumn(CORRUPT_RECORD, F.when(line.isNotNull(), refusal).cast("string"))
-    columnar.write_days(rows)
+        _refuse_corrupt_lines(raw.read(days))
+    if schema is not None:
+        columnar.write_days(read_declared(_traced(raw.read(days)), schema))
+        return
 
+    def write(inferred: StructType, its_days: list[date]) -> None:
+        columnar.write_days(read_inferred(_traced(raw.read(its_days)), inferred))
 
-def convert_each_day(
-    raw: RawZone, columnar: ColumnarZone, days: Iterable[Day] | None = None
+    days_by_schema = defaultdict(list)
+    for day, inferred in _schemas_by_day(raw.read(days), columnar).items():
+        days_by_schema[inferred].append(day)
+    concurrently(raw.spark, [partial(write, *group) for group in days_by_schema.items()])
+
+
+def convert_into_days(
+    objects: DataFrame,
+    columnar: ColumnarZone,
+    days: list[date],
+    surviving: Callable[[DataFrame], DataFrame],
 ) -> None:
-    """Like ``convert``, but each day gets the schema that it alone shows, as in a daily run.
+    """Make ``days`` hold the rows of ``objects``, and the ``surviving`` ones of their stored rows.
 
-    One pass infers all the schemas, and days that agree are written together.
+    Only ``objects`` are parsed. A day's schema widens by what its own objects need.
     """
-    days_by_schema = defaultdict(list)
-    for day, observed in observe_schemas_by_day(raw.read(days)).items():
-        if day is not None:
-            days_by_schema[settle_type(observed, columnar.keep_variants)].append(day)
+    fresh, stored = _schemas_by_day(objects, columnar), columnar.schemas(days)
+    alike = defaultdict(list)
+    for day in days:
+        alike[fresh.get(day, StructType()), stored.get(columnar.day_folder(day).uri)].append(day)
 
-    def write(schema: StructType, its_days: list[Day]) -> None:
-        columnar.write_days(read_inferred(_traced(raw.read(its_days)), schema))
+    def rewrite(inferred: StructType, before: str | None, its_days: list[date]) -> None:
+        parts = [read_inferred(_traced(on_days(objects, its_days)), inferred)]
+        if before is not None:
+            parts.insert(0, surviving(columnar.read(its_days)))
+        rows = union_drifted(parts, columnar.keep_variants)
+        columnar.replace_days(arrange_by_day(rows), its_days)
 
-    concurrently(raw.spark, [partial(write, *group) for group in days_by_schema.items()])
+    concurrently(columnar.spark, [partial(rewrite, *key, group) for key, group in alike.items()])
 
 
 def to_rows(objects: DataFrame, columnar: ColumnarZone) -> DataFrame:
@@ -72,6 +84,17 @@ def to_rows(objects: DataFrame, columnar: ColumnarZone) -> DataFrame:
     return read_inferred(_traced(objects), infer_schema(objects, columnar.keep_variants))
 
 
+def _schemas_by_day(objects: DataFrame, columnar: ColumnarZone) -> dict[date, StructType]:
+    observed = observe_by_day(objects)
+    return {day: seen.settle(columnar.keep_variants) for day, seen in observed.items()}
+
+
+def _refuse_corrupt_lines(objects: DataFrame) -> None:
+    rows = split_records(objects.select("body"), NO_FIELDS)
+    if found := rows.select(F.substring("corrupt_line", 1, 1_000).alias("line")).dropna().first():
+        raise ValueError(f"Corrupt line: {found.line}")
+
+
 def _traced(objects: DataFrame) -> DataFrame:
     """The objects, with all that is known of their origin gathered in ``SOURCE``."""
     kept = ["load_day", "fetched_at", "body"]

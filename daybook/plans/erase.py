@@ -2,11 +2,12 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.fields import text_at
 from daybook.plans.convert import SOURCE
+from daybook.sources.folders import Folder
 from daybook.sources.lake import Lake
 from daybook.sources.scratch import ScratchTable
 from daybook.sources.tables import ParquetTable, Table
@@ -24,12 +25,13 @@ def users_to_erase(people: DataFrame) -> DataFrame:
 def erase_users(lake: Lake, users: DataFrame) -> None:
     """Rewrite the days that hold anything of ``users``, in the zones and the bronze table.
 
-    The quarantine and stray raw objects are included, and so are the earlier publishes of a
-    Parquet table. A table format's old snapshots need its own expiry procedure, and tables that
-    derive from bronze must be built again.
+    The quarantine, the history and stray raw objects are included. So are all publishes of a
+    Parquet table; one that is not by day is rewritten whole. A table format's old snapshots need
+    its own expiry procedure, and tables that derive from bronze must be built again. Intermediate
+    copies go when the application that made them ends.
     """
     bronze = lake.bronze
-    stores: list[Store] = [lake.raw, lake.columnar, lake.quarantine]
+    stores: list[Store] = [lake.raw, lake.history, lake.columnar, lake.quarantine]
     if isinstance(bronze, ParquetTable):
         stores += [ColumnarZone(lake.spark, folder.uri) for folder in bronze.publishes()]
     elif bronze.exists():
@@ -38,22 +40,42 @@ def erase_users(lake: Lake, users: DataFrame) -> None:
     with ScratchTable() as scratch:
         erased = scratch.save(users.select(F.col("user_id").alias("_erased")))
         concurrently(lake.spark, [partial(_erase_from, store, erased) for store in stores])
+        if isinstance(bronze, ParquetTable):
+            for folder in reversed(bronze.unpartitioned_publishes()):
+                _erase_from_publish(bronze, folder, erased)
 
 
 def _erase_from(store: Store, erased: DataFrame) -> None:
     rows = store.read() if isinstance(store, Table) else store.read([*store.days(), None])
-    # A corrupt row has no user_id, but the object that it came from has.
-    paths = ["user_id", f"{SOURCE}.user_id"] if SOURCE in rows.columns else ["user_id"]
-    owners = [text_at(rows, path) for path in paths]
-
-    owned = rows.select("load_day", F.explode(F.array(*owners)).alias("_erased"))
-    affected = owned.join(erased, "_erased", "left_semi").select("load_day").distinct()
-    days = [day for (day,) in affected.collect()]
-    if not days:
+    if "load_day" not in rows.columns:
+        store.replace(_without(rows, erased))
         return
+    days = [day for (day,) in _traces(rows, erased, "load_day").distinct().collect()]
+    if days:
+        day = F.col("load_day")
+        affected = rows.where(day.isin(days) | (day.isNull() & F.lit(None in days)))
+        store.replace_days(arrange_by_day(_without(affected, erased)), days)
+
+
+def _erase_from_publish(table: ParquetTable, folder: Folder, erased: DataFrame) -> None:
+    rows = table.spark.read.parquet(folder.uri)
+    if not _traces(rows, erased).isEmpty():
+        with ScratchTable() as kept:
+            table.rewrite_publish(folder, kept.save(_without(rows, erased)))
+
 
-    day = F.col("load_day")
-    kept = rows.where(day.isin(days) | (day.isNull() & F.lit(None in days)))
-    for owner in owners:
-        kept = kept.join(erased, owner == F.col("_erased"), "left_anti")
-    store.replace_days(arrange_by_day(kept), days)
+def _traces(rows: DataFrame, erased: DataFrame, *shown: str) -> DataFrame:
+    owned = rows.select(*shown, F.explode(F.array(*_owners(rows))).alias("_erased"))
+    return owned.join(erased, "_erased", "left_semi").select(*shown)
+
+
+def _without(rows: DataFrame, erased: DataFrame) -> DataFrame:
+    for owner in _owners(rows):
+        rows = rows.join(erased, owner == F.col("_erased"), "left_anti")
+    return rows
+
+
+def _owners(rows: DataFrame) -> list[Column]:
+    # A corrupt row has no user_id, but the object that it came from has.
+    paths = ["user_id", f"{SOURCE}.user_id"] if SOURCE in rows.columns else ["user_id"]
+    return [text_at(rows, path) for path in paths]

@@ -4,44 +4,71 @@ With many scopes some fetch fails in nearly every run. Here it holds up only its
 """
 
 from datetime import date
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.json_lines import ENTRY_ID_ONLY, parse_lines
 from daybook.functions.responses import is_accepted
 from daybook.functions.variants import string_value
-from daybook.operators.drift import union_drifted
 from daybook.operators.fields import text_at
-from daybook.operators.filters import days_of
-from daybook.plans.convert import SOURCE, to_rows
+from daybook.operators.filters import days_of, on_days
+from daybook.operators.skew import splittable
+from daybook.operators.versions import newest
+from daybook.plans.convert import SOURCE, convert_into_days
 from daybook.schemas import FETCH_KEY, RESPONSE_KEY, SCOPE, SCOPE_DAY
 from daybook.sources import raw_objects
 from daybook.sources.keyed_writes import append_new
+from daybook.sources.lake import Lake
 from daybook.sources.scratch import ScratchTable
-from daybook.sources.zones import ColumnarZone, Zone, arrange_by_day
+from daybook.sources.zones import arrange_by_day
 from daybook.threads import concurrently
 
 
-def merge_fetches(columnar: ColumnarZone, responses: DataFrame, quarantine: Zone) -> list[date]:
-    """Replace each scope and day with its last good fetch, and return the days rewritten.
+class MergeReport(NamedTuple):
+    """The days that were rewritten, and those on which some scope's last fetch was refused."""
+
+    rewritten_days: list[date]
+    unfinished_days: list[date]
+
+
+def merge_fetches(lake: Lake, responses: DataFrame) -> MergeReport:
+    """Replace each scope and day with its last good fetch, in both zones.
 
     A fetch is good if every page was accepted, has no corrupt line, and has a string
     ``entry_id`` in each record. A good fetch without records deletes what was stored. The
-    responses of the other fetches are added to ``quarantine``.
+    responses of the other fetches are added to the quarantine.
     """
     with ScratchTable() as verdicts:
         fetches = verdicts.save(judge_fetches(responses))
         good, bad = fetches.where("is_good"), fetches.where("NOT is_good")
         refused = responses.join(bad, FETCH_KEY, "left_semi")
-        days, _ = concurrently(
-            columnar.spark,
+        rewritten, unfinished, _ = concurrently(
+            lake.spark,
             [
-                lambda: _replace_scope_days(columnar, responses, good),
-                lambda: append_new(quarantine, refused, [*RESPONSE_KEY, "received_at"]),
+                lambda: _replace_scope_days(lake, responses, good),
+                lambda: days_of(newest(fetches, SCOPE_DAY, "run_no").where("NOT is_good")),
+                lambda: append_new(lake.quarantine, refused, [*RESPONSE_KEY, "received_at"]),
             ],
         )
-    return days
+    return MergeReport(rewritten, unfinished)
+
+
+def scope_of(rows: DataFrame) -> list[Column]:
+    """The scope that converted ``rows`` were fetched for or else the one that they name."""
+    return [
+        F.coalesce(text_at(rows, f"{SOURCE}.{name}"), text_at(rows, name)).alias(name)
+        for name in SCOPE
+    ]
+
+
+def outside_scopes(scopes: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``stored`` rows that match no row of ``scopes``, which may also have a ``load_day``."""
+    replaced = scopes.withColumn("_scope", F.array(*SCOPE)).drop(*SCOPE)
+    scoped = stored.withColumn("_scope", F.array(*scope_of(stored)))
+    return scoped.join(replaced, replaced.columns, "left_anti").drop("_scope")
 
 
 def judge_fetches(responses: DataFrame) -> DataFrame:
@@ -55,24 +82,27 @@ def judge_fetches(responses: DataFrame) -> DataFrame:
     return responses.groupBy(*FETCH_KEY).agg(is_good.alias("is_good"))
 
 
-def _replace_scope_days(
-    columnar: ColumnarZone, responses: DataFrame, good: DataFrame
-) -> list[date]:
+def _replace_scope_days(lake: Lake, responses: DataFrame, good: DataFrame) -> list[date]:
     days = days_of(good)
     if not days:
         return days
     chosen = good.groupBy(*SCOPE_DAY).agg(F.max("run_no").alias("run_no"))
     with ScratchTable() as pages:
         objects = raw_objects.from_responses(responses.join(chosen, FETCH_KEY, "left_semi"))
-        fetched = to_rows(pages.save(objects), columnar)
-        fetched = fetched.withColumns({name: F.col(SOURCE)[name] for name in SCOPE})
-
-        stored = columnar.read(days)
-        # A corrupt row names no scope of its own, but its source does.
-        scope = [F.coalesce(text_at(stored, f"{SOURCE}.{n}"), text_at(stored, n)) for n in SCOPE]
-        replaced = chosen.select(F.array(*SCOPE).alias("_scope"), "load_day")
-        kept = stored.withColumn("_scope", F.array(*scope))
-        kept = kept.join(replaced, replaced.columns, "left_anti").drop("_scope")
-        merged = union_drifted([kept, fetched], columnar.keep_variants)
-        columnar.replace_days(arrange_by_day(merged), days)
+        objects = pages.save(objects)
+        replaced = splittable(chosen.select(*SCOPE_DAY))
+        _land(lake, objects, replaced, days)
+        convert_into_days(objects, lake.columnar, days, partial(outside_scopes, replaced))
     return days
+
+
+def _land(lake: Lake, objects: DataFrame, replaced: DataFrame, days: list[date]) -> None:
+    """Put the chosen pages into the raw zone, so that converting their days again keeps them.
+
+    A day that exists only as Parquet gets none: converting them would drop its other scopes.
+    """
+    only_parquet = set(lake.columnar.days()) - set(lake.raw.days())
+    if days := [day for day in days if day not in only_parquet]:
+        kept = lake.raw.read(days).join(replaced, SCOPE_DAY, "left_anti")
+        merged = kept.unionByName(on_days(objects, days), allowMissingColumns=True)
+        lake.raw.write_days(arrange_by_day(merged))

@@ -15,11 +15,12 @@ from daybook.operators.fields import text_at, texts_at, texts_named_by_leaf, var
 from daybook.operators.filters import on_days
 from daybook.operators.inference import CORRUPT_RECORD, infer_schema, read_inferred
 from daybook.plans.catch_up import backfill, resume
-from daybook.plans.convert import SOURCE, convert, convert_each_day
+from daybook.plans.convert import SOURCE, convert
 from daybook.plans.daily import load_zones, run_daily_load
 from daybook.plans.erase import erase_users, users_to_erase
 from daybook.plans.extract import extract, judge_responses
-from daybook.plans.merge import merge_fetches
+from daybook.plans.merge import merge_fetches, scope_of
+from daybook.plans.normalize import RECORD_KEY, normalize
 from daybook.plans.publish import publish_all_days, publish_parquet
 from daybook.plans.quarantine import ACCEPTED, load_or_quarantine
 from daybook.plans.recover import RecordLinesZone, describe_framing, recover_records
@@ -116,7 +117,7 @@ def union_drifted_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each day under its own schema and combine them; returns each day's drifting fields."""
     lake = Lake.scratch(spark, keep_variants=True)
     fill_raw_zone(lake, data_dir)
-    convert_each_day(lake.raw, lake.columnar)
+    convert(lake.raw, lake.columnar)
     rows = lake.columnar.read()
     rate = variant_at(rows, "rate")
     numeric_rate = F.when(json_kind(rate).isin(*NUMBER_KINDS), rate.cast("double"))
@@ -185,7 +186,7 @@ def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole daily job on empty zones; returns the rows of the bronze table."""
     lake = Lake.scratch(spark)
     run_daily_load(lake, read_dataset(spark, data_dir, "api_responses"))
-    rows = _published(lake)
+    rows = lake.published()
     return rows.select("load_day", *texts_named_by_leaf(rows, *_ENTRY_PATHS), _corrupt_line(rows))
 
 
@@ -193,7 +194,7 @@ def daily_logged_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job, and ask its table how much time how many people logged each day."""
     lake = Lake.scratch(spark, keep_variants=True)
     run_daily_load(lake, read_dataset(spark, data_dir, "api_responses"))
-    rows = _published(lake)
+    rows = lake.published()
     seconds = seconds_between(
         parse_instant(text_at(rows, "span.start_at")), parse_instant(text_at(rows, "span.end_at"))
     )
@@ -223,10 +224,10 @@ def merge_scope_days(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     fill_columnar_zone(lake, data_dir)
     responses = read_dataset(spark, data_dir, "api_responses")
-    merge_fetches(lake.columnar, responses, lake.quarantine)
+    merge_fetches(lake, responses)
     rows = lake.columnar.read()
     return rows.select(
-        *texts_named_by_leaf(rows, *SCOPE),
+        *scope_of(rows),
         "load_day",
         *texts_named_by_leaf(rows, "entry_id", "description"),
         _origin(rows),
@@ -280,6 +281,17 @@ def recover_multiline_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_framing(objects)
 
 
+def normalize_payload_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the payload as flat tables of records and lists; returns the cells of the lists."""
+    objects = raw_objects.read_current(spark, data_dir)
+    tables = normalize(objects, Lake.scratch(spark).warehouse, "staging.records")
+    records = tables.records.read()
+    entry_id = string_value(variant_at(records, "entry_id")).alias("entry_id")
+    cells = tables.cells().join(records.select(*RECORD_KEY, "load_day", entry_id), RECORD_KEY)
+    place = ["object_key", "load_day", "record_no", "entry_id", "list_name", "element_no"]
+    return cells.select(*place, "field_name", "value")
+
+
 def erase_user_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase those who asked for it from a filled lake; returns what each store has per user."""
     lake = Lake.scratch(spark)
@@ -298,19 +310,14 @@ def erase_user_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         items("raw", lake.raw.read([*lake.raw.days(), None]))
         .union(items("columnar", lake.columnar.read()))
-        .union(items("bronze", _published(lake)))
+        .union(items("bronze", lake.published()))
         .groupBy("store", "user_id")
         .agg(F.count("*").alias("n_items"))
     )
 
 
-def _published(lake: Lake) -> DataFrame:
-    """The bronze table or, if there never was a day to publish, the empty zone."""
-    return lake.bronze.read() if lake.bronze.exists() else lake.columnar.read()
-
-
 def _with_published_counts(days: DataFrame, lake: Lake) -> DataFrame:
-    counts = _published(lake).groupBy("load_day").agg(F.count("*").alias("n_rows"))
+    counts = lake.published().groupBy("load_day").agg(F.count("*").alias("n_rows"))
     return days.join(counts, "load_day", "left").fillna({"n_rows": 0})
 
 

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Iterable
+from datetime import date
 from string import Formatter
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,7 @@ from daybook.schemas import SCOPE, SCOPE_DAY
 logger = logging.getLogger(__name__)
 
 DEFAULT_PAGE_SIZE = 1_000
+OPEN_START = date(1970, 1, 1)
 EXAMPLE_URL_TEMPLATE = (
     "https://service.invalid/api/v1/workspaces/{workspace_id}/user/{user_id}/time-entries"
 )
@@ -48,14 +50,25 @@ def plan_days(scopes: DataFrame, url_template: str, days: Iterable[Day]) -> Data
 
 
 def plan_history(
-    scopes: DataFrame, url_template: str, load_day: Day, since: Day | None = None
+    scopes: DataFrame,
+    url_template: str,
+    since: Day | None = None,
+    before: Day | None = None,
+    page_size: int | None = None,
 ) -> DataFrame:
-    """One request per scope for everything from ``since``, or ever, to the end of ``load_day``.
+    """One request per scope for all that starts on ``since`` or later, and before ``before``.
 
-    This starts a lake with years of entries at the cost of their pages, not of their days.
+    A bound that is None is not sent. ``page_size`` overrides the scopes' own. This starts a lake
+    with years of entries at the cost of their pages, not of their days. The requests'
+    ``load_day`` is ``since``, or ``OPEN_START``.
     """
-    start = midnight_text(F.lit(None if since is None else as_day(since)))
-    return plan_days(scopes, url_template, [load_day]).withColumn("window_start", start)
+    start, end = [None if day is None else as_day(day) for day in (since, before)]
+    if start and end and start >= end:
+        raise ValueError(f"The window from {start} to {end} is empty")
+    if page_size is not None:
+        scopes = scopes.withColumn("page_size", F.lit(page_size))
+    window = {"window_start": midnight_text(F.lit(start)), "window_end": midnight_text(F.lit(end))}
+    return plan_days(scopes, url_template, [start or OPEN_START]).withColumns(window)
 
 
 def due_days(scopes: DataFrame, first_day: Column, last_day: Column) -> DataFrame:

@@ -1,12 +1,20 @@
 """The reports, as functions of ``(spark, data_dir)``."""
 
+from datetime import UTC, date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from daybook.operators.filters import in_window
 from daybook.reports import activities, collaboration, estimates, intervals, projects, timesheets
+from daybook.reports.closing import Close
+from daybook.reports.mart import ReportingMart
 from daybook.sources.datasets import read_dataset
 from daybook.sources.lake import Lake
 from daybook.staging.entries import current_entries, timed_entries
 
+MARCH_CLOSE = Close(period_end=date(2025, 4, 1), closed_at=datetime(2025, 4, 2, tzinfo=UTC))
+MART_BUILT_ON = date(2025, 4, 1)
+
 
 def weekly_timesheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's time per week and weekday, with billable time and utilization."""
@@ -89,6 +97,33 @@ def approx_frequent_descriptions(spark: SparkSession, data_dir: str) -> DataFram
     return estimates.frequent_descriptions(current_entries(_loaded(spark, data_dir)))
 
 
+def closed_period_adjustments(
+    spark: SparkSession, data_dir: str, close: Close = MARCH_CLOSE
+) -> DataFrame:
+    """Store the monthly totals at a close; returns how late entries and edits changed them."""
+    warehouse, loaded = Lake.scratch(spark).warehouse, _loaded(spark, data_dir)
+    totals, adjustments = warehouse.table("books.closed"), warehouse.table("books.adjustments")
+    totals.replace(close.totals(loaded))
+    adjustments.replace(close.adjustments(loaded, totals.read()))
+    return adjustments.read()
+
+
+def build_reporting_mart(
+    spark: SparkSession, data_dir: str, built_on: date = MART_BUILT_ON
+) -> DataFrame:
+    """Build the mart as of one day and refresh it; returns the facts with their dimensions."""
+    mart, loaded = ReportingMart(Lake.scratch(spark).warehouse), _loaded(spark, data_dir)
+    described = [read_dataset(spark, data_dir, name) for name in ("people", "projects")]
+    mart.refresh(in_window(loaded, loaded["fetched_at"], end=built_on), *described)
+    mart.refresh(loaded, *described)
+    return mart.read().select(
+        "entry_id",
+        *["user_key", "user_id", "full_name", "user_state"],
+        *["project_key", "project_id", "title", "project_state"],
+        *["work_day", "week_start", "seconds"],
+    )
+
+
 def _loaded(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "time_entries")
 

@@ -35,6 +35,22 @@ ENTRY_FIELDS = """
     span struct<start_at: string, end_at: string, duration: string>
 """
 
+# The payload's fields that are text by nature, where a day has them. None steps into an array.
+TEXT_PATHS = frozenset(
+    {
+        ("entry_id",),
+        ("workspace_id",),
+        ("user_id",),
+        ("project_id",),
+        ("description",),
+        ("tags", None),
+        ("span", "start_at"),
+        ("span", "end_at"),
+        ("span", "duration"),
+        ("approval", "stage"),
+    }
+)
+
 LOADED_ENTRIES = f"{ENTRY_FIELDS}, load_day date, fetched_at timestamp"
 
 TASK_ATTEMPTS = """

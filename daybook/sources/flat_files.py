@@ -3,7 +3,9 @@
 Single-user loads commonly write this layout. These readers bring it into the zones.
 """
 
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from datetime import date
 from functools import partial
 
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 from daybook.days import Day, as_day, as_days
 from daybook.functions.object_keys import key_day
 from daybook.operators.drift import union_drifted
+from daybook.operators.names import column_named, stored_names
 from daybook.sources.folders import Folder
 from daybook.threads import concurrently
 
@@ -39,33 +42,48 @@ def read_day_parquet(
     spark: SparkSession, location: str, days: Iterable[Day] | None = None
 ) -> DataFrame:
     """The rows of ``<location>/<day>.parquet``, with their ``load_day``, under one schema."""
-    paths = list(_paths_by_day(spark, location, ".parquet", days).values())
-    samples = concurrently(spark, [partial(spark.read.parquet, path) for path in paths])
-    by_schema: dict[str, list[str]] = {}
-    for sample, path in zip(samples, paths, strict=True):
-        by_schema.setdefault(sample.schema.toDDL(), []).append(path)
-    day = F.regexp_extract("_metadata.file_path", r".*/(\d{4}-\d\d-\d\d)\.parquet", 1).cast("date")
-    return union_drifted(
-        [
-            spark.read.schema(schema).parquet(*group).withColumn("load_day", day)
-            for schema, group in by_schema.items()
-        ]
-    )
+    paths = _paths_by_day(spark, location, ".parquet", days)
+    return union_drifted([rows for _, rows in day_parquet_by_schema(spark, paths)])
+
+
+def day_parquet_by_schema(
+    spark: SparkSession, paths: dict[date, str]
+) -> Iterator[tuple[list[date], DataFrame]]:
+    """The days that share a schema, and their rows. A column ``load_day`` of theirs is renamed."""
+    samples = concurrently(spark, [partial(spark.read.parquet, path) for path in paths.values()])
+    by_schema = defaultdict(list)
+    for sample, day in zip(samples, paths, strict=True):
+        by_schema[sample.schema].append(day)
+    name = F.regexp_extract("_metadata.file_path", r".*/(\d{4}-\d\d-\d\d)\.parquet", 1)
+    for schema, days in by_schema.items():
+        rows = spark.read.schema(schema).parquet(*[paths[day] for day in days])
+        names = stored_names(schema.names, reserved=["load_day"])
+        own = [column_named(column).alias(names[column]) for column in schema.names]
+        yield days, rows.select(*own, name.cast("date").alias("load_day"))
+
+
+def list_days(
+    spark: SparkSession, location: str, extension: str
+) -> tuple[dict[date, str], list[str]]:
+    """The path of each ``<day><extension>`` in a folder, and the names of all else in it."""
+    folder = Folder.at(spark, location)
+    paths, others = {}, []
+    for name in sorted(folder.names()):
+        with suppress(ValueError):
+            day = as_day(name.removesuffix(extension))
+            if name == f"{day}{extension}":
+                paths[day] = (folder / name).uri
+                continue
+        others.append(name)
+    return paths, others
 
 
 def _paths_by_day(
     spark: SparkSession, location: str, extension: str, days: Iterable[Day] | None
 ) -> dict[date, str]:
-    folder = Folder.at(spark, location)
-    wanted = None if days is None else set(as_days(days))
-    paths = {}
-    for name in folder.names():
-        try:
-            day = as_day(name.removesuffix(extension))
-        except ValueError:
-            continue
-        if name == f"{day}{extension}" and (wanted is None or day in wanted):
-            paths[day] = (folder / name).uri
+    paths, _ = list_days(spark, location, extension)
+    if days is not None:
+        paths = {day: paths[day] for day in as_days(days) if day in paths}
     if not paths:
-        raise FileNotFoundError(f"No matching <day>{extension} in {folder.uri}")
+        raise FileNotFoundError(f"No matching <day>{extension} in {location}")
     return paths

@@ -3,7 +3,7 @@
 For a stream the stored rows serve as its state, so it needs no watermark to forget old keys.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -30,30 +30,46 @@ def append_new(zone: Zone, rows: DataFrame, keys: Sequence[str]) -> None:
         zone.append(arrange_by_day(new, zone.day_column))
 
 
-def upsert(zone: Zone, changes: DataFrame, keys: Sequence[str], version: str) -> list[date]:
+def upsert(
+    zone: Zone,
+    changes: DataFrame,
+    keys: Sequence[str],
+    version: str,
+    known_days: Iterable[date] | None = None,
+) -> list[date]:
     """Keep the row with the greatest ``version`` of each key, and return the days rewritten."""
-    days, rows = plan_upsert(zone, changes, keys, version)
+    days, rows = plan_upsert(zone, changes, keys, version, known_days)
     if days:
         zone.replace_days(rows, days)
     return days
 
 
-def plan_upsert(zone: Zone, changes: DataFrame, keys: Sequence[str], version: str) -> Rewrite:
+def plan_upsert(
+    zone: Zone,
+    changes: DataFrame,
+    keys: Sequence[str],
+    version: str,
+    known_days: Iterable[date] | None = None,
+) -> Rewrite:
     """What ``upsert`` would write.
 
-    If the day is one of the ``keys``, only the days of the changes are read. Otherwise a row may
-    move between days, and the key columns of all days are searched for it. A change as new as
-    the stored row counts, so that a repeated batch names the same days and its job can finish.
+    Only ``known_days`` are read: all days on which the changed keys are or have been. Without them,
+    those are the days of the changes if the day is one of the ``keys``, and else all days. A change
+    as new as the stored row counts, so that a repeated batch names the same days and can finish.
     """
-    day = zone.day_column
-    days = compared_days = days_of(changes, day)
-    searched_days = [stored for stored in zone.days() if day not in keys or stored in days]
-    if days and searched_days:
-        is_changed = _compare(zone.read(searched_days), changes, list(keys), version, day)
-        compared_days = sorted(is_changed)
-        days = [compared for compared in compared_days if is_changed[compared]]
-    candidates = zone.read(compared_days).unionByName(changes, allowMissingColumns=True)
-    rows = newest(candidates, keys, version)
+    day, keys = zone.day_column, list(keys)
+    if known_days is None:
+        known_days = days_of(changes, day) + ([] if day in keys else zone.days())
+    is_changed = dict.fromkeys(known_days, True)
+    if is_changed.keys().isdisjoint(zone.days()):
+        return Rewrite(sorted(is_changed), arrange_by_day(newest(changes, keys, version), day))
+
+    is_changed = _compare(zone.read(is_changed), changes, keys, version, day)
+    days = sorted(compared for compared in is_changed if is_changed[compared])
+    stored, changed_keys = zone.read(is_changed), changes.select(*keys).distinct()
+    contested = stored.join(changed_keys, keys, "left_semi")
+    winners = newest(contested.unionByName(changes, allowMissingColumns=True), keys, version)
+    rows = stored.join(changed_keys, keys, "left_anti").unionByName(winners)
     return Rewrite(days, arrange_by_day(rows.where(F.col(day).isin(days)), day))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from daybook.schemas import RESPONSES
 from daybook.sources.run_log import RunLog
@@ -21,8 +21,8 @@ BRONZE_TABLE = "bronze.time_entries"
 class Lake:
     """Responses land in ``raw``, become Parquet in ``columnar`` and are published as ``bronze``.
 
-    ``quarantine`` keeps the responses that a merge refused. The stores may lie anywhere;
-    ``under`` puts them side by side.
+    ``quarantine`` keeps the responses that a merge refused, and ``history`` the pages of fetches
+    that span many days. The stores may lie anywhere; ``under`` puts them side by side.
     """
 
     raw: RawZone
@@ -30,6 +30,7 @@ class Lake:
     warehouse: Warehouse
     quarantine: Zone
     log: RunLog
+    history: RawZone
     bronze_name: str = BRONZE_TABLE
 
     @classmethod
@@ -42,6 +43,7 @@ class Lake:
             Warehouse(spark, f"{location}/warehouse", prefix=prefix),
             Zone(spark, f"{location}/quarantine", RESPONSES),
             RunLog(spark, f"{location}/run_log"),
+            RawZone(spark, f"{location}/history"),
         )
 
     @classmethod
@@ -57,3 +59,7 @@ class Lake:
     @property
     def bronze(self) -> Table:
         return self.warehouse.table(self.bronze_name)
+
+    def published(self) -> DataFrame:
+        """The rows of the bronze table; none if there never was a day to publish."""
+        return self.bronze.read() if self.bronze.exists() else self.columnar.read([])

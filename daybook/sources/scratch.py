@@ -1,30 +1,49 @@
 """Intermediate tables in the folder that the cluster names in ``spark.checkpoint.dir``.
 
 A written table cuts lineage, outlives lost executors, and has a known size, from which Spark
-decides whether it can be broadcast.
+decides whether it can be broadcast. These tables may hold personal data, so they all lie in one
+folder that the application makes for itself, and that is removed when the application ends.
 """
 
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from weakref import WeakKeyDictionary
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_own_folders: WeakKeyDictionary[SparkContext, dict[str, Folder]] = WeakKeyDictionary()
+_own_folders_lock = threading.Lock()
+
 
 def new_work_folder(spark: SparkSession) -> Folder:
     """A folder that nobody has used, on storage that all executors share."""
-    return Folder.at(spark, _shared_location(spark)) / f"daybook-{uuid.uuid4().hex}"
+    return application_folder(spark) / uuid.uuid4().hex
+
+
+def application_folder(spark: SparkSession) -> Folder:
+    """The folder that holds this application's work folders, until its JVM shuts down."""
+    with _own_folders_lock:
+        location, made = _shared_location(spark), _own_folders.setdefault(spark.sparkContext, {})
+        if location not in made:
+            folder = Folder.at(spark, location) / f"daybook-{uuid.uuid4().hex}"
+            folder.file_system.mkdirs(folder.path)
+            folder.file_system.deleteOnExit(folder.path)
+            made[location] = folder
+        return made[location]
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, for a result that reads them several times.
 
-    The copy stays in the shared folder, like a checkpoint, because the result is lazy.
+    The result is lazy, so the copy stays in the shared folder until the application ends.
     """
     return ScratchTable().save(rows)
 

@@ -79,6 +79,11 @@ class ParquetTable(Table):
     """
 
     def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
+        """Swap the days inside the current folder, which is not all or nothing.
+
+        A query that is reading those days fails, and a crash can leave some of them swapped until
+        the next refresh. Where that will not do, use ``replace`` or a table format.
+        """
         current = ColumnarZone(self.spark, last_complete_publish(self.folder).uri)
         if current.days():
             current.replace_days(rows, days)
@@ -90,6 +95,20 @@ class ParquetTable(Table):
         """The folder of every publish so far, oldest first, the failed ones included."""
         return list(_publishes(self.folder).values())
 
+    def unpartitioned_publishes(self) -> list[Folder]:
+        """Those of the ``publishes`` that hold files in place of a folder for each day."""
+        first_names = [(folder, folder.any_data_file()) for folder in self.publishes()]
+        return [folder for folder, name in first_names if name and "=" not in name]
+
+    def rewrite_publish(self, folder: Folder, rows: DataFrame) -> None:
+        """Give an unpartitioned publish other ``rows``, which must not be read from it.
+
+        If it is the current one, the name first moves on to a new publish of those rows.
+        """
+        if self.is_stored() and folder.uri == last_complete_publish(self.folder).uri:
+            self.replace(rows)
+        rows.write.parquet(folder.uri, mode="overwrite")
+
     def obsolete_publishes(self) -> list[Folder]:
         """The folders before the current one, which can go once no query is reading them."""
         current = last_complete_publish(self.folder).uri

@@ -131,7 +131,7 @@ class RawZone(Zone):
 class ColumnarZone(Zone):
     """Parquet in which only the day column is declared: every day has a schema of its own.
 
-    A field whose values have several JSON types is text, which every Parquet reader can take.
+    A field whose values have several JSON types is usually text, which any Parquet reader takes.
     With ``keep_variants`` it is a variant, in which ``12`` and ``"12"`` stay different.
     """
 
@@ -142,20 +142,27 @@ class ColumnarZone(Zone):
     def read(self, days: Iterable[Day | None] | None = None) -> DataFrame:
         """The rows of ``days``, or of all days, with their schemas joined by ``union_drifted``.
 
+        Days with equal schemas make one scan.
+        """
+        by_schema = defaultdict(list)
+        for folder, schema in self.schemas(days).items():
+            by_schema[schema].append(folder)
+        scans = [self._scan(folders, schema) for schema, folders in by_schema.items()]
+        return union_drifted(scans or [self._scan([], self.schema)], self.keep_variants)
+
+    def schemas(self, days: Iterable[Day | None] | None = None) -> dict[str, str]:
+        """The schema of each stored day, as DDL, by the location of its folder.
+
         Days from one write share a schema and an id in their file names, so they cost one footer
-        together. Days with equal schemas make one scan.
+        together.
         """
         by_write = defaultdict(list)
         for folder, file_name in self._sample_files(days):
             write_id = _WRITE_ID.match(file_name)
             by_write[write_id[1] if write_id else folder.uri].append(folder.uri)
-        if not by_write:
-            return self._scan([], self.schema)
-
         groups = list(by_write.values())
         samples = concurrently(self.spark, [partial(self.spark.read.parquet, g[0]) for g in groups])
-        by_schema = defaultdict(list)
+        schemas = {}
         for sample, folders in zip(samples, groups, strict=True):
-            by_schema[sample.schema.add(self.day_column, "date").toDDL()].extend(folders)
-        scans = [self._scan(folders, schema) for schema, folders in by_schema.items()]
-        return union_drifted(scans, self.keep_variants)
+            schemas |= dict.fromkeys(folders, sample.schema.add(self.day_column, "date").toDDL())
+        return schemas

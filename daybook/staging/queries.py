@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from daybook.operators.filters import in_scope, is_in_window, preview
 from daybook.sources.datasets import read_dataset
+from daybook.sources.keyed_table import KeyedTable
 from daybook.sources.lake import Lake
 from daybook.staging.entries import current_entries, typed_entries, with_instants
 from daybook.staging.history import entry_versions
@@ -61,8 +62,8 @@ def entry_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_fetched_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge fetched records into a table of current entries; returns it with each row's fate."""
-    table = Lake.scratch(spark).warehouse.table("staging.current_entries")
+    table = KeyedTable(Lake.scratch(spark).warehouse, "staging.current_entries", "entry_id")
     loaded = stored_content(read_dataset(spark, data_dir, "time_entries"), "fetched_at")
-    table.replace(current_entries(loaded).withColumnRenamed("fetched_at", "seen_at"))
+    table.create(current_entries(loaded).withColumnRenamed("fetched_at", "seen_at"))
     actions = upsert_responses(table, read_dataset(spark, data_dir, "api_responses"))
     return table.read().join(actions, "entry_id", "left").fillna({"action": "kept"})

@@ -7,8 +7,8 @@ from daybook.functions.responses import has_ok_status
 from daybook.functions.variants import string_value
 from daybook.operators.records import split_declared
 from daybook.operators.versions import first_per_key
+from daybook.sources.keyed_table import KeyedTable
 from daybook.sources.scratch import materialize
-from daybook.sources.tables import Table
 
 CONTENT = ["project_id", "description", "start_at", "end_at"]
 
@@ -34,7 +34,7 @@ def fetched_content(responses: DataFrame, *kept: str) -> DataFrame:
     return stored_content(records.where(F.col("entry_id").isNotNull()), *kept)
 
 
-def upsert_responses(table: Table, responses: DataFrame) -> DataFrame:
+def upsert_responses(table: KeyedTable, responses: DataFrame) -> DataFrame:
     """Merge the records of all status-200 responses into ``table``, all or nothing.
 
     The table has one row per ``entry_id``, with its ``CONTENT`` and when that was ``seen_at``.
@@ -58,6 +58,5 @@ def upsert_responses(table: Table, responses: DataFrame) -> DataFrame:
         )
     )
     if not winners.isEmpty():
-        untouched = target.join(winners, "entry_id", "left_anti")
-        table.replace(untouched.unionByName(winners.drop("action")))
+        table.put(winners.drop("action"))
     return winners.select("entry_id", "action")

@@ -2,11 +2,14 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.operators.filters import days_of
 from daybook.sources.folders import Folder
+from daybook.sources.scratch import ScratchTable
 
 # By default a file stream skips a file that is moved in a week after it was written.
 _ANY_AGE = "36500d"
@@ -50,6 +53,29 @@ def process_available(
         query.stop()
 
 
+def process_with_known_days(
+    rows: DataFrame,
+    key: str,
+    checkpoint: str,
+    apply_batch: Callable[[DataFrame, list[date]], object],
+) -> None:
+    """Like ``process_available``, but a batch comes with every ``load_day`` that its keys have had.
+
+    Spark's state store holds those days for each key, so a job need not search all stored days for
+    earlier versions. Nothing may be dropped for being late, so that state has no watermark.
+    """
+    remembered = rows.groupBy(key).agg(F.collect_set("load_day").alias("_days")).drop(key)
+
+    def apply_both_parts(batch: DataFrame) -> None:
+        with ScratchTable() as table:
+            saved = table.save(batch)
+            if days := days_of(saved.select(F.explode("_days").alias("load_day"))):
+                apply_batch(saved.where(F.isnull("_days")).drop("_days"), days)
+
+    both_parts = rows.unionByName(remembered, allowMissingColumns=True)
+    process_available(both_parts, checkpoint, apply_both_parts, "update")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the length of a batch. Lost parts are computed again from the source."""

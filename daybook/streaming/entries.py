@@ -1,16 +1,24 @@
-"""Tables that follow a stream of loaded rows: current entries, daily totals and open timers."""
+"""Tables that follow a stream of loaded rows: current entries, daily totals and open timers.
+
+All are stored by ``load_day``. A batch reads only the ``known_days`` on which its entries have been
+seen, which the stream remembers; given none, it searches all days.
+"""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.operators.skew import splittable
 from daybook.operators.versions import first_per_key
 from daybook.schemas import LOADED_ENTRIES
 from daybook.sources.keyed_writes import plan_upsert, upsert
 from daybook.sources.scratch import ScratchTable
 from daybook.sources.zones import Zone, arrange_by_day
 from daybook.staging.entries import only_timed, time_totals, with_instants
-from daybook.streaming.arrivals import process_available
+from daybook.streaming.arrivals import process_with_known_days
 
+_KEY = ["entry_id"]
 # Spark prunes no columns from within a batch, so a job selects its own on the stream.
 _SIGHTING = ["entry_id", "fetched_at", "load_day", "span"]
 
@@ -26,8 +34,7 @@ _TIMERS = """
     entry_id string, user_id string, running_seen_at timestamp, stopped_seen_at timestamp,
     end_at string, revision int, load_day date
 """
-# Unlike a timestamp, a number always has statistics in Parquet, by which old stops are skipped.
-_STOPS = "entry_id string, seen_micros bigint, end_at string"
+_STOPS = "entry_id string, stopped_seen_at timestamp, end_at string, load_day date"
 
 
 class CurrentEntries:
@@ -38,10 +45,10 @@ class CurrentEntries:
         self._checkpoint = f"{location}/checkpoint"
 
     def consume(self, loaded: DataFrame) -> None:
-        process_available(loaded, self._checkpoint, self.apply_batch)
+        process_with_known_days(loaded, "entry_id", self._checkpoint, self.apply_batch)
 
-    def apply_batch(self, loaded: DataFrame) -> None:
-        upsert(self.table, loaded, ["entry_id"], "fetched_at")
+    def apply_batch(self, loaded: DataFrame, known_days: list[date] | None = None) -> None:
+        upsert(self.table, loaded, _KEY, "fetched_at", known_days)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -61,11 +68,11 @@ class DailyTotals:
 
     def consume(self, loaded: DataFrame) -> None:
         needed = loaded.select(*_SIGHTING, "workspace_id", "billable")
-        process_available(needed, self._checkpoint, self.apply_batch)
+        process_with_known_days(needed, "entry_id", self._checkpoint, self.apply_batch)
 
-    def apply_batch(self, loaded: DataFrame) -> None:
+    def apply_batch(self, loaded: DataFrame, known_days: list[date] | None = None) -> None:
         changes = with_instants(loaded).select(self.contributions.columns)
-        days, rows = plan_upsert(self.contributions, changes, ["entry_id"], "fetched_at")
+        days, rows = plan_upsert(self.contributions, changes, _KEY, "fetched_at", known_days)
         if days:
             groups = only_timed(rows).groupBy("load_day", "workspace_id", "work_day")
             # Totals go first: once an entry has moved, nothing tells which day it left.
@@ -86,45 +93,43 @@ class TimerStops:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.timers = Zone(spark, f"{location}/timers", _TIMERS)
-        self._stop_log = f"{location}/stops"
+        self.stops = Zone(spark, f"{location}/stops", _STOPS)
         self._checkpoint = f"{location}/checkpoint"
 
     def consume(self, loaded: DataFrame) -> None:
-        process_available(loaded.select(*_SIGHTING, "user_id"), self._checkpoint, self.apply_batch)
+        needed = loaded.select(*_SIGHTING, "user_id")
+        process_with_known_days(needed, "entry_id", self._checkpoint, self.apply_batch)
 
-    def apply_batch(self, loaded: DataFrame) -> None:
+    def apply_batch(self, loaded: DataFrame, known_days: list[date] | None = None) -> None:
         seen_at, has_end = F.col("fetched_at"), F.col("span.end_at").isNotNull()
         stops = loaded.where(has_end).select(
-            "entry_id", F.unix_micros(seen_at).alias("seen_micros"), "span.end_at"
+            "entry_id", seen_at.alias("stopped_seen_at"), "span.end_at", "load_day"
         )
         # A repeated batch logs its stops again, which cannot change the earliest one.
-        stops.write.parquet(self._stop_log, mode="append")
+        self.stops.append(arrange_by_day(stops))
 
         running = loaded.where(F.col("span.start_at").isNotNull() & ~has_end).select(
             "entry_id", "user_id", "load_day", seen_at.alias("running_seen_at")
         )
         arrived = loaded.select("entry_id").distinct()
-        known = self.timers.read().join(arrived, "entry_id", "left_semi")
+        known = self.timers.read(known_days).join(arrived, "entry_id", "left_semi")
         sightings = known.unionByName(running, allowMissingColumns=True)
         affected = sightings.groupBy("entry_id").agg(
             F.min(F.struct("running_seen_at", "user_id", "load_day")).alias("first"),
             (F.zeroifnull(F.max("revision")) + 1).alias("revision"),
         )
-        timers = self._with_first_stop(affected.select("entry_id", "first.*", "revision"))
-        with ScratchTable() as changes:
-            upsert(self.timers, changes.save(timers), ["entry_id"], "revision")
+        timers = affected.select("entry_id", "first.*", "revision")
+        with ScratchTable() as table:
+            changes = table.save(_with_first_stop(timers, self.stops.read(known_days)))
+            upsert(self.timers, changes, _KEY, "revision", known_days)
 
     def read(self) -> DataFrame:
         return self.timers.read().select(
             "entry_id", "user_id", "load_day", "running_seen_at", "stopped_seen_at", "end_at"
         )
 
-    def _with_first_stop(self, timers: DataFrame) -> DataFrame:
-        stopped, running = F.col("seen_micros"), F.unix_micros("running_seen_at")
-        log = self.timers.spark.read.schema(_STOPS).parquet(self._stop_log)
-        recent = log.where(stopped > timers.agg(F.min(running)).scalar())
-        later = recent.join(timers, "entry_id").where(stopped > running)
-        first_stops = first_per_key(later, ["entry_id"], stopped).select(
-            "entry_id", F.timestamp_micros(stopped).alias("stopped_seen_at"), "end_at"
-        )
-        return timers.join(first_stops, "entry_id", "left")
+
+def _with_first_stop(timers: DataFrame, stops: DataFrame) -> DataFrame:
+    later = stops.join(splittable(timers), _KEY).where("stopped_seen_at > running_seen_at")
+    later = later.select("entry_id", "stopped_seen_at", "end_at")
+    return timers.join(first_per_key(later, _KEY, F.col("stopped_seen_at")), _KEY, "left")

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.operators.fields import text_at
 from daybook.operators.filters import days_of
-from daybook.plans.convert import convert, to_rows
+from daybook.plans.convert import SOURCE, convert, convert_into_days
 from daybook.sources import raw_objects
 from daybook.sources.keyed_writes import upsert
+from daybook.sources.scratch import ScratchTable
 from daybook.sources.zones import ColumnarZone, RawZone
 from daybook.streaming.arrivals import process_available
 
@@ -16,16 +18,24 @@ _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content
 def load_new_writes(
     writes: DataFrame, raw: RawZone, columnar: ColumnarZone, checkpoint: str
 ) -> None:
-    """Apply a stream of object writes to the raw zone, and convert the days that changed.
+    """Apply a stream of object writes to the raw zone, and convert the objects that changed.
 
     An object that is put again replaces its earlier rows, even if that leaves its day empty. A
     write that arrives after a later one changes nothing.
     """
 
     def apply_batch(batch: DataFrame) -> None:
-        objects = raw_objects.from_writes(batch)
-        if days := upsert(raw, objects, ["load_day", "object_key"], "put_id"):
-            columnar.replace_days(to_rows(raw.read(days), columnar), days)
+        with ScratchTable() as offered, ScratchTable() as current:
+            objects = offered.save(raw_objects.from_writes(batch))
+            keys = objects.select(F.col("object_key").alias("_written"))
+
+            def from_other_objects(rows: DataFrame) -> DataFrame:
+                source = text_at(rows, f"{SOURCE}.object_key")
+                return rows.join(keys, source == F.col("_written"), "left_anti")
+
+            if days := upsert(raw, objects, ["load_day", "object_key"], "put_id"):
+                written = raw.read(days).join(keys, F.expr("object_key = _written"), "left_semi")
+                convert_into_days(current.save(written), columnar, days, from_other_objects)
 
     process_available(writes, checkpoint, apply_batch)
 

@@ -50,11 +50,12 @@ def test_a_lake_is_imported_merged_erased_and_audited(spark, run, lake, recorded
         ("obsolete",),
         ("reconcile",),
     ]
-    assert [run(*command) for command in commands] == [0] * len(commands)
+    assert [command[0] for command in commands if run(*command)] == ["merge"]
     assert values(lake.bronze.read(), "entry_id") == ["a"]
     assert values(lake.quarantine.read(), "status") == [500]
     assert "leaver" not in "".join(values(lake.raw.read(), "body"))
     shown = capsys.readouterr().out
+    assert f"Unfinished days: {DAY_2}" in shown
     assert all(word in shown for word in ("people", "v000001", "n_columnar"))
 
 

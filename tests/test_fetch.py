@@ -13,6 +13,7 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from daybook.plans.catch_up import backfill
 from daybook.plans.extract import extract, service_source
 from daybook.plans.requests import plan_days, plan_history, plan_requests
 from daybook.sources import http_client
@@ -32,6 +33,7 @@ class CountingService:
 
     log: Path
     ignores_page: bool = False
+    cut_off_answers: int = 0
 
     def get(self, request: PageRequest) -> Answer:
         with self.log.open("a") as log:
@@ -39,6 +41,9 @@ class CountingService:
         user = request.url.rpartition("/")[2]
         if user == "refused":
             return Answer(403, "No access")
+        if request.page == 2 and self.cut_off_answers:
+            self.cut_off_answers -= 1
+            return Answer(200, '[{"n":')
         size = request.page_size or 3
         first = 0 if self.ignores_page else (request.page - 1) * size
         return Answer(200, json.dumps([{"n": n} for n in range(int(user))][first : first + size]))
@@ -103,10 +108,12 @@ def test_windows_run_from_midnight_to_midnight(spark):
     ]
 
 
-@pytest.mark.parametrize(("since", "start"), [(None, None), ("2020-01-01", "2020-01-01T00:00:00Z")])
-def test_history_is_one_request_whose_start_may_be_open(spark, since, start):
-    plan = plan_history(frame(spark, "source_scopes", [scope()]), URL, DAY_1, since)
-    assert values(plan, "window_start", "window_end") == [(start, "2025-04-22T00:00:00Z")]
+@pytest.mark.parametrize(("day", "bound"), [(None, None), ("2020-01-01", "2020-01-01T00:00:00Z")])
+def test_history_is_one_request_whose_bounds_may_be_open(spark, day, bound):
+    scopes, shown = frame(spark, "source_scopes", [scope()]), ["window_start", "window_end"]
+    assert values(plan_history(scopes, URL, since=day), *shown) == [(bound, None)]
+    plan = plan_history(scopes, URL, before=day, page_size=7)
+    assert values(plan, *shown, "page_size") == [(None, bound, 7)]
 
 
 def test_reversed_ranges_are_refused_or_reported(spark, caplog):
@@ -149,6 +156,18 @@ def test_a_service_that_ignores_the_page_number_fails_the_fetch(spark, service):
     assert page_lengths(fetch_pages(plan, service)) == {"5": [2, REPEATED_PAGE_MESSAGE]}
 
 
+def test_a_cut_off_page_is_asked_for_again_or_leaves_its_day_due(spark, lake, service):
+    def load(cut_off_answers):
+        service.cut_off_answers = cut_off_answers
+        scopes = frame(spark, "source_scopes", [scope("5", page_size=2)])
+        with service_source(scopes, URL, service) as fetch:
+            return backfill(lake, fetch, DAY_1, DAY_1).actions[DAY_1]
+
+    assert load(cut_off_answers=99) == "failed" and lake.raw.days() == []
+    assert load(cut_off_answers=2) == "loaded"
+    assert values(lake.bronze.read(), "n") == [0, 1, 2, 3, 4]
+
+
 def test_validating_and_landing_repeat_no_request(spark, lake, service):
     scopes = frame(spark, "source_scopes", [scope("5", page_size=2)] * 2)
     with service_source(scopes, URL, service) as fetch:
@@ -185,11 +204,11 @@ def test_retries_are_bounded(pauses):
     assert (answer, len(socket.sent)) == (Answer(None, "TimeoutError: too slow"), 3)
 
 
-def test_a_service_that_is_down_is_left_alone():
-    socket = ScriptedSocket(reply(503), reply(200), reply(503), reply(503), reply(200))
-    client = HttpClient(max_attempts=1, give_up_after=2, connect=socket.connect)
-    assert [client.get(REQUEST).status for _ in range(5)] == [503, 200, 503, 503, None]
-    assert len(socket.sent) == 4
+def test_a_service_that_recovers_from_an_outage_is_asked_for_all_the_rest(pauses):
+    socket = ScriptedSocket(*[reply(503)] * (20 * 2 + 5), reply(200), reply(503), reply(200))
+    client = HttpClient(max_attempts=2, connect=socket.connect)
+    assert [client.get(REQUEST).status for _ in range(27)] == [503] * 25 + [200] * 2
+    assert socket.replies == []
 
 
 @pytest.mark.parametrize("status", [204, 302, 401])

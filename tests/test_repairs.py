@@ -6,6 +6,8 @@ from urllib.parse import urlsplit
 
 import pyarrow.parquet as pq
 
+from daybook.audits.repairs import scope_days_to_refetch
+from daybook.plans.convert import convert
 from daybook.plans.daily import run_daily_load
 from daybook.plans.erase import erase_users
 from daybook.plans.merge import merge_fetches
@@ -13,6 +15,7 @@ from daybook.plans.publish import publish_all_days
 from daybook.plans.quarantine import load_or_quarantine
 from daybook.plans.recover import RecordLinesZone, recover_records
 from daybook.sources import raw_objects
+from daybook.sources.keyed_table import KeyedTable
 from daybook.sources.zones import ColumnarZone
 from daybook.staging.upsert import stored_content, upsert_responses
 from tests.builders import (
@@ -25,6 +28,7 @@ from tests.builders import (
     files_by_day,
     frame,
     response,
+    scope,
     span,
     values,
     write,
@@ -47,22 +51,60 @@ def test_a_bad_fetch_holds_up_only_its_own_scope(spark, lake):
         response(DAY_2, "{}"),
     ]
     for _ in range(2):
-        days = merge_fetches(lake.columnar, frame(spark, "api_responses", fetched), lake.quarantine)
-        assert days == [DAY_1]
+        report = merge_fetches(lake, frame(spark, "api_responses", fetched))
+        assert report == ([DAY_1], [DAY_1, DAY_2])
+        convert(lake.raw, lake.columnar)
         assert values(lake.columnar.read(), "entry_id") == ["edited", "fails", "other"]
         assert values(lake.quarantine.read(), "body") == ["[{", body("lost"), "{}"]
     assert files_by_day(lake.columnar.folder)[str(DAY_2)] == before[str(DAY_2)]
 
 
-def test_upserting_the_same_responses_again_writes_nothing(spark, lake):
-    table = lake.warehouse.table("staging.entries")
+def test_converting_a_day_again_keeps_what_was_merged(spark, lake):
+    first = [response(DAY_1, body("old")), response(DAY_1, body("other"), user_id="other")]
+    run_daily_load(lake, frame(spark, "api_responses", first))
+    again = [response(DAY_1, "", run_no=2), response(DAY_1, body("new"), run_no=3)]
+    assert merge_fetches(lake, frame(spark, "api_responses", again)) == ([DAY_1], [])
+    convert(lake.raw, lake.columnar)
+    assert values(lake.columnar.read(), "entry_id") == ["new", "other"]
+
+
+def test_an_upsert_writes_only_its_winners_until_they_are_many(spark, lake):
+    def upsert(*entry_ids):
+        fetched = frame(spark, "api_responses", [response(DAY_2, body(*entry_ids))])
+        return values(upsert_responses(table, fetched), "entry_id", "action")
+
+    table = KeyedTable(lake.warehouse, "staging.entries", "entry_id", compact_share=1)
     loaded = frame(spark, "time_entries", [entry("old", DAY_1), entry("new", DAY_3)])
-    table.replace(stored_content(loaded, "fetched_at").withColumnRenamed("fetched_at", "seen_at"))
-    fetched = frame(spark, "api_responses", [response(DAY_2, body("old", "new", "unseen"))])
-    changes = values(upsert_responses(table, fetched), "entry_id", "action")
-    assert changes == [("old", "updated"), ("unseen", "inserted")]
-    assert upsert_responses(table, fetched).isEmpty()
-    assert len(table.publishes()) == 2
+    table.create(stored_content(loaded, "fetched_at").withColumnRenamed("fetched_at", "seen_at"))
+    assert upsert("old", "new", "unseen") == [("old", "updated"), ("unseen", "inserted")]
+    assert upsert("old", "new", "unseen") == []
+    assert (len(table.base.publishes()), len(table.recent.publishes())) == (1, 2)
+    assert values(spark.table(table.name), "entry_id") == ["new", "old", "unseen"]
+    upsert("third")
+    assert table.base.read().count() == table.read().count() == 4
+
+
+def test_each_reason_for_another_fetch_is_found(spark):
+    running = span(at(DAY_1), seconds=None)
+    users = ["corrupt", "failed", "fine", "gap", "open_timer", "stopped", "truncated", "unasked"]
+    fetched = [
+        response(DAY_1, "[{", user_id="corrupt"),
+        response(DAY_1, "", user_id="failed", status=500),
+        response(DAY_1, "[]", user_id="fine"),
+        response(DAY_1, "[]", user_id="gap", page=2),
+        response(DAY_1, body("open_timer", span=span(at(DAY_1))), user_id="open_timer"),
+        response(DAY_1, body("a"), user_id="truncated", page_size=1),
+        response(DAY_1, body("stopped", span=span(at(DAY_1))), user_id="stopped")
+        | {"received_at": at(DAY_3)},
+    ]
+    timers = [entry(user, user_id=user, span=running) for user in ("open_timer", "stopped")]
+    worklist = scope_days_to_refetch(
+        frame(spark, "source_scopes", [scope(user) for user in users]),
+        frame(spark, "api_responses", fetched),
+        frame(spark, "time_entries", timers),
+    )
+    expected = [(user, [user]) for user in users if user not in ("fine", "stopped")]
+    assert values(worklist, "user_id", "reasons") == expected
 
 
 def test_a_corrected_record_leaves_the_quarantine(spark, lake, tmp_path):
@@ -100,7 +142,7 @@ def test_no_file_keeps_a_trace_of_an_erased_user(spark, lake):
         response(DAY_3, body("c", user_id="u")),
     ]
     run_daily_load(lake, frame(spark, "api_responses", fetched))
-    merge_fetches(lake.columnar, frame(spark, "api_responses", fetched), lake.quarantine)
+    merge_fetches(lake, frame(spark, "api_responses", fetched))
     publish_all_days(lake.columnar, lake.bronze)
     before = files_by_day(lake.columnar.folder)
 
@@ -111,3 +153,13 @@ def test_no_file_keeps_a_trace_of_an_erased_user(spark, lake):
     assert "leaver" not in "".join(contents)
     assert values(lake.bronze.read(), "entry_id") == ["b", "c"]
     assert files_by_day(lake.columnar.folder)[str(DAY_3)] == before[str(DAY_3)]
+
+
+def test_erasure_reaches_publishes_that_are_not_by_day(spark, lake):
+    rows = frame(spark, "time_entries", [entry("a", user_id="leaver"), entry("b")])
+    lake.bronze.replace(rows.drop("load_day"))
+    lake.bronze.replace(rows)
+    erase_users(lake, spark.sql("SELECT 'leaver' AS user_id"))
+    assert values(lake.bronze.read(), "entry_id") == ["b"]
+    files = Path(urlsplit(lake.bronze.folder.uri).path).rglob("*.parquet")
+    assert "leaver" not in "".join(str(pq.ParquetFile(path).read().to_pylist()) for path in files)

@@ -6,12 +6,13 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from daybook.audits.payload import compare_schemas
+from daybook.audits.payload import compare_schemas, drift_by_day
 from daybook.operators.drift import union_drifted
+from daybook.operators.fields import text_at
 from daybook.operators.inference import infer_schema, read_inferred
 from daybook.sources import raw_objects
 from daybook.sources.datasets import small_table
-from tests.builders import values
+from tests.builders import DAY_1, DAY_2, values
 from tests.test_json_framing import expected_rows
 
 
@@ -28,6 +29,7 @@ def bodies(spark, *records):
         ([None], "struct<x:string>"),
         ([[]], "struct<x:array<string>>"),
         ([{}], "struct<>"),
+        ([10**19 + 1, 2], "struct<x:decimal(20,0)>"),
         ([True, "yes"], "struct<x:string>"),
         ([{"b": 1}, {"a": [True]}], "struct<x:struct<a:array<boolean>,b:bigint>>"),
     ],
@@ -54,7 +56,6 @@ def test_the_last_value_of_a_repeated_name_counts(spark):
         ({"x": None}, {"x": ["t"]}, "array<string>", [None, ["t"]]),
         ({"x": 1}, {"x": 1.5}, "double", [1.0, 1.5]),
         ({"x": True}, {"x": "yes"}, "string", ["true", "yes"]),
-        ({"x": "a"}, {"x": {"k": [1]}}, "string", ["a", '{"k":[1]}']),
         ({"x": []}, {"x": [{"k": 1}]}, "array<struct<k:bigint>>", [[], [(1,)]]),
         ({"x": {"k": None}}, {"x": {"k": 1}}, "struct<k:bigint>", [(None,), (1,)]),
         ({"x": {"a": 1}}, {"x": {"b": 2}}, "struct<a:bigint,b:bigint>", [(1, None), (None, 2)]),
@@ -68,6 +69,29 @@ def test_drifted_days_lose_nothing(spark, first, second, sql_type, expected):
     assert [x for _, x in values(rows, "n", "x")] == expected
 
 
+def test_a_string_and_an_object_of_different_days_stay_apart(spark):
+    days = [read_inferred(bodies(spark, {"x": x})) for x in ('{"k":1}', {"k": 2})]
+    rows = union_drifted(days)
+    found = rows.select(text_at(rows, "x").alias("x"), text_at(rows, "x.k").alias("k"))
+    assert values(found, "x", "k") == [('{"k":1}', None), ('{"k":2}', "2")]
+
+
+def test_a_dotted_name_and_a_nested_field_are_one_path(spark):
+    text = '{"a.b":1,"a":{"b":2.5},"hollow":[{}]}'
+    objects = small_table(spark, [(DAY_1, text)], "load_day date, body string")
+    assert values(compare_schemas(objects), "path", "n_days", "day_types", "raw_type") == [
+        ("a", 1, ["struct"], "struct"),
+        ("a.b", 1, ["double"], "double"),
+    ]
+
+
+def test_large_numbers_drift_by_how_they_are_written(spark):
+    name, integer, fraction = f"x:{10**20}", str(10**40), "10000000000000000000.0"
+    days = [(DAY_1, f'{{"{name}":{integer}}}'), (DAY_2, f'{{"{name}":{fraction}}}')]
+    drift = drift_by_day(small_table(spark, days, "load_day date, body string"))
+    assert values(drift, "field", "old_kinds", "new_kinds") == [(name, "integer", "fraction")]
+
+
 def typed_paths(path: str, seen: list) -> dict[str, str]:
     """The types at and below ``path``, worked out from all the values seen there."""
     seen = [value for value in seen if value is not None]
@@ -78,7 +102,8 @@ def typed_paths(path: str, seen: list) -> dict[str, str]:
             below |= typed_paths(f"{path}.{name}", [value.get(name) for value in seen])
         return below and {path: "struct", **below}
     if kinds == {list}:
-        return {path: "array", **typed_paths(f"{path}[]", sum(seen, []))}
+        below = typed_paths(f"{path}[]", sum(seen, []))
+        return below and {path: "array", **below}
     for allowed, name in [({bool}, "boolean"), ({int}, "bigint"), ({int, float}, "double")]:
         if kinds and kinds <= allowed:
             return {path: name}

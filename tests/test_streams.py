@@ -1,5 +1,8 @@
 """Streams give the same result whatever the order of arrivals, and survive being interrupted."""
 
+from pathlib import Path
+from urllib.parse import urlsplit
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -14,7 +17,20 @@ from daybook.streaming.entries import CurrentEntries, DailyTotals, TimerStops
 from daybook.streaming.loads import convert_new_days, load_new_writes
 from daybook.streaming.responses import FetchMonitor, ResponseRouter
 from tests.awkward_data import awkward_tables
-from tests.builders import DAY_1, DAY_2, body, entry, files_by_day, frame, response, values, write
+from tests.builders import (
+    DAY_1,
+    DAY_2,
+    DAY_3,
+    at,
+    body,
+    entry,
+    files_by_day,
+    frame,
+    response,
+    span,
+    values,
+    write,
+)
 from tests.comparison import assert_matches_sql
 
 SCHEMAS = {"time_entries": LOADED_ENTRIES, "api_responses": RESPONSES}
@@ -83,6 +99,50 @@ def test_an_entry_that_moves_leaves_nothing_behind_even_after_a_crash(spark, tmp
     assert values(entries.read(), "load_day") == values(totals.read(), "work_day") == [DAY_2]
 
 
+def spoil_day(location: str, day) -> None:
+    """Fill a day's files with made-up bytes, so that any job which reads them fails."""
+    files = list(Path(urlsplit(location).path).rglob(f"load_day={day}/part-*"))
+    assert files
+    for file in files:
+        file.write_bytes(b"spoiled")
+
+
+@pytest.mark.parametrize("job", [CurrentEntries, DailyTotals, TimerStops])
+def test_a_small_batch_neither_reads_nor_rewrites_unrelated_days(spark, tmp_path, job):
+    def run(*entries):
+        inbox.deliver(frame(spark, "time_entries", list(entries)))
+        job(spark, str(tmp_path)).consume(inbox.stream())
+        return [sorted(tmp_path.glob(f"*/load_day={day}/*")) for day in (DAY_1, DAY_2)]
+
+    inbox, running = Inbox(spark, f"{tmp_path}/inbox", LOADED_ENTRIES), span(at(DAY_1), None)
+    before = run(entry("a"), entry("b", span=running), entry("moves", DAY_2, span=running))
+    spoil_day(str(tmp_path), DAY_1)
+    after = run(entry("moves", DAY_3))
+    assert after[0] == before[0] and after[1] != before[1]
+
+
+def test_a_new_object_does_not_touch_other_days(spark, lake, tmp_path):
+    inbox = Inbox(spark, f"{tmp_path}/inbox", OBJECT_WRITES)
+    first = [write(1, DAY_1, body("a")), write(2, DAY_2, body("b"))]
+    for writes in (first, [write(3, DAY_2, body("c"), "other")]):
+        inbox.deliver(frame(spark, "raw_objects", writes))
+        load_new_writes(inbox.stream(), lake.raw, lake.columnar, f"{tmp_path}/checkpoint")
+        for zone in (lake.raw, lake.columnar):
+            spoil_day(zone.folder.uri, DAY_1)
+    assert values(lake.columnar.read([DAY_2]), "entry_id") == ["b", "c"]
+
+
+@pytest.mark.parametrize("cut", [1, 2])
+def test_values_do_not_depend_on_how_arrivals_are_cut(spark, lake, tmp_path, cut):
+    inbox = Inbox(spark, f"{tmp_path}/inbox", OBJECT_WRITES)
+    writes = [write(1, DAY_1, '{"description":{"b":1,"a":null}}')]
+    writes += [write(2, DAY_2, '{"description":"plain"}')]
+    for arrival in filter(None, [writes[:cut], writes[cut:]]):
+        inbox.deliver(frame(spark, "raw_objects", arrival))
+        load_new_writes(inbox.stream(), lake.raw, lake.columnar, f"{tmp_path}/checkpoint")
+    assert values(lake.columnar.read(), "description") == ["plain", '{"b":1,"a":null}']
+
+
 def test_only_writes_that_change_something_rewrite_their_day(spark, lake, tmp_path):
     inbox = Inbox(spark, f"{tmp_path}/inbox", OBJECT_WRITES)
 

@@ -1,20 +1,22 @@
 """Zones replace whole days, and only those; scratch tables clean up after themselves."""
 
 import pytest
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from daybook.plans.convert import convert, convert_each_day
+from daybook.plans.convert import convert
 from daybook.sources import raw_objects
 from daybook.sources.flat_files import read_day_files, read_day_parquet
 from daybook.sources.folders import Folder
 from daybook.sources.lake import Lake
-from daybook.sources.scratch import CHECKPOINT_SETTING, ScratchTable, new_work_folder
+from daybook.sources.scratch import (
+    CHECKPOINT_SETTING,
+    ScratchTable,
+    application_folder,
+    materialize,
+    new_work_folder,
+)
 from tests.builders import DAY_1, DAY_2, DAY_3, body, entry, files_by_day, frame, values, write
 
-JOB_FAILURES = (PySparkException, Py4JJavaError)
-
 
 def land(lake, *writes):
     lake.raw.write_days(raw_objects.from_writes(frame(lake.spark, "raw_objects", list(writes))))
@@ -67,7 +69,7 @@ def test_a_strict_conversion_that_fails_changes_no_day(lake):
     land(lake, write(1, DAY_1, body("a")))
     convert(lake.raw, lake.columnar, strict=True)
     land(lake, write(2, DAY_1, body("b")), write(3, DAY_2, "<made-up error page>"))
-    with pytest.raises(JOB_FAILURES, match="Corrupt line: <made-up"):
+    with pytest.raises(ValueError, match="Corrupt line: <made-up"):
         convert(lake.raw, lake.columnar, strict=True)
     assert values(lake.columnar.read(), "entry_id") == ["a"]
 
@@ -79,9 +81,9 @@ def test_a_declared_schema_replaces_inference(lake):
     assert "other" not in lake.columnar.read().columns
 
 
-def test_each_day_can_keep_the_schema_that_it_alone_shows(spark, lake):
+def test_each_day_has_the_schema_that_it_alone_shows(spark, lake):
     land(lake, write(1, DAY_1, body("a", rate=5)), write(2, DAY_2, body("b", rate=1.5)))
-    convert_each_day(lake.raw, lake.columnar)
+    convert(lake.raw, lake.columnar)
     stored = [spark.read.parquet(lake.columnar.day_folder(day).uri) for day in (DAY_1, DAY_2)]
     assert [dict(day.dtypes)["rate"] for day in stored] == ["bigint", "double"]
     assert values(lake.columnar.read(), "rate") == [1.5, 5.0]
@@ -90,7 +92,7 @@ def test_each_day_can_keep_the_schema_that_it_alone_shows(spark, lake):
 def test_mixed_types_can_be_kept_apart_as_variants(spark):
     lake = Lake.scratch(spark, keep_variants=True)
     land(lake, write(1, DAY_1, '[{"x":12},{"x":"12"}]'), write(2, DAY_2, '{"x":[true]}'))
-    convert_each_day(lake.raw, lake.columnar)
+    convert(lake.raw, lake.columnar)
     stored = lake.columnar.read().select(F.to_json("x").alias("x"))
     assert values(stored, "x") == ['"12"', "12", "[true]"]
 
@@ -126,6 +128,13 @@ def test_work_folders_lie_in_the_shared_checkpoint_folder(spark):
     assert folder.uri.startswith(Folder.at(spark, shared).uri + "/")
 
 
+def test_copies_for_lazy_results_end_with_the_application(spark):
+    own = application_folder(spark)
+    (copy,) = materialize(spark.range(1).coalesce(1)).inputFiles()
+    assert Folder.at(spark, copy).uri.startswith(own.uri + "/")
+    assert own.file_system.cancelDeleteOnExit(own.path) and own.file_system.deleteOnExit(own.path)
+
+
 def test_a_scratch_table_removes_what_it_wrote(spark):
     with ScratchTable() as table:
         first = table.save(spark.range(3))
