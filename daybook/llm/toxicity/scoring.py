@@ -60,15 +60,16 @@ def train_toxicity(
         .toArrow()
         .sort_by([("label", "ascending"), ("place", "ascending")])
     )
-    return fit(sample["text"].combine_chunks(), sample["label"].to_numpy() == 1, options)
+    odds = (counts.get(1, 0) + 1) / (counts.get(0, 0) + 1)
+    return fit(sample["text"].combine_chunks(), sample["label"].to_numpy() == 1, odds, options)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "text") -> DataFrame:
     """Add ``score``, from 0 to 1, to every row, without a shuffle. It depends on the text alone.
 
-    All overlapping windows of a text of any length are scored, and the worst one counts. A text
-    without words, null and empty ones included, scores 0. Repeated rows are each scored, and an
-    empty table stays empty. The model's size is bounded by the options it was trained with.
+    All overlapping windows of a text are scored, at any length that fits a task, and the worst one
+    counts. A text without words, null and empty ones included, scores 0. Repeated rows are each
+    scored, and an empty table stays empty. The training options bound the model that is broadcast.
     """
     ship_library(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)

@@ -31,7 +31,7 @@ class TrainingOptions:
     sample_bytes: int = 6 << 20
     frequent_words: int = 200
     telling_inputs: int = 4_000
-    min_association: float = 20.0
+    min_association: float = 14.0
     embedding_size: int = 8
     hidden_size: int = 12
     rounds: int = 4
@@ -43,8 +43,13 @@ class TrainingOptions:
     seed: int = 0
 
 
-def fit(texts: pa.Array, labels: np.ndarray, options: TrainingOptions) -> ToxicityModel:
-    """Train on a sample. Without words under both labels, every text gets about the same score."""
+def fit(
+    texts: pa.Array, labels: np.ndarray, toxic_odds: float, options: TrainingOptions
+) -> ToxicityModel:
+    """Train on a sample, and shift the scores to the ``toxic_odds`` of all labelled documents.
+
+    Without words under both labels, every text gets the same score.
+    """
     random = np.random.default_rng(options.seed)
     parameters = initial_parameters(options.embedding_size, options.hidden_size, random)
     chosen = _without_near_copies(Words.of(texts), labels)
@@ -72,6 +77,8 @@ def fit(texts: pa.Array, labels: np.ndarray, options: TrainingOptions) -> Toxici
             if round_number:
                 batch[: 3 * quarter] = worst[docs[: 3 * quarter]]
             trainer.learn(windows[batch], targets)
+    # Among the worst windows of a batch there were two clean ones for each toxic one.
+    parameters["output_bias"] += math.log(2 * toxic_odds)
     return model
 
 
