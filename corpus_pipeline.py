@@ -5,6 +5,8 @@ sets ``documents``, ``labels`` and ``benchmark``. Its result is written as Parqu
 stage reads it from there. All stages but the last return the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.llm.columns import whole_row
@@ -12,8 +14,9 @@ from daybook.llm.decontamination import decontaminate
 from daybook.llm.jaccard_join import drop_near_duplicates
 from daybook.llm.mixing import mix_sources
 from daybook.llm.queries import N_SHARDS, training_labels
-from daybook.llm.sharding import ShardTable, assign_shards
+from daybook.llm.sharding import ShardTable, assign_shards, write_shards
 from daybook.llm.toxicity.scoring import drop_toxic, train_toxicity
+from daybook.session import start_session
 from daybook.sources.datasets import read_dataset
 from daybook.sources.scratch import ScratchTable
 
@@ -68,3 +71,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = table.save(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and write one folder of Parquet for each shard."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the shards")
+    args = parser.parse_args()
+    docs = run(start_session("corpus pipeline"), args.data_dir)
+    write_shards(docs, ShardTable.even(N_SHARDS), args.output)
+
+
+if __name__ == "__main__":
+    main()
