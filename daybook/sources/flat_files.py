@@ -3,11 +3,12 @@
 Single-user loads commonly write this layout. These readers bring it into the zones.
 """
 
+from codecs import BOM_UTF8
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from contextlib import suppress
+from contextlib import closing, suppress
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,16 +27,23 @@ def read_day_files(
     """Raw objects from the files ``<location>/<day>.json`` of ``days``, or of all days.
 
     Each line is a body of its own, so a large file is split over many tasks. ``whole_files``
-    makes each file one body, which pretty-printed JSON needs.
+    makes each file one body, which pretty-printed JSON needs. A file that begins with a byte order
+    mark is always one body, because reading it by lines would drop the mark.
     """
-    paths = list(_paths_by_day(spark, location, ".json", days).values())
-    key = F.col("_metadata.file_path")
-    return spark.read.text(paths, wholetext=whole_files).select(
-        key.alias("object_key"),
-        F.col("_metadata.file_modification_time").alias("fetched_at"),
-        F.col("value").alias("body"),
-        key_day(key).alias("load_day"),
-    )
+
+    def read(is_whole: bool, paths: list[str]) -> DataFrame:
+        key = F.col("_metadata.file_path")
+        return spark.read.text(paths, wholetext=is_whole).select(
+            key.alias("object_key"),
+            F.col("_metadata.file_modification_time").alias("fetched_at"),
+            F.col("value").alias("body"),
+            key_day(key).alias("load_day"),
+        )
+
+    by_framing = defaultdict(list)
+    for path in _paths_by_day(spark, location, ".json", days).values():
+        by_framing[whole_files or _has_byte_order_mark(Folder.at(spark, path))].append(path)
+    return reduce(DataFrame.union, [read(*group) for group in by_framing.items()])
 
 
 def read_day_parquet(
@@ -78,6 +86,11 @@ def list_days(
     return paths, others
 
 
+def _has_byte_order_mark(file: Folder) -> bool:
+    with closing(file.file_system.open(file.path)) as stream:
+        return all(stream.read() == byte for byte in BOM_UTF8)
+
+
 def _paths_by_day(
     spark: SparkSession, location: str, extension: str, days: Iterable[Day] | None
 ) -> dict[date, str]:
