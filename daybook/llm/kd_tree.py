@@ -16,7 +16,8 @@ import numpy as np
 
 from daybook.llm.arrays import runs
 
-NO_SCORE = np.iinfo(np.int64).min
+MAX_SCORE = 2**63 - 1
+NO_SCORE = -MAX_SCORE - 1
 
 
 class Metric(NamedTuple):
@@ -108,7 +109,7 @@ class KdTree:
         return cls(**np.load(io.BytesIO(content)))
 
     def to_bytes(self) -> bytes:
-        narrowest = np.min_scalar_type(-int(np.abs(self.points).max()) - 1)
+        narrowest = np.min_scalar_type(max(-_magnitude(self.points) - 1, NO_SCORE))
         content = io.BytesIO()
         np.savez(content, **{**vars(self), "points": self.points.astype(narrowest)})
         return content.getvalue()
@@ -121,7 +122,7 @@ class KdTree:
         queries, low, high = (part.astype(exact_type) for part in (queries, self.low, self.high))
 
         def entry(node: int, active: np.ndarray) -> tuple:
-            bounds = metric.bound(queries[active], low[node], high[node]).astype(np.int64)
+            bounds = _as_scores(metric.bound(queries[active], low[node], high[node]))
             return -int(bounds.max()), node, active, bounds
 
         frontier, n_scored = [entry(0, np.arange(len(queries)))], 0
@@ -136,7 +137,7 @@ class KdTree:
                 continue
             leaf = slice(*self.ranges[node])
             ids, points = self.ids[leaf], self.points[leaf].astype(exact_type)
-            scores = metric.scores(queries[active], points).astype(np.int64)
+            scores = _as_scores(metric.scores(queries[active], points))
             is_other = ids != query_ids[active, None]
             row, column = np.nonzero(leaders.would_admit(active[:, None], scores, ids) & is_other)
             leaders.admit(active[row], scores[row, column], ids[column])
@@ -144,11 +145,23 @@ class KdTree:
         return n_scored
 
 
-def _beats(scores: np.ndarray, ids: np.ndarray, others: np.ndarray, other_ids: np.ndarray):
-    return (scores > others) | ((scores == others) & (ids < other_ids))
+def _beats(
+    scores: np.ndarray, ids: np.ndarray, other_scores: np.ndarray, other_ids: np.ndarray
+) -> np.ndarray:
+    return (scores > other_scores) | ((scores == other_scores) & (ids < other_ids))
 
 
 def _fastest_exact_type(queries: np.ndarray, points: np.ndarray) -> type:
-    """Doubles multiply much faster than integers, and are exact while all sums stay below 2**53."""
-    largest = int(np.abs(queries).max()) + int(np.abs(points).max())
-    return np.float64 if largest**2 * points.shape[1] < 2**53 else np.int64
+    """Doubles multiply fastest, and are exact below 2**53. Python's integers always are."""
+    greatest_sum = (_magnitude(queries) + _magnitude(points)) ** 2 * points.shape[1]
+    if greatest_sum < 2**53:
+        return np.float64
+    return np.int64 if greatest_sum <= MAX_SCORE else object
+
+
+def _magnitude(values: np.ndarray) -> int:
+    return max(-int(values.min()), int(values.max()))
+
+
+def _as_scores(sums: np.ndarray) -> np.ndarray:
+    return (sums.clip(-MAX_SCORE, MAX_SCORE) if sums.dtype == object else sums).astype(np.int64)

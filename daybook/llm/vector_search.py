@@ -21,16 +21,15 @@ from daybook.llm.shipping import ship_library
 from daybook.operators.names import column_named
 from daybook.sources.scratch import ScratchTable, materialize
 
-_MAX_SQUARED_LENGTH = 2.0**60
 _RESULTS = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 
 
 def quantize(vector: Column, scale: int) -> Column:
-    """``floor(scale * x)`` for each component; null for one that is null, not finite or too big."""
+    """``floor(scale * x)`` for each component; null for one that is not finite."""
 
     def rounded_down(component: Column) -> Column:
         scaled = component.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled))
+        return F.when(F.abs(scaled) < math.inf, F.floor(scaled))
 
     return F.transform(vector, rounded_down)
 
@@ -53,10 +52,10 @@ def top_k(
     at 1, ties go to the smaller id, and a query never finds its own id. A task holds one shard of
     about ``shard_rows`` vectors and one block of about ``block_rows`` queries.
 
-    A row takes no part if its id, its vector or a component is null, or if the vector is so long
-    (2**30) that a score might not fit 64 bits. Vectors with fewer components, empty ones too, are
-    filled up with zeros. Rows that share an id count once, with the least of their vectors. If
-    either table is empty, so is the result.
+    A row takes no part if its id, its vector or a component is null. A score beyond 64 bits counts
+    as the nearest that fits. Vectors with fewer components, empty ones too, are filled up with
+    zeros. Rows that share an id count once, with the least of their vectors. If either table is
+    empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -89,8 +88,7 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
         column_named(id_col).cast("long").alias("id"),
         column_named(vector_col).cast("array<long>").alias("vector"),
     )
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    usable = rows.where(F.col("id").isNotNull() & (squared_length < _MAX_SQUARED_LENGTH))
+    usable = rows.where(F.col("id").isNotNull() & F.forall("vector", F.isnotnull))
     return usable.groupBy("id").agg(F.min("vector").alias("vector"))
 
 

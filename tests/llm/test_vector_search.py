@@ -41,7 +41,7 @@ def test_results_match_brute_force_across_shards(spark, metric, reach):
     chance = random.Random(reach)
     rows = [(n, [chance.randint(-reach, reach) for _ in range(3)]) for n in range(-50, 200)]
     rows += [(n, [1, 1, 1]) for n in range(200, 330)] + [(330, []), (335, [2]), (340, [0, 0, 0, 1])]
-    ignored = [rows[0], (None, [1, 1, 1]), (400, None), (405, [1, None, 1]), (410, [2**40])]
+    ignored = [rows[0], (None, [1, 1, 1]), (400, None), (405, [1, None, 1])]
     vectors = table(spark, rows + ignored)
     sizes = {"shard_rows": 70, "block_rows": 9, "leaf_size": 4}
     found = top_k(vectors.where("vec_id % 5 = 0"), vectors, 6, metric, **sizes)
@@ -56,9 +56,15 @@ def test_with_few_candidates_all_are_returned(spark, n_rows):
     assert sorted(map(tuple, found.collect())) == brute_force(rows, rows, 10, INNER_PRODUCT)
 
 
+def test_huge_components_give_exact_scores_as_far_as_they_fit(spark):
+    vectors = table(spark, [(1, [2**61 + 1, 1]), (2, [3, -1]), (3, [-(2**63), 0])])
+    found = top_k(vectors.where("vec_id = 1"), vectors)
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 2, 3 * 2**61 + 2), (1, 2, 3, 1 - 2**63)]
+
+
 def test_quantizing_rounds_down_and_refuses_what_is_not_finite(spark):
-    rows = table(spark, [(1, [0.5, -0.0001, math.nan, -math.inf, None, 1e30])], "FLOAT")
-    assert rows.select(quantize(F.col("embedding"), 1024)).first()[0] == [512, -1, *[None] * 4]
+    rows = table(spark, [(1, [0.5, -0.0001, math.nan, -math.inf, None])], "FLOAT")
+    assert rows.select(quantize(F.col("embedding"), 1024)).first()[0] == [512, -1, *[None] * 3]
 
 
 def test_boxes_and_a_propagated_floor_save_work():
