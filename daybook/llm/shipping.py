@@ -1,7 +1,9 @@
 """Making the library importable in the Python workers of a cluster."""
 
 import io
+import threading
 import zipfile
+from contextlib import closing
 from pathlib import Path
 from weakref import WeakSet
 
@@ -12,23 +14,27 @@ from daybook.sources.scratch import new_work_folder
 
 _LIBRARY = Path(__file__).resolve().parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
+_lock = threading.Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Hand the library's source to all present and future executors, once per application."""
-    context = spark.sparkContext
-    is_shipped_archive = not _LIBRARY.is_dir()
-    if context in _supplied or is_shipped_archive:
-        return
+    """Hand the library's source to all present and future executors, once per application.
+
+    A library that is imported from an archive came with ``--py-files``, and is there already.
+    """
+    with _lock:
+        if spark.sparkContext in _supplied or not _LIBRARY.is_dir():
+            return
+        target = new_work_folder(spark) / f"{_LIBRARY.name}-source.zip"
+        with closing(target.file_system.create(target.path)) as stream:
+            stream.write(_zipped_source())
+        spark.sparkContext.addPyFile(target.uri)
+        _supplied.add(spark.sparkContext)
+
+
+def _zipped_source() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for source in sorted(_LIBRARY.rglob("*.py")):
             archive.writestr(source.relative_to(_LIBRARY.parent).as_posix(), source.read_bytes())
-    target = new_work_folder(spark) / f"{_LIBRARY.name}-source.zip"
-    stream = target.file_system.create(target.path)
-    try:
-        stream.write(content.getvalue())
-    finally:
-        stream.close()
-    context.addPyFile(target.uri)
-    _supplied.add(context)
+    return content.getvalue()

@@ -1,7 +1,7 @@
 """Fitting the network to labels of whole documents.
 
 A toxic document has at least one toxic window, and a clean one has none. Training starts on windows
-drawn at random. In each later round the model so far picks every document's worst window: in toxic
+drawn at random. In each later epoch the model so far picks every document's worst window: in toxic
 documents those are the examples, and in clean ones they are the mistakes to unlearn.
 """
 
@@ -34,8 +34,8 @@ class TrainingOptions:
     min_association: float = 14.0
     embedding_size: int = 8
     hidden_size: int = 12
-    rounds: int = 4
-    steps_per_round: int = 100
+    epochs: int = 4
+    steps_per_epoch: int = 100
     batch_windows: int = 128
     learning_rate: float = 0.01
     input_dropout: float = 0.2
@@ -67,14 +67,14 @@ def fit(
     toxic, clean = np.flatnonzero(labels), np.flatnonzero(~labels)
     quarter = options.batch_windows // 4
     targets = np.repeat(np.float32([1, 0]), [quarter, 3 * quarter])
-    for round_number in range(options.rounds):
-        if round_number:
+    for epoch in range(options.epochs):
+        if epoch:
             by_score = np.lexsort((-trainer.logits(windows), arrays.spread(n_windows)[0]))
             worst = by_score[first_window[:-1]]
-        for _ in range(options.steps_per_round):
+        for _ in range(options.steps_per_epoch):
             docs = np.append(random.choice(toxic, quarter), random.choice(clean, 3 * quarter))
             batch = first_window[docs] + random.integers(n_windows[docs])
-            if round_number:
+            if epoch:
                 batch[: 3 * quarter] = worst[docs[: 3 * quarter]]
             trainer.learn(windows[batch], targets)
     # Among the worst windows of a batch there were two clean ones for each toxic one.

@@ -35,7 +35,7 @@ def model(spark):
     rows = [(n, made_up_text(chance, chance.randrange(5, 90), n % 4 == 0)) for n in range(400)]
     rows += [rows[0], (None, "no id"), (400, None), (401, ""), (402, "no label"), (403, "odd")]
     labels = [(n, int(n % 4 == 0)) for n in range(402)] + [(0, 0), (None, 1), (402, None), (403, 7)]
-    options = TrainingOptions(steps_per_round=30)
+    options = TrainingOptions(steps_per_epoch=30)
     return train_toxicity(documents(spark, rows), label_table(spark, labels), options)
 
 
