@@ -165,7 +165,7 @@ def _open_lake(spark: SparkSession, args: Arguments) -> Lake:
     warehouse.register_stored_tables()
     return replace(
         lake,
-        raw=RawZone(spark, args.raw or lake.raw.folder.uri),
+        raw=RawZone(spark, args.raw or lake.raw.folder.uri, args.raw_compression),
         columnar=ColumnarZone(spark, args.columnar or lake.columnar.folder.uri, args.keep_variants),
         warehouse=warehouse,
         bronze_name=args.table,
@@ -268,6 +268,7 @@ def _lake_options() -> argparse.ArgumentParser:
     options.add_argument("--lake", required=True, help="the location of all stores")
     for store in ("raw", "columnar", "warehouse"):
         options.add_argument(f"--{store}", help=f"default: <lake>/{store}")
+    options.add_argument("--raw-compression", default="none", help="a codec such as gzip")
     options.add_argument("--table", default=BRONZE_TABLE, help="default: %(default)s")
     options.add_argument("--catalog", default="spark_catalog", help="default: %(default)s")
     options.add_argument("--provider", help="the catalog's table format, such as iceberg")

@@ -119,13 +119,15 @@ class RawZone(Zone):
 
     A line holds one body as a string, beside where it came from. Malformed JSON and line breaks
     therefore come back byte for byte, and millions of small bodies share a few splittable files.
+    With a ``compression`` such as ``gzip`` new files are smaller, and each is read by one task.
     """
 
     file_format = "json"
     options = {"mode": "FAILFAST", **MICROSECOND_INSTANTS, **ANY_STRING_LENGTH}
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
+    def __init__(self, spark: SparkSession, location: str, compression: str = "none") -> None:
         super().__init__(spark, location, RAW_OBJECTS)
+        self.options = {**self.options, "compression": compression}
 
 
 class ColumnarZone(Zone):

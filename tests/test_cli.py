@@ -27,7 +27,8 @@ def test_a_load_with_a_failed_day_publishes_the_rest_and_says_so(run, lake, reco
 
 
 def test_the_three_steps_can_run_as_separate_commands(spark, run, lake, recorded, tmp_path):
-    assert run("extract", DAY_1, "--responses", recorded) == 0
+    assert run("extract", DAY_1, "--responses", recorded, "--raw-compression", "gzip") == 0
+    assert lake.raw.day_folder(DAY_1).any_data_file().endswith(".json.gz")
     assert run("convert", DAY_1) == 0
     assert run("publish") == 0
     assert run("sql", f"SELECT entry_id FROM {lake.bronze.name}", "--output", tmp_path / "out") == 0
