@@ -6,6 +6,7 @@ instants stay text, a field that is always null or has several types is a string
 that never has a field is left out. Three rules keep values from changing on their way:
 
 - The fields in ``TEXT_PATHS`` are strings whatever they hold; a non-string is its own JSON text.
+  With ``keep_variants`` they are variants as soon as they hold one.
 - Where the objects and arrays that lead to them mix with other types, they are variants, so that
   no string is ever mistaken for one.
 - Where some number has more digits than a double holds, numbers are decimals in place of doubles.
@@ -52,8 +53,10 @@ class Observed(NamedTuple):
         """The schema under which the records are read and stored."""
 
         def settled(seen: DataType, path: tuple) -> DataType:
-            if path in text_paths or isinstance(seen, NullType):
+            if isinstance(seen, (NullType, StringType)):
                 return StringType()
+            if path in text_paths:
+                return VariantType() if keep_variants else StringType()
             if isinstance(seen, StructType):
                 fields = [StructField(f.name, settled(f.dataType, (*path, f.name))) for f in seen]
                 return StructType([field for field in fields if field.dataType != StructType()])
