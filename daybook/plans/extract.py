@@ -30,6 +30,8 @@ from daybook.sources.zones import RawZone, arrange_by_day
 
 logger = logging.getLogger(__name__)
 
+_REPORTED_CHARACTERS = 2_000
+
 # Gives the responses for some days, from the service or from a table of recorded ones.
 ResponseSource = Callable[[list[date]], DataFrame]
 
@@ -70,7 +72,8 @@ def judge_runs(responses: DataFrame, strict: bool = False) -> list[Run]:
 
     With ``strict``, a failed run raises ``ResponseError`` instead.
     """
-    failure = F.when(~is_accepted(), F.struct("status", failure_message().alias("message")))
+    message = F.substring(failure_message(), 1, _REPORTED_CHARACTERS).alias("message")
+    failure = F.when(~is_accepted(), F.struct("status", message))
     # The maximum of a text needs a sort. Grouping by it first keeps the bodies out of that sort.
     verdicts = (
         responses.groupBy("load_day", "run_no", failure.alias("failure"))
