@@ -5,11 +5,12 @@ several times, so each block packs all that it has for one destination into a si
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from numpy.typing import DTypeLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,10 +25,15 @@ _ROW_BYTES = 32
 
 
 class Packets:
-    """A kind of record, as rows of a ``target``, an ``origin`` and one packed array per field."""
+    """A kind of record, as rows of a ``target``, an ``origin`` and one packed array per field.
 
-    def __init__(self, **fields: DTypeLike) -> None:
+    The field named ``compressed`` goes through Zstandard, which shrinks text much more than the
+    codec that Spark uses for shuffles by default.
+    """
+
+    def __init__(self, compressed: str | None = None, **fields: DTypeLike) -> None:
         self._fields = {name: np.dtype(dtype) for name, dtype in fields.items()}
+        self._compressed = compressed
         self.schema = "target INT, origin INT, " + ", ".join(f"{name} BINARY" for name in fields)
 
     def pack(self, origin: int, targets: np.ndarray, records: Mapping[str, np.ndarray]) -> pa.Table:
@@ -43,19 +49,28 @@ class Packets:
             content = records[name][order].astype(dtype.base, copy=False).ravel()
             buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
             packed = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers)
+            if name == self._compressed:
+                packed = _mapped(zstandard.ZstdCompressor(1).compress, packed)
             columns[name] = packed.cast(pa.binary())
         return pa.table(columns)
 
     def unpack(self, rows: pa.Table) -> dict[str, np.ndarray]:
         """The fields and the ``origin`` of all records; rows of another kind are passed over."""
-        records = {}
+        rows, records = rows.select(["origin", *self._fields]).drop_null(), {}
         for name, dtype in self._fields.items():
-            content, offsets = flat_bytes(rows[name].fill_null(b""))
+            packed = rows[name]
+            if name == self._compressed:
+                packed = _mapped(zstandard.ZstdDecompressor().decompress, packed)
+            content, offsets = flat_bytes(packed)
             records[name] = content.view(dtype.base).reshape(-1, *dtype.shape)
         records["origin"] = np.repeat(rows["origin"].to_numpy(), np.diff(offsets) // dtype.itemsize)
         return records
 
 
+def _mapped(function: Callable[[bytes], bytes], values: pa.Array | pa.ChunkedArray) -> pa.Array:
+    return pa.array([function(value.as_py()) for value in values], pa.large_binary())
+
+
 FINGERPRINTS = Packets(remainder="<u4", occurrences="<u4")
 
 

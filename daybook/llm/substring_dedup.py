@@ -111,8 +111,14 @@ class _Layout:
 
     @cached_property
     def pieces(self) -> blocks.Packets:
-        content = ("u1", self.piece_bytes)
-        return blocks.Packets(content=content, n_windows="u1", lane="u1", owner="<i8", number="<u4")
+        return blocks.Packets(
+            compressed="content",
+            content=("u1", self.piece_bytes),
+            n_windows="u1",
+            lane="u1",
+            owner="<i8",
+            number="<u4",
+        )
 
 
 class _Pieces(NamedTuple):
