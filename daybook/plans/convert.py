@@ -62,7 +62,8 @@ def convert_into_days(
 ) -> None:
     """Make ``days`` hold the rows of ``objects``, and the ``surviving`` ones of their stored rows.
 
-    Only ``objects`` are parsed. A day's schema widens by what its own objects need.
+    Only ``objects``, which should be arranged by day, are parsed. A day's schema widens by what
+    its own objects need.
     """
     fresh, stored = _schemas_by_day(objects, columnar), columnar.schemas(days)
     alike = defaultdict(list)
@@ -72,9 +73,8 @@ def convert_into_days(
     def rewrite(inferred: StructType, before: str | None, its_days: list[date]) -> None:
         parts = [read_inferred(_traced(on_days(objects, its_days)), inferred)]
         if before is not None:
-            parts.insert(0, surviving(columnar.read(its_days)))
-        rows = union_drifted(parts, columnar.keep_variants)
-        columnar.replace_days(arrange_by_day(rows), its_days)
+            parts.insert(0, arrange_by_day(surviving(columnar.read(its_days))))
+        columnar.replace_days(union_drifted(parts, columnar.keep_variants), its_days)
 
     concurrently(columnar.spark, [partial(rewrite, *key, group) for key, group in alike.items()])
 

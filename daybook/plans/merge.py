@@ -89,7 +89,7 @@ def _replace_scope_days(lake: Lake, responses: DataFrame, good: DataFrame) -> li
     chosen = good.groupBy(*SCOPE_DAY).agg(F.max("run_no").alias("run_no"))
     with ScratchTable() as pages:
         objects = raw_objects.from_responses(responses.join(chosen, FETCH_KEY, "left_semi"))
-        objects = pages.save(objects)
+        objects = pages.save(arrange_by_day(objects))
         replaced = splittable(chosen.select(*SCOPE_DAY))
         _land(lake, objects, replaced, days)
         convert_into_days(objects, lake.columnar, days, partial(outside_scopes, replaced))
@@ -103,6 +103,5 @@ def _land(lake: Lake, objects: DataFrame, replaced: DataFrame, days: list[date])
     """
     only_parquet = set(lake.columnar.days()) - set(lake.raw.days())
     if days := [day for day in days if day not in only_parquet]:
-        kept = lake.raw.read(days).join(replaced, SCOPE_DAY, "left_anti")
-        merged = kept.unionByName(on_days(objects, days), allowMissingColumns=True)
-        lake.raw.write_days(arrange_by_day(merged))
+        kept = arrange_by_day(lake.raw.read(days).join(replaced, SCOPE_DAY, "left_anti"))
+        lake.raw.write_days(kept.unionByName(on_days(objects, days), allowMissingColumns=True))

@@ -1,5 +1,7 @@
 """Recurring loads that convert only what is new."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,10 +9,10 @@ from daybook.operators.fields import text_at
 from daybook.operators.filters import days_of
 from daybook.plans.convert import SOURCE, convert, convert_into_days
 from daybook.sources import raw_objects
-from daybook.sources.keyed_writes import upsert
 from daybook.sources.scratch import ScratchTable
-from daybook.sources.zones import ColumnarZone, RawZone
+from daybook.sources.zones import ColumnarZone, RawZone, arrange_by_day
 from daybook.streaming.arrivals import process_available
+from daybook.threads import concurrently
 
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -25,17 +27,15 @@ def load_new_writes(
     """
 
     def apply_batch(batch: DataFrame) -> None:
-        with ScratchTable() as offered, ScratchTable() as current:
-            objects = offered.save(raw_objects.from_writes(batch))
-            keys = objects.select(F.col("object_key").alias("_written"))
-
-            def from_other_objects(rows: DataFrame) -> DataFrame:
-                source = text_at(rows, f"{SOURCE}.object_key")
-                return rows.join(keys, source == F.col("_written"), "left_anti")
-
-            if days := upsert(raw, objects, ["load_day", "object_key"], "put_id"):
-                written = raw.read(days).join(keys, F.expr("object_key = _written"), "left_semi")
-                convert_into_days(current.save(written), columnar, days, from_other_objects)
+        with ScratchTable() as offered, ScratchTable() as outdated:
+            objects = offered.save(arrange_by_day(raw_objects.from_writes(batch)))
+            days = days_of(objects)
+            if not set(days).isdisjoint(raw.days()):
+                overtaken = outdated.save(_overtaken_keys(objects, raw.read(days)))
+                objects = objects.join(overtaken, "object_key", "left_anti")
+                days = days_of(objects)
+            if days:
+                _replace_objects(objects, days, raw, columnar)
 
     process_available(writes, checkpoint, apply_batch)
 
@@ -55,3 +55,27 @@ def convert_new_days(raw: RawZone, columnar: ColumnarZone, checkpoint: str) -> N
     day = F.regexp_extract("path", r".*/load_day=([^/]*)/", 1).try_cast("date")
     landed = files.select(day.alias("load_day")).dropna()
     process_available(landed, checkpoint, lambda batch: convert(raw, columnar, days_of(batch)))
+
+
+def _overtaken_keys(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The keys of which a later write is stored. A repeated batch has none, and so can finish."""
+    stored = stored.select("object_key", F.col("put_id").alias("stored_id"))
+    return offered.join(stored, "object_key").where("stored_id > put_id").select("object_key")
+
+
+def _replace_objects(
+    objects: DataFrame, days: list[date], raw: RawZone, columnar: ColumnarZone
+) -> None:
+    keys = objects.select(F.col("object_key").alias("_written"))
+
+    def from_others(rows: DataFrame, key_path: str = f"{SOURCE}.object_key") -> DataFrame:
+        return rows.join(keys, text_at(rows, key_path) == F.col("_written"), "left_anti")
+
+    kept = arrange_by_day(from_others(raw.read(days), "object_key"))
+    concurrently(
+        raw.spark,
+        [
+            lambda: raw.write_days(kept.unionByName(objects, allowMissingColumns=True)),
+            lambda: convert_into_days(objects, columnar, days, from_others),
+        ],
+    )

@@ -132,6 +132,19 @@ def test_a_new_object_does_not_touch_other_days(spark, lake, tmp_path):
     assert values(lake.columnar.read([DAY_2]), "entry_id") == ["b", "c"]
 
 
+def test_an_object_that_reached_only_the_raw_zone_is_converted_after_a_restart(
+    spark, lake, tmp_path, monkeypatch
+):
+    inbox = Inbox(spark, f"{tmp_path}/inbox", OBJECT_WRITES)
+    inbox.deliver(frame(spark, "raw_objects", [write(1, DAY_1, body("a"))]))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.delattr(Zone, "replace_days")
+        load_new_writes(inbox.stream(), lake.raw, lake.columnar, f"{tmp_path}/checkpoint")
+    assert (lake.raw.days(), lake.columnar.days()) == ([DAY_1], [])
+    load_new_writes(inbox.stream(), lake.raw, lake.columnar, f"{tmp_path}/checkpoint")
+    assert values(lake.columnar.read(), "entry_id") == ["a"] and lake.raw.read().count() == 1
+
+
 @pytest.mark.parametrize("cut", [1, 2])
 def test_values_do_not_depend_on_how_arrivals_are_cut(spark, lake, tmp_path, cut):
     inbox = Inbox(spark, f"{tmp_path}/inbox", OBJECT_WRITES)
