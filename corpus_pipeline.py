@@ -2,7 +2,8 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the data
 sets ``documents``, ``labels`` and ``benchmark``. Its result is written as Parquet, and the next
-stage reads it from there. All stages but the last return the columns that they were given.
+stage reads it from there. All stages but the last return the columns that they were given, extra
+ones of any name included. Every stage works on whole texts, and gives no rows for an empty table.
 """
 
 import argparse
