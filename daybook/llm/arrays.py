@@ -10,6 +10,9 @@ _GOLDEN = 0x9E3779B97F4A7C15
 _MIX_1 = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_2 = np.uint64(0x94D049BB133111EB)
 
+# Hashing this many values at a time keeps its temporary arrays small, and in the cache.
+_CACHED_VALUES = 1 << 15
+
 
 def flat_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null ``texts`` end to end, and the offsets at which they start and stop."""
@@ -77,19 +80,30 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each non-empty ``data[start:stop]``, taken eight bytes at a time."""
-    lengths = stops - starts
-    n_chunks = (lengths + 7) >> 3
-    span, chunk = spread(n_chunks)
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     eight_bytes = np.ndarray(len(data), "<u8", padded, strides=(1,))
-    left = (lengths[span] - 8 * chunk).astype(np.uint64)
-    content = eight_bytes[starts[span] + 8 * chunk] << (64 - 8 * np.minimum(left, 8))
-    terms = scramble(content + left * _MIX_1)
-    return np.add.reduceat(terms, offsets_of(n_chunks)[:-1])
+    hashes = np.empty(len(starts), np.uint64)
+    for first in range(0, len(starts), _CACHED_VALUES):
+        part = slice(first, first + _CACHED_VALUES)
+        lengths = stops[part] - starts[part]
+        n_chunks = (lengths + 7) >> 3
+        span, chunk = spread(n_chunks)
+        left = (lengths[span] - 8 * chunk).astype(np.uint64)
+        content = eight_bytes[starts[part][span] + 8 * chunk] << (64 - 8 * np.minimum(left, 8))
+        hashes[part] = np.add.reduceat(scramble(content + left * _MIX_1), offsets_of(n_chunks)[:-1])
+    return hashes
 
 
 def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
-    """A polynomial hash of every ``width`` consecutive values, by doubling the width."""
+    """A polynomial hash of every ``width`` consecutive values."""
+    hashes = np.empty(max(len(values) - width + 1, 0), np.uint64)
+    for first in range(0, len(hashes), _CACHED_VALUES):
+        stretch = values[first : first + _CACHED_VALUES + width - 1]
+        hashes[first : first + _CACHED_VALUES] = _hash_by_doubling(stretch, width)
+    return hashes
+
+
+def _hash_by_doubling(values: np.ndarray, width: int) -> np.ndarray:
     single = values.astype(np.uint64)
     hashes, covered = single, 1
     for bit in f"{width:b}"[1:]:

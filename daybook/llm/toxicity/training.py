@@ -149,14 +149,17 @@ def _without_near_copies(words: Words, labels: np.ndarray) -> np.ndarray:
     return chosen[is_first]
 
 
+def _texts_per_word(words: Words, is_counted: np.ndarray) -> np.ndarray:
+    counts = np.zeros(len(words.hashes))
+    for text in np.flatnonzero(is_counted):
+        counts[np.unique(words.tokens[words.offsets[text] : words.offsets[text + 1]])] += 1
+    return counts
+
+
 def _choose_vocabulary(words: Words, labels: np.ndarray, options: TrainingOptions) -> Vocabulary:
-    n_distinct = len(words.hashes)
-    text = arrays.spread(np.diff(words.offsets))[0]
-    uses = np.sort(text << 32 | words.tokens)
-    uses = uses[arrays.starts_run(uses)]
-    word, is_toxic = uses & 0xFFFFFFFF, labels[uses >> 32]
-    in_all, in_toxic = np.bincount(word, None, n_distinct), np.bincount(word, is_toxic, n_distinct)
-    toxic_share = (is_toxic.sum() + 1) / (len(is_toxic) + 2)
+    in_toxic = _texts_per_word(words, labels)
+    in_all = in_toxic + _texts_per_word(words, ~labels)
+    toxic_share = (in_toxic.sum() + 1) / (in_all.sum() + 2)
 
     def telling(n_toxic: np.ndarray, n_all: np.ndarray) -> np.ndarray:
         observed = np.stack([n_toxic, n_all - n_toxic])
