@@ -39,17 +39,18 @@ def convert(
     A day without rows writes nothing and keeps the Parquet that it has. A declared ``schema``
     saves the inference pass. With ``strict``, a corrupt line fails the job before any day changes.
     """
+    objects = raw.read(days)
     if strict:
-        _refuse_corrupt_lines(raw.read(days))
+        _refuse_corrupt_lines(objects)
     if schema is not None:
-        columnar.write_days(read_declared(_traced(raw.read(days)), schema))
+        columnar.write_days(read_declared(_traced(objects), schema))
         return
 
     def write(inferred: StructType, its_days: list[date]) -> None:
         columnar.write_days(read_inferred(_traced(raw.read(its_days)), inferred))
 
     days_by_schema = defaultdict(list)
-    for day, inferred in _schemas_by_day(raw.read(days), columnar).items():
+    for day, inferred in _schemas_by_day(objects, columnar).items():
         days_by_schema[inferred].append(day)
     concurrently(raw.spark, [partial(write, *group) for group in days_by_schema.items()])
 
