@@ -19,7 +19,7 @@ from daybook.llm.arrays import flat_bytes, runs
 from daybook.llm.columns import utf8_of
 from daybook.operators.names import column_named
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 
 _ROW_BYTES = 32
 
