@@ -6,13 +6,14 @@ several times, so each block packs all that it has for one destination into a si
 
 import math
 from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
 from numpy.typing import DTypeLike
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from daybook.llm.arrays import flat_bytes, runs
@@ -74,23 +75,37 @@ def _mapped(function: Callable[[bytes], bytes], values: pa.Array | pa.ChunkedArr
 FINGERPRINTS = Packets(remainder="<u4", occurrences="<u4")
 
 
-def deal_documents(
-    docs: DataFrame, id_col: str, text_col: str, block_bytes: int
-) -> tuple[DataFrame, int]:
-    """``(block, doc_id, text)`` with about ``block_bytes`` of UTF-8 a block, and their number."""
-    docs = docs.select(
+class Corpus(NamedTuple):
+    """``texts`` holds ``(doc_id, text)`` in UTF-8, enough to fill ``n_blocks``.
+
+    An id, null included, is crowded if it repeats and its rows together would outgrow a block.
+    """
+
+    texts: DataFrame
+    n_blocks: int
+    has_repeated_id: bool
+    has_crowded_id: bool
+
+
+def measure(docs: DataFrame, id_col: str, text_col: str, block_bytes: int) -> Corpus:
+    """Size ``docs`` up for blocks of about ``block_bytes``. Only ids and lengths are shuffled."""
+    texts = docs.select(
         column_named(id_col).cast("long").alias("doc_id"), utf8_of(text_col).alias("text")
     )
-    total = docs.agg(F.sum(F.length("text") + _ROW_BYTES)).first()[0] or 0
+    by_id = texts.groupBy("doc_id").agg(
+        F.sum(F.length("text") + _ROW_BYTES).alias("n_bytes"), (F.count("*") > 1).alias("repeats")
+    )
+    sizes = by_id.agg(F.sum("n_bytes"), F.max(F.when(F.col("repeats"), F.col("n_bytes")))).first()
+    total, most_shared = (size or 0 for size in sizes)
     n_cores = docs.sparkSession.sparkContext.defaultParallelism
     n_blocks = max(math.ceil(total / block_bytes), n_cores)
-    block = block_of(F.coalesce("doc_id", F.xxhash64("text")), n_blocks)
-    return docs.select(block, "doc_id", "text"), n_blocks
+    return Corpus(texts, n_blocks, most_shared > 0, most_shared > block_bytes)
 
 
-def block_of(doc_id: Column, n_blocks: int) -> Column:
-    """Blocks go by id, so that the copies of a text spread over all of them."""
-    return F.pmod(F.xxhash64(doc_id), F.lit(n_blocks)).cast("int").alias("block")
+def deal(texts: DataFrame, n_blocks: int, *keys: str) -> GroupedData:
+    """Group by ``block``, a hash of ``keys``. With the id among them, copies of a text spread."""
+    block = F.pmod(F.xxhash64(*keys), F.lit(n_blocks)).cast("int")
+    return texts.withColumn("block", block).groupBy("block")
 
 
 def fingerprints_of(hashes: np.ndarray, n_buckets: int) -> np.ndarray:

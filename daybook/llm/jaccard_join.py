@@ -91,18 +91,7 @@ def similarity_groups(
     Rows that share an id, such as repeated rows, are one document with the least of their texts.
     Rows without an id are left out, other columns are ignored, and an empty table stays empty.
     """
-    with _releasing_shuffles(docs.sparkSession):
-        sets, members = _distinct_sets(docs, options, id_col, text_col)
-        with ScratchTable() as table:
-            likely = _verified(_pairs_with_typical_sets(sets, options, table), sets, options)
-            families = connected_components(likely.select("left_id", "right_id"))
-        with ScratchTable() as table:
-            postings = _postings(_relabelled(sets.withColumn("group", F.col("doc_id")), families))
-            further = _verified(_pairs_across_groups(postings, sets, options, table), sets, options)
-            mergers = connected_components(further.select("left_group", "right_group"))
-    grouped = members.withColumnRenamed("representative", "group")
-    grouped = _relabelled(_relabelled(grouped, families), mergers)
-    return grouped.select("doc_id", "n_shingles", F.col("group").alias("component_id"))
+    return _groups(_measured(docs, options, id_col, text_col), options)
 
 
 def similar_pairs(
@@ -117,7 +106,7 @@ def similar_pairs(
     A family of n near copies has up to n squared links, so prefer the groups where they will do.
     """
     with _releasing_shuffles(docs.sparkSession):
-        sets, members = _distinct_sets(docs, options, id_col, text_col)
+        sets, members = _distinct_sets(_measured(docs, options, id_col, text_col), options)
         postings = _postings(sets.withColumn("group", F.col("doc_id")))
         pairs = _pairs_across_groups(postings, sets, options, ScratchTable())
     return SimilarPairs(_verified(pairs.select("left_id", "right_id"), sets, options), members)
@@ -146,13 +135,32 @@ def drop_near_duplicates(
     return kept.where(F.col("place") == 1).select("row.*").union(without_id.select("row.*"))
 
 
-def _distinct_sets(
-    docs: DataFrame, options: JoinOptions, id_col: str, text_col: str
-) -> tuple[DataFrame, DataFrame]:
+def _measured(docs: DataFrame, options: JoinOptions, id_col: str, text_col: str) -> blocks.Corpus:
+    with_id = docs.where(column_named(id_col).isNotNull())
+    return blocks.measure(with_id, id_col, text_col, options.block_bytes)
+
+
+def _groups(corpus: blocks.Corpus, options: JoinOptions) -> DataFrame:
+    with _releasing_shuffles(corpus.texts.sparkSession):
+        sets, members = _distinct_sets(corpus, options)
+        with ScratchTable() as table:
+            likely = _verified(_pairs_with_typical_sets(sets, options, table), sets, options)
+            families = connected_components(likely.select("left_id", "right_id"))
+        with ScratchTable() as table:
+            postings = _postings(_relabelled(sets.withColumn("group", F.col("doc_id")), families))
+            further = _verified(_pairs_across_groups(postings, sets, options, table), sets, options)
+            mergers = connected_components(further.select("left_group", "right_group"))
+    grouped = members.withColumnRenamed("representative", "group")
+    grouped = _relabelled(_relabelled(grouped, families), mergers)
+    return grouped.select("doc_id", "n_shingles", F.col("group").alias("component_id"))
+
+
+def _distinct_sets(corpus: blocks.Corpus, options: JoinOptions) -> tuple[DataFrame, DataFrame]:
     """Profiles of the distinct sets that list a signature, and who represents each document."""
-    ship_library(docs.sparkSession)
-    docs = docs.where(column_named(id_col).isNotNull())
-    dealt, n_blocks = blocks.deal_documents(docs, id_col, text_col, options.block_bytes)
+    texts, n_blocks = corpus.texts, corpus.n_blocks
+    ship_library(texts.sparkSession)
+    if corpus.has_crowded_id:
+        texts = texts.groupBy("doc_id").agg(F.min("text").alias("text"))
 
     def announce_signatures(rows: pa.Table) -> pa.Table:
         parts = [blocks.fingerprints_of(s.usable(), n_blocks) for _, s in _signed(rows, options)]
@@ -166,7 +174,7 @@ def _distinct_sets(
         return pa.concat_tables(parts)
 
     # Both passes over the blocks read the same shuffle.
-    by_block = dealt.groupBy("block")
+    by_block = blocks.deal(texts, n_blocks, "doc_id")
     announced = by_block.applyInArrow(announce_signatures, blocks.FINGERPRINTS.schema)
     informed = by_block.cogroup(blocks.repeated_fingerprints(announced).groupBy("target"))
     profiles = materialize(informed.applyInArrow(list_signatures, from_arrow_schema(_PROFILES)))

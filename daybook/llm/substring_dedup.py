@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from daybook.llm import arrays, blocks, bwt
 from daybook.llm.shipping import ship_library
@@ -33,7 +34,7 @@ CROWDED_ANCHOR = 100_000
 
 _RESULT = (
     "doc_id BIGINT, n_bytes BIGINT, n_removed BIGINT, "
-    "spans ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, kept BINARY"
+    "spans ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, kept BINARY, n_copies BIGINT"
 )
 _MAX_WINDOWS = 27
 _VERDICTS = blocks.Packets(number="<u4", repeated_windows=("u1", math.ceil(_MAX_WINDOWS / 8)))
@@ -42,6 +43,7 @@ _VERDICTS = blocks.Packets(number="<u4", repeated_windows=("u1", math.ceil(_MAX_
 _HASHED_BYTES = 1 << 15
 _GATHERED_PIECES = 1 << 18
 _MERGED_BYTES = 1 << 19
+_COPIED_ROWS = 1 << 14
 
 
 def remove_repeats(
@@ -66,8 +68,27 @@ def remove_repeats(
     if not 1 <= min_length <= 10_000:
         raise ValueError("min_length must be between 1 and 10,000")
     ship_library(docs.sparkSession)
-    dealt, n_blocks = blocks.deal_documents(docs, id_col, text_col, block_bytes)
-    layout = _Layout(min_length, n_blocks, crowded_anchor)
+    corpus = blocks.measure(docs, id_col, text_col, block_bytes)
+    layout = _Layout(min_length, corpus.n_blocks, crowded_anchor)
+    if corpus.has_crowded_id:
+        # Equal rows would all fall into one block, so one stands for them until it is judged.
+        distinct = corpus.texts.groupBy("doc_id", "text").agg(F.count("*").alias("n_copies"))
+        return _each_copy(_judged(distinct, layout))
+    return _judged(corpus.texts.withColumn("n_copies", F.expr("1L")), layout).drop("n_copies")
+
+
+def _each_copy(rows: DataFrame) -> DataFrame:
+    """Every row ``n_copies`` times. A great number of copies is shared out between tasks."""
+    n_tasks = rows.sparkSession.sparkContext.defaultParallelism
+    first = F.explode(F.sequence(F.lit(1), "n_copies", F.lit(_COPIED_ROWS)))
+    last = F.least(F.col("first") + _COPIED_ROWS - 1, "n_copies")
+    shares = rows.withColumn("first", first).repartition(n_tasks, "doc_id", "kept", "first")
+    copies = shares.withColumn("copy", F.explode(F.sequence("first", last)))
+    return copies.drop("n_copies", "first", "copy")
+
+
+def _judged(texts: DataFrame, layout: _Layout) -> DataFrame:
+    """The result for each row of ``(doc_id, text, n_copies)``, with its ``n_copies``."""
 
     def announce_anchors(rows: pa.Table) -> pa.Table:
         block = _Block(rows, layout)
@@ -83,7 +104,7 @@ def remove_repeats(
         return _Block(rows, layout).without_repeats(replies)
 
     # All three passes over the blocks read the same shuffle.
-    by_block = dealt.groupBy("block")
+    by_block = blocks.deal(texts, layout.n_buckets, "doc_id", "text")
     anchors = by_block.applyInArrow(announce_anchors, blocks.FINGERPRINTS.schema)
     repeated = blocks.repeated_fingerprints(anchors)
     pieces = by_block.cogroup(repeated.groupBy("target"))
@@ -140,7 +161,7 @@ class _Block:
         rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.number = rows["block"][0].as_py()
         self._layout = layout
-        self._doc_ids = rows["doc_id"]
+        self._doc_ids, self._n_copies = rows["doc_id"], rows["n_copies"]
         self._owners = self._doc_ids.fill_null(np.iinfo(np.int64).max).to_numpy()
         self._data, self._offsets = arrays.flat_bytes(rows["text"])
 
@@ -204,6 +225,7 @@ class _Block:
                 "n_removed": np.diff(removed_before),
                 "spans": pa.ListArray.from_arrays(first_span.astype(np.int32), spans),
                 "kept": kept.cast(pa.binary()),
+                "n_copies": self._n_copies,
             }
         )
 

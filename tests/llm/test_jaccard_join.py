@@ -85,6 +85,13 @@ def test_groups_match_brute_force(spark, options):
     assert sorted(map(tuple, found.collect())) == brute_force_groups(rows, options)
 
 
+def test_a_crowded_id_is_one_row_of_its_block(spark, block_sizes):
+    rows = [(1, "copy 0"), (3, "copy 1"), *((2, f"copy {n % 50}") for n in range(3_000))]
+    found = similarity_groups(documents(spark, rows), JoinOptions(block_bytes=20_000))
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 1), (2, 1, 1), (3, 1, 3)]
+    assert sum(block_sizes) == 3
+
+
 def test_all_links_between_different_sets_are_listed(spark):
     rows = drifting_families()
     links, members = similar_pairs(documents(spark, rows), JoinOptions(tile_rows=5))

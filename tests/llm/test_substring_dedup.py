@@ -85,6 +85,15 @@ def test_odd_rows_match_brute_force(spark, length, crowded):
     assert found == brute_force(rows, length)
 
 
+def test_rows_of_a_crowded_id_spread_over_the_blocks(spark, block_sizes):
+    chance = random.Random(1)
+    texts = [" ".join(random_words(chance, 20)) for _ in range(200)]
+    rows = [*enumerate(texts[:100]), *((None, text) for text in texts)]
+    rows += [(50, texts[0])] * 20_000 + [(None, None)] * 500
+    assert removed(documents(spark, rows), block_bytes=200_000) == brute_force(rows, 50)
+    assert max(block_sizes) < 100
+
+
 def test_the_sample_corpus_matches_brute_force(spark, larger_sample_dir):
     docs = read_dataset(spark, larger_sample_dir, "documents")
     assert removed(docs) == brute_force(docs.select("doc_id", "text").collect(), 50)
