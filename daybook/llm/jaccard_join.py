@@ -22,7 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -33,6 +33,7 @@ from daybook.llm.shingles import Sets, shingle_sets
 from daybook.llm.shipping import ship_library
 from daybook.operators.components import connected_components
 from daybook.operators.names import column_named
+from daybook.operators.versions import first_per_key
 from daybook.sources.scratch import ScratchTable, materialize
 
 _SKETCH_COLUMNS = [f"sketch_{number}" for number in range(8)]
@@ -122,17 +123,18 @@ def drop_near_duplicates(
     """One row of each of the ``similarity_groups``, unchanged: that with the smallest id.
 
     Of rows that share that id, the one with the least text stays. Rows without an id all stay.
+    The ids that go are written first, so Spark shuffles no document again if they are few.
     """
-    groups = similarity_groups(docs, options, id_col=id_col, text_col=text_col)
-    firsts = groups.where(F.col("doc_id") == F.col("component_id"))
+    corpus = _measured(docs, options, id_col, text_col)
+    copies = _groups(corpus, options).where(F.col("doc_id") != F.col("component_id"))
     rows = docs.select(
         whole_row(docs).alias("row"), column_named(id_col).cast("long").alias("doc_id")
     )
-    by_text = Window.partitionBy("doc_id").orderBy(F.col("row")[text_col])
-    kept = rows.join(firsts, "doc_id", "left_semi")
-    kept = kept.withColumn("place", F.row_number().over(by_text))
-    without_id = rows.where(F.col("doc_id").isNull())
-    return kept.where(F.col("place") == 1).select("row.*").union(without_id.select("row.*"))
+    if corpus.has_repeated_id:
+        has_id = F.col("doc_id").isNotNull()
+        once = first_per_key(rows.where(has_id), ["doc_id"], F.col("row")[text_col])
+        rows = once.union(rows.where(~has_id))
+    return rows.join(materialize(copies.select("doc_id")), "doc_id", "left_anti").select("row.*")
 
 
 def _measured(docs: DataFrame, options: JoinOptions, id_col: str, text_col: str) -> blocks.Corpus:

@@ -116,5 +116,12 @@ def test_one_row_of_each_group_stays(spark):
     )
 
 
+def test_documents_with_unique_ids_are_kept_without_another_shuffle(spark, capsys):
+    kept = drop_near_duplicates(documents(spark, [(1, "a b"), (2, "A  b"), (3, "c"), (None, "c")]))
+    kept.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert Counter(row.doc_id for row in kept.collect()) == Counter([1, 3, None])
+
+
 def test_an_empty_table_stays_empty(spark):
     assert similarity_groups(documents(spark, [])).collect() == []
