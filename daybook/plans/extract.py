@@ -26,11 +26,15 @@ from daybook.sources import raw_objects
 from daybook.sources.http_client import Client
 from daybook.sources.rest import fetch_pages
 from daybook.sources.scratch import ScratchTable
-from daybook.sources.zones import RawZone, arrange_by_day
+from daybook.sources.zones import RawZone
 
 logger = logging.getLogger(__name__)
 
+PART_BYTES = 64 << 20
+
 _REPORTED_CHARACTERS = 2_000
+# About what a line of the raw zone takes beside its body.
+_LINE_BYTES = 160
 
 # Gives the responses for some days, from the service or from a table of recorded ones.
 ResponseSource = Callable[[list[date]], DataFrame]
@@ -41,7 +45,10 @@ class ResponseError(RuntimeError):
 
 
 class Run(NamedTuple):
-    """The verdict on one run. A failed run has the status and message of one bad response."""
+    """The verdict on one run, and about how many bytes it takes in the raw zone.
+
+    A failed run has the status and message of one bad response.
+    """
 
     load_day: date
     run_no: int
@@ -49,6 +56,7 @@ class Run(NamedTuple):
     has_rows: bool
     status: int | None
     message: str | None
+    n_bytes: int
 
 
 def judge_responses(responses: DataFrame, strict: bool = False) -> DataFrame:
@@ -74,13 +82,16 @@ def judge_runs(responses: DataFrame, strict: bool = False) -> list[Run]:
     """
     message = F.substring(failure_message(), 1, _REPORTED_CHARACTERS).alias("message")
     failure = F.when(~is_accepted(), F.struct("status", message))
+    has_rows, n_bytes = is_accepted() & gives_rows(F.col("body")), body_bytes() + _LINE_BYTES
+    totals = F.bool_or("has_rows").alias("has_rows"), F.sum("n_bytes").alias("n_bytes")
     # The maximum of a text needs a sort. Grouping by it first keeps the bodies out of that sort.
     verdicts = (
-        responses.groupBy("load_day", "run_no", failure.alias("failure"))
-        .agg(F.bool_or(is_accepted() & gives_rows(F.col("body"))).alias("has_rows"))
+        responses.withColumns({"failure": failure, "has_rows": has_rows, "n_bytes": n_bytes})
+        .groupBy("load_day", "run_no", "failure")
+        .agg(*totals)
         .groupBy("load_day", "run_no")
-        .agg(F.max("failure").alias("failure"), F.bool_or("has_rows").alias("has_rows"))
-        .select("load_day", "run_no", F.isnull("failure"), "has_rows", "failure.*")
+        .agg(F.max("failure").alias("failure"), *totals)
+        .select("load_day", "run_no", F.isnull("failure"), "has_rows", "failure.*", "n_bytes")
     )
     runs = sorted(Run(*row) for row in verdicts.collect())
     for run in runs:
@@ -110,11 +121,20 @@ def responses_of(responses: DataFrame, runs: Iterable[Run]) -> DataFrame:
     return responses.where(reduce(or_, choices, F.lit(False)))
 
 
-def land_runs(responses: DataFrame, raw: RawZone, runs: Sequence[Run]) -> None:
-    """Replace the day of each of ``runs`` with that run's bodies, in one write."""
+def land_runs(
+    responses: DataFrame, raw: RawZone, runs: Sequence[Run], part_bytes: int = PART_BYTES
+) -> None:
+    """Replace the day of each of ``runs`` with that run's bodies, in one shuffle and one write.
+
+    A large day is cut into parts of about ``part_bytes``, which different tasks write.
+    """
     if runs:
-        objects = raw_objects.from_responses(responses_of(responses, runs))
-        raw.write_days(arrange_by_day(objects))
+        n_parts = F.map_from_arrays(
+            F.lit([run.load_day for run in runs]),
+            F.lit([run.n_bytes // part_bytes + 1 for run in runs]),
+        )
+        chosen = responses_of(responses, runs)
+        raw.write_days(raw_objects.from_responses(chosen, n_parts[F.col("load_day")]))
 
 
 def extract(

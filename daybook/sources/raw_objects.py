@@ -1,6 +1,6 @@
 """The two kinds of input to the raw zone: responses, and files written to an object store."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.object_keys import key_day, key_user, key_workspace
@@ -9,10 +9,19 @@ from daybook.schemas import RESPONSE_KEY
 from daybook.sources.datasets import read_dataset
 
 
-def from_responses(responses: DataFrame) -> DataFrame:
-    """One raw object per response; a response that was delivered again counts once."""
+def from_responses(responses: DataFrame, parts_per_day: Column | None = None) -> DataFrame:
+    """One raw object per response; a response that was delivered again counts once.
+
+    With ``parts_per_day``, an expression of ``load_day``, the shuffle that finds the repeats also
+    gathers each day into that many parts, so the objects can be written without another.
+    """
     objects = responses.select(*RESPONSE_KEY, F.col("received_at").alias("fetched_at"), "body")
-    return newest(objects, RESPONSE_KEY, "fetched_at")
+    if parts_per_day is None:
+        return newest(objects, RESPONSE_KEY, "fetched_at")
+    parts = objects.withColumn("part", F.pmod(F.xxhash64(*RESPONSE_KEY), parts_per_day))
+    # With the day first, the sort for the repeats is also the one that the writer needs.
+    keys = ["load_day", "part", *(name for name in RESPONSE_KEY if name != "load_day")]
+    return newest(parts.repartition("load_day", "part"), keys, "fetched_at").drop("part")
 
 
 def from_writes(writes: DataFrame, keep_strays: bool = False) -> DataFrame:

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from daybook.plans.convert import to_rows
 from daybook.plans.daily import run_daily_load
+from daybook.plans.extract import judge_runs, land_runs
 from daybook.registry import named_queries
+from daybook.sources.zones import RawZone
 from tests.builders import DAY_1, DAY_2, body, frame, response
 
 
@@ -45,3 +47,24 @@ def test_conversion_parses_once_without_a_shuffle_and_readers_skip_days(spark, l
     assert conversion.count("from_json(") == 1 and "Exchange" not in conversion
     one_day = plan_of(lake.bronze.read().where(F.col("load_day") == DAY_2))
     assert re.search(rf"PartitionFilters: .*{DAY_2}", one_day)
+
+
+def test_landing_shuffles_the_bodies_once(spark, lake, plan_of, monkeypatch):
+    fetched, written = frame(spark, "api_responses", [response(DAY_1, body("a"))]), []
+    monkeypatch.setattr(lake.raw, "write_days", written.append)
+    land_runs(fetched, lake.raw, judge_runs(fetched))
+    assert len(re.findall(r"\(\d+\) Exchange", plan_of(*written))) == 1
+
+
+def test_landing_splits_a_large_day_and_keeps_a_small_one_whole(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    large = [response(DAY_1, body("a"), user_id=str(n)) for n in range(200)]
+    small = [response(DAY_2, body("b"), user_id=str(n)) for n in range(3)]
+    fetched = frame(session, "api_responses", large * 2 + small)
+    raw = RawZone(session, str(tmp_path / "raw"))
+    land_runs(fetched, raw, judge_runs(fetched), part_bytes=5_000)
+    stored = raw.read().withColumn("file", F.input_file_name()).groupBy("load_day")
+    first, second = sorted(stored.agg(F.count("*"), F.count_distinct("file")).collect())
+    assert first[:2] == (DAY_1, 200) and first[2] > 4
+    assert second[:] == (DAY_2, 3, 1)
