@@ -8,9 +8,11 @@ Grouping needs far fewer comparisons than listing all links, and takes two steps
 
 1. Each set is compared with the most typical sets among those that share its signatures. That joins
    most of a family of near copies, at two comparisons per member.
-2. A signature that is still shared across groups has one main group. Only the sets outside it are
-   compared with the others, in tiles of bounded size, and a bit sketch rejects most such pairs
-   before they become rows. So every link between two groups is found, and none within one is tried.
+2. A signature that is still shared across groups has one main group, and the sets that list any of
+   that group's signatures form a pool. Only those outside the group are compared with the others,
+   so every link between two groups is found, and none within one is tried. Where they are many, two
+   sets meet only at a shingle after which, rarest first, both have enough left to be similar. That
+   keeps near misses away from a family. The rest is compared in bounded tiles, by a bit sketch.
 """
 
 import hashlib
@@ -22,7 +24,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -33,6 +35,7 @@ from daybook.llm.shingles import Sets, shingle_sets
 from daybook.llm.shipping import ship_library
 from daybook.operators.components import connected_components
 from daybook.operators.names import column_named
+from daybook.operators.skew import splittable
 from daybook.operators.versions import first_per_key
 from daybook.sources.scratch import ScratchTable, materialize
 
@@ -49,6 +52,8 @@ _PROFILES = pa.schema(
     ]
 )
 _PORTION_BYTES = 1 << 18
+# Comparing each set of a pool with this many sketches costs less than ranking its shingles.
+_FEW_OUTSIDE = 8
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -253,30 +258,20 @@ def _pairs_with_typical_sets(
 def _pairs_across_groups(
     postings: DataFrame, sets: DataFrame, options: JoinOptions, table: ScratchTable
 ) -> DataFrame:
-    """The pairs from different groups that share a signature and that no bound rules out."""
-    mixed = table.save(
-        postings.groupBy("signature", "group")
-        .count()
-        .groupBy("signature")
-        .agg(
-            F.max_by("group", "count").alias("main"),
-            F.sum("count").alias("n_sets"),
-            (F.sum("count") - F.max("count")).alias("n_outside"),
-        )
-        .where(F.col("n_outside") > 0)
-    )
-    contested = table.save(
-        postings.join(mixed, "signature")
-        .select(
-            "signature",
-            "doc_id",
-            "group",
-            (F.col("group") != F.col("main")).alias("is_outside"),
-            F.ceil(F.col("n_outside") / options.tile_rows).alias("n_rows"),
-            F.ceil(F.col("n_sets") / options.tile_rows).alias("n_columns"),
-        )
-        .join(sets.select("doc_id", "n_shingles", *_SKETCH_COLUMNS), "doc_id")
+    """The pairs from different groups that share a pool and that no bound rules out."""
+    contested = table.save(_meeting_places(_pools(postings, table), sets, options.threshold))
+
+    # A shelf holds the sets of one size at a shingle. A set visits only those within mutual reach.
+    shelf, n_tiles = ["main", "shingle", "size"], F.ceil(F.count("*") / options.tile_rows)
+    shelved = contested.withColumn("size", F.col("n_shingles"))
+    shelves = shelved.groupBy(*shelf).agg(
+        n_tiles.alias("n_columns"),
+        F.max("reach").alias("furthest"),
+        F.when(F.min("group") == F.max("group"), F.min("group")).alias("only_group"),
     )
+    visits = contested.where("is_outside").join(splittable(shelves), ["main", "shingle"])
+    visits = visits.where("size <= reach AND n_shingles <= furthest AND NOT group <=> only_group")
+    tiles = splittable(visits.groupBy(*shelf, "n_columns").agg(n_tiles.alias("n_rows")))
 
     def one_of(count: str) -> Column:
         return F.pmod(F.xxhash64("doc_id"), count)
@@ -284,18 +279,18 @@ def _pairs_across_groups(
     def each_of(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
-    outside = contested.where("is_outside").withColumn("tile_row", one_of("n_rows"))
+    outside = visits.drop("n_columns").join(tiles, shelf).withColumn("tile_row", one_of("n_rows"))
     outside = outside.withColumn("tile_column", each_of("n_columns")).alias("a")
-    anywhere = contested.withColumn("tile_column", one_of("n_columns"))
+    anywhere = shelved.join(tiles, shelf).withColumn("tile_column", one_of("n_columns"))
     anywhere = anywhere.withColumn("tile_row", each_of("n_rows")).alias("b")
     sizes = F.col("a.n_shingles"), F.col("b.n_shingles")
     differences = sum(F.bit_count(F.expr(f"a.{name} ^ b.{name}")) for name in _SKETCH_COLUMNS)
     differing = (1 - options.threshold) / (1 + options.threshold)
     ends = F.struct("a.doc_id", "a.group"), F.struct("b.doc_id", "b.group")
     return (
-        outside.join(anywhere, ["signature", "tile_row", "tile_column"])
+        outside.join(anywhere, [*shelf, "tile_row", "tile_column"])
         .where("a.group != b.group AND (NOT b.is_outside OR a.doc_id < b.doc_id)")
-        .where(_sizes_allow(*sizes, options.threshold))
+        .where("a.n_shingles <= b.reach")
         .where(differences * differing.denominator <= sum(sizes) * differing.numerator)
         .select(F.least(*ends).alias("left"), F.greatest(*ends).alias("right"))
         .select("left.*", "right.*")
@@ -304,6 +299,55 @@ def _pairs_across_groups(
     )
 
 
+def _pools(postings: DataFrame, table: ScratchTable) -> DataFrame:
+    """``(main, doc_id, group, is_outside, is_crowded)``: the sets around each main group, once.
+
+    Sets of different groups that share a signature are both in the pool of its main group.
+    """
+    mixed = table.save(
+        postings.groupBy("signature", "group")
+        .count()
+        .groupBy("signature")
+        .agg(F.max(F.struct("count", "group"))["group"].alias("main"), F.count("*").alias("n"))
+        .where(F.col("n") > 1)
+    )
+    pools = postings.join(mixed, "signature").select("main", "doc_id", "group").distinct()
+    pools = pools.withColumn("is_outside", F.col("group") != F.col("main"))
+    is_crowded = (F.count_if("is_outside") > _FEW_OUTSIDE).alias("is_crowded")
+    return table.save(pools.join(splittable(pools.groupBy("main").agg(is_crowded)), "main"))
+
+
+def _meeting_places(pools: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The ``pools`` with sketches, once for each ``shingle`` at which a set meets others up to the
+    size ``reach``. In a pool that is not crowded, all sets meet at one place."""
+    sketched = pools.join(sets.select("doc_id", "n_shingles", *_SKETCH_COLUMNS), "doc_id")
+    crowd = sets.join(pools.where("is_crowded").select("doc_id", "group").distinct(), "doc_id")
+    apart = sketched.where("is_crowded").join(_prefixes(crowd, threshold), "doc_id")
+    largest = F.expr(f"n_shingles * {threshold.denominator} DIV {threshold.numerator}")
+    together = sketched.where("NOT is_crowded").withColumns({"shingle": F.lit(0), "reach": largest})
+    return apart.unionByName(together)
+
+
+def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """``(doc_id, shingle, reach)``: each shingle that can be the rarest one a set shares with a
+    similar set of another group, and the largest size that this other set can then have.
+
+    This is the positional filter of Xiao et al., "Efficient Similarity Joins for Near Duplicate
+    Detection", WWW 2008, on the shingles that occur in more than one group.
+    """
+    held = sets.select("doc_id", "group", "n_shingles", F.explode("shingles").alias("shingle"))
+    counts = held.groupBy("shingle").agg(
+        F.count("*").alias("n_sets"), (F.min("group") < F.max("group")).alias("is_shared")
+    )
+    shared = held.join(splittable(counts.where("is_shared").drop("is_shared")), "shingle")
+    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("n_sets"), "shingle")
+    ranked = shared.withColumn("n_left", F.row_number().over(commonest_first).cast("long"))
+    least = threshold / (1 + threshold)
+    reach = F.expr(f"n_left * {least.denominator} DIV {least.numerator} - n_shingles")
+    has_room = reach * threshold.denominator >= F.col("n_shingles") * threshold.numerator
+    return ranked.where(has_room).select("doc_id", "shingle", reach.alias("reach"))
+
+
 def _sizes_allow(size: Column, other: Column, threshold: Fraction) -> Column:
     smaller, larger = F.least(size, other), F.greatest(size, other)
     return smaller * threshold.denominator >= larger * threshold.numerator

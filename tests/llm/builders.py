@@ -32,6 +32,18 @@ def random_words(chance: random.Random, count: int, n_distinct: int = 5_000) ->
     return [f"w{chance.randrange(n_distinct)}" for _ in range(count)]
 
 
+def family_with_near_misses(n_members: int, n_misses: int) -> list[tuple[int, str]]:
+    """A text, near copies of it, and then edits that fall just short of being similar to any."""
+    chance, rows = random.Random(8), []
+    original = random_words(chance, 400)
+    for doc_id, n_edits in enumerate([0] + [2] * n_members + [13] * n_misses):
+        words = list(original)
+        for place in chance.sample(range(5, 395, 5), n_edits):
+            words[place] = f"edit{doc_id}"
+        rows.append((doc_id, " ".join(words)))
+    return rows
+
+
 def runs_python(rows: DataFrame) -> bool:
     plan = rows._jdf.queryExecution().executedPlan().toString()
     return any(name in plan for name in ("Python", "Pandas", "InArrow", "ExistingRDD"))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from daybook.llm import blocks
+from daybook.llm import blocks, jaccard_join
 
 
 @pytest.fixture
@@ -17,3 +17,16 @@ def block_sizes(monkeypatch: pytest.MonkeyPatch) -> list[int]:
 
     monkeypatch.setattr(blocks, "deal", counting_deal)
     return sizes
+
+
+@pytest.fixture
+def compared_pairs(monkeypatch: pytest.MonkeyPatch) -> list[int]:
+    """The number of pairs in each step of the test that compares whole sets of shingles."""
+    counts, verified = [], jaccard_join._verified
+
+    def counting_verified(pairs, *arguments):
+        counts.append(pairs.count())
+        return verified(pairs, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "_verified", counting_verified)
+    return counts

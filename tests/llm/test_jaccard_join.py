@@ -17,7 +17,12 @@ from daybook.llm.jaccard_join import (
 )
 from daybook.llm.partenum import Signatures
 from daybook.llm.shingles import Sets
-from tests.llm.builders import documents, keeps_clashing_columns, random_words
+from tests.llm.builders import (
+    documents,
+    family_with_near_misses,
+    keeps_clashing_columns,
+    random_words,
+)
 
 
 def shingles_of(text, width):
@@ -85,6 +90,23 @@ def test_groups_match_brute_force(spark, options):
     assert sorted(map(tuple, found.collect())) == brute_force_groups(rows, options)
 
 
+def test_near_misses_are_not_paired_with_each_member_of_a_family(spark, compared_pairs):
+    rows = family_with_near_misses(150, 50)
+    found = similarity_groups(documents(spark, rows))
+    assert sorted(map(tuple, found.collect())) == brute_force_groups(rows, JoinOptions())
+    assert sum(compared_pairs) <= 2 * len(rows)
+
+
+@pytest.mark.parametrize("threshold", [Fraction(3, 4), Fraction(2, 5)])
+def test_ranking_the_shingles_of_every_pool_loses_no_link(spark, monkeypatch, threshold):
+    monkeypatch.setattr("daybook.llm.jaccard_join._FEW_OUTSIDE", 0)
+    rows = [*drifting_families(), (1_000, "a b c d e f g h"), (1_001, "a b c d e f g")]
+    links, _ = similar_pairs(documents(spark, rows), JoinOptions(threshold, tile_rows=2))
+    first = {shingles_of(text, 5): doc_id for doc_id, text in reversed(rows)}
+    expected = links_among({doc_id: each for each, doc_id in first.items()}, threshold)
+    assert sorted(row[:2] for row in links.collect()) == sorted(expected)
+
+
 def test_a_crowded_id_is_one_row_of_its_block(spark, block_sizes):
     rows = [(1, "copy 0"), (3, "copy 1"), *((2, f"copy {n % 50}") for n in range(3_000))]
     found = similarity_groups(documents(spark, rows), JoinOptions(block_bytes=20_000))
