@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.instants import parse_instant, utc_day
+from daybook.functions.responses import body_bytes
 from daybook.operators.drift import union_drifted
 from daybook.operators.fields import text_at
 from daybook.operators.filters import days_of
@@ -23,6 +24,8 @@ from daybook.sources.scratch import ScratchTable
 from daybook.sources.zones import arrange_by_day
 
 _REPORTED_FAILURES = 20
+# A compressed file is parsed by one task, so pages are dealt in parts that spread evenly.
+_PART_BYTES = 1 << 20
 
 
 def load_history(
@@ -40,8 +43,9 @@ def load_history(
         _require_all_pages(responses)
         scopes, windows = splittable(plan.select(*SCOPE)), days_of(responses)
         others = lake.history.read(windows).join(scopes, SCOPE, "left_anti")
-        pages = others.unionByName(raw_objects.from_responses(responses), allowMissingColumns=True)
-        lake.history.write_days(arrange_by_day(pages))
+        (n_bytes,) = responses.agg(F.zeroifnull(F.sum(body_bytes()))).first()
+        pages = raw_objects.from_responses(responses, F.lit(n_bytes // _PART_BYTES + 1))
+        lake.history.write_days(others.unionByName(pages, allowMissingColumns=True))
 
     rows = to_rows(lake.history.read(windows).join(scopes, SCOPE, "left_semi"), lake.columnar)
     start_day = utc_day(parse_instant(text_at(rows, "span.start_at")))

@@ -22,7 +22,8 @@ class Lake:
     """Responses land in ``raw``, become Parquet in ``columnar`` and are published as ``bronze``.
 
     ``quarantine`` keeps the responses that a merge refused, and ``history`` the pages of fetches
-    that span many days. The stores may lie anywhere; ``under`` puts them side by side.
+    that span many days. The stores may lie anywhere; ``under`` puts them side by side, and
+    compresses the history, which as plain JSON would outweigh all the Parquet made from it.
     """
 
     raw: RawZone
@@ -43,7 +44,7 @@ class Lake:
             Warehouse(spark, f"{location}/warehouse", prefix=prefix),
             Zone(spark, f"{location}/quarantine", RESPONSES),
             RunLog(spark, f"{location}/run_log"),
-            RawZone(spark, f"{location}/history"),
+            RawZone(spark, f"{location}/history", compression="gzip"),
         )
 
     @classmethod

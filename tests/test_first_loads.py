@@ -1,6 +1,7 @@
 """Starting a lake from old files or from a service's history. The service is made up."""
 
 import json
+import re
 import sys
 from dataclasses import dataclass
 
@@ -55,6 +56,23 @@ def test_history_is_filed_by_start_day_and_replaces_only_its_scope(spark, lake,
     assert values(lake.history.read(), "user_id") == ["b"]
 
 
+def test_history_lands_compressed_and_unchanged_after_one_shuffle(spark, lake, monkeypatch, capsys):
+    write_days, users = lake.history.write_days, [f"u{n}" for n in range(300)]
+
+    def explain_and_write(pages):
+        pages.explain("formatted")
+        write_days(pages)
+
+    monkeypatch.setattr(lake.history, "write_days", explain_and_write)
+    plan = plan_history(frame(spark, "source_scopes", list(map(scope, users))), URL, page_size=9)
+    load_history(lake, plan, HistoryService())
+    sent = [HistoryService().get(PageRequest(user, None, None, 1, 9)).body for user in users]
+    assert values(lake.history.read(), "body") == sorted(sent)
+    files = lake.history.read().select("_metadata.file_path", "_metadata.file_size").distinct()
+    assert sum(values(files, "file_size")) < sum(map(len, sent)) / 4
+    assert len(re.findall(r"\) Exchange\nInput .*body#", capsys.readouterr().out)) == 1
+
+
 def test_an_unreadable_page_fails_the_history_with_a_report(spark, lake):
     plan = plan_history(frame(spark, "source_scopes", [scope("a"), scope("cut")]), URL, page_size=2)
     with pytest.raises(ResponseError, match="w cut page 2"):
