@@ -5,15 +5,19 @@ For a stream the stored rows serve as its state, so it needs no watermark to for
 
 from collections.abc import Iterable, Sequence
 from datetime import date
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.filters import days_of
-from daybook.operators.versions import newest
+from daybook.operators.versions import first_per_key, newest
 from daybook.sources.zones import Zone, arrange_by_day
 
+_PART_ROWS = 250_000
+
 
 class Rewrite(NamedTuple):
     """The days that an upsert changes, and all the rows that they hold afterwards."""
@@ -56,38 +60,76 @@ def plan_upsert(
     Only ``known_days`` are read: all days on which the changed keys are or have been. Without them,
     those are the days of the changes if the day is one of the ``keys``, and else all days. A change
     as new as the stored row counts, so that a repeated batch names the same days and can finish.
+
+    Only keys, versions and days are shuffled by key. Whole rows are shuffled once, into parts of
+    their day, and that is where outdated ones are dropped.
     """
     day, keys = zone.day_column, list(keys)
     if known_days is None:
         known_days = days_of(changes, day) + ([] if day in keys else zone.days())
-    is_changed = dict.fromkeys(known_days, True)
-    if is_changed.keys().isdisjoint(zone.days()):
-        return Rewrite(sorted(is_changed), arrange_by_day(newest(changes, keys, version), day))
-
-    is_changed = _compare(zone.read(is_changed), changes, keys, version, day)
-    days = sorted(compared for compared in is_changed if is_changed[compared])
-    stored, changed_keys = zone.read(is_changed), changes.select(*keys).distinct()
-    contested = stored.join(changed_keys, keys, "left_semi")
-    winners = newest(contested.unionByName(changes, allowMissingColumns=True), keys, version)
-    rows = stored.join(changed_keys, keys, "left_anti").unionByName(winners)
-    return Rewrite(days, arrange_by_day(rows.where(F.col(day).isin(days)), day))
+    known_days = set(known_days)
+    if known_days.isdisjoint(zone.days()):
+        return Rewrite(sorted(known_days), arrange_by_day(newest(changes, keys, version), day))
+
+    outcomes = _compare(zone.read(known_days), changes, keys, version, day)
+    by_day = outcomes.groupBy("day").agg(
+        F.bool_or("change_wins").alias("is_changed"),
+        F.count("*").alias("n_keys"),
+        F.max("n_changes").alias("most_changes"),
+    )
+    changed = sorted(by_day.where("is_changed").collect())
+    days = [each.day for each in changed]
+    if not days:
+        return Rewrite(days, zone.read(days))
+    if any(each.most_changes > _PART_ROWS for each in changed):
+        # The changes of one key would outgrow a part, so the tasks that read them thin them out.
+        changes = first_per_key(changes, [*keys, day], F.desc(version))
+
+    left = outcomes.where("n_changes > 0 AND NOT day <=> newest_day")
+    departures = left.select(*(F.col("key")[k].alias(k) for k in keys if k != day), "day")
+    n_parts = [each.n_keys // _PART_ROWS + 1 for each in changed]
+    part = F.pmod(F.xxhash64(*keys), F.map_from_arrays(F.lit(days), F.lit(n_parts))[F.col(day)])
+    # As in a join, a stored row with a null in its key matches no other.
+    unmatched = F.when(~_has_key(keys), F.monotonically_increasing_id())
+    met = (
+        zone.read(days)
+        .withColumn("_unmatched", unmatched)
+        .unionByName(changes, allowMissingColumns=True)
+        .unionByName(
+            departures.withColumnRenamed("day", day).withColumn("_has_left", F.lit(True)),
+            allowMissingColumns=True,
+        )
+    )
+    parts = met.where(F.col(day).isin(days)).withColumn("_part", part).repartition(day, "_part")
+    # With the day first, the sort for the versions is also the one that the writer needs.
+    place = [day, "_part", *(name for name in keys if name != day), "_unmatched"]
+    first = first_per_key(parts, place, F.desc("_has_left"), F.desc(version))
+    rows = first.where(F.isnull("_has_left")).drop("_part", "_unmatched", "_has_left")
+    return Rewrite(days, rows)
 
 
 def _compare(
     stored: DataFrame, changes: DataFrame, keys: list[str], version: str, day: str
-) -> dict[date, bool]:
-    """For each day that has or is offered one of the changed keys, whether a change wins there."""
-    is_change = F.col("is_change")
+) -> DataFrame:
+    """One row for each ``key`` and each ``day`` that has or is offered it.
+
+    It tells the key's ``n_changes``, the ``newest_day``, and whether a ``change_wins``.
+    """
 
     def versions(rows: DataFrame, are_changes: bool) -> DataFrame:
-        flag = F.lit(are_changes).alias("is_change")
-        return rows.select(F.struct(*keys).alias("key"), version, day, flag)
+        fields = F.struct(*keys), version, F.lit(are_changes), day
+        return rows.select(*fields).toDF("key", "version", "is_change", "day")
 
-    held = stored.join(changes.select(*keys).distinct(), keys, "left_semi")
-    met = versions(held, False).union(versions(changes, True))
+    met = versions(stored.where(_has_key(keys)), False).union(versions(changes, True))
+    winner = F.max(F.struct("version", "is_change", "day"))
     outcomes = met.groupBy("key").agg(
-        F.max(F.struct(version, is_change))["is_change"].alias("change_wins"),
-        F.collect_set(day).alias("days"),
+        F.count_if("is_change").alias("n_changes"),
+        winner["day"].alias("newest_day"),
+        winner["is_change"].alias("change_wins"),
+        F.collect_set("day").alias("days"),
     )
-    by_day = outcomes.select(F.explode("days").alias(day), "change_wins").groupBy(day)
-    return dict(by_day.agg(F.bool_or("change_wins")).collect())
+    return outcomes.withColumn("day", F.explode("days")).drop("days")
+
+
+def _has_key(keys: list[str]) -> Column:
+    return reduce(and_, map(F.isnotnull, keys))
