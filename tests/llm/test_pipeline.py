@@ -7,7 +7,12 @@ import pytest
 import corpus_pipeline
 from daybook.sources.datasets import read_dataset, small_table
 from daybook.sources.scratch import materialize
-from tests.llm.builders import keeps_clashing_columns, random_words, with_clashing_columns
+from tests.llm.builders import (
+    family_with_near_misses,
+    keeps_clashing_columns,
+    random_words,
+    with_clashing_columns,
+)
 
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 
@@ -79,5 +84,13 @@ def test_only_the_last_stage_adds_columns(stages):
     assert len(stages["sharding"]) == len(stages["mixing"])
 
 
+def test_a_family_of_copies_is_removed_with_few_comparisons(spark, tmp_path, compared_pairs):
+    rows = family_with_near_misses(150, 50)
+    docs = small_table(spark, rows, "doc_id BIGINT, text STRING")
+    kept = corpus_pipeline.remove_near_duplicates(spark, docs, str(tmp_path))
+    assert sorted(map(tuple, kept.collect())) == [rows[0], *rows[-50:]]
+    assert sum(compared_pairs) <= 2 * len(rows)
+
+
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], [])).collect() == []
