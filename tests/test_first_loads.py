@@ -9,6 +9,8 @@ import pytest
 from pyspark import cloudpickle
 
 from daybook import cli
+from daybook.operators.filters import days_of
+from daybook.plans import history
 from daybook.plans.erase import erase_users
 from daybook.plans.extract import ResponseError
 from daybook.plans.history import load_history
@@ -37,6 +39,25 @@ class HistoryService:
         pass
 
 
+@dataclass
+class FixedService:
+    """Answers every request with the same made-up ``entries``."""
+
+    entries: list[dict]
+
+    def get(self, request: PageRequest) -> Answer:
+        return Answer(200, json.dumps(self.entries))
+
+    def close(self) -> None:
+        pass
+
+
+def load_fixed(lake, users, *entries):
+    plan = plan_history(frame(lake.spark, "source_scopes", list(map(scope, users))), URL)
+    records = [{"entry_id": entry_id, "span": its_span} for entry_id, its_span in entries]
+    return load_history(lake, plan, FixedService(records))
+
+
 def run_command(lake, *words):
     root = lake.raw.folder.uri.removesuffix("/raw")
     return cli.main([*map(str, words), "--lake", root, "--prefix", lake.warehouse.prefix])
@@ -73,6 +94,44 @@ def test_history_lands_compressed_and_unchanged_after_one_shuffle(spark, lake, m
     assert len(re.findall(r"\) Exchange\nInput .*body#", capsys.readouterr().out)) == 1
 
 
+def test_a_first_load_files_its_pages_without_a_copy_or_a_join(lake, monkeypatch, capsys):
+    write_days = lake.columnar.write_days
+
+    def explain_and_write(rows):
+        rows.explain()
+        write_days(rows)
+
+    def explain_and_list_days(rows):
+        if "entry_id" in rows.columns:
+            rows.explain()
+        return days_of(rows)
+
+    monkeypatch.setattr(lake.columnar, "write_days", explain_and_write)
+    monkeypatch.setattr(history, "days_of", explain_and_list_days)
+    assert load_fixed(lake, ["a"], ("x", SPANS[0])) == [DAY_1]
+    assert re.findall(r"FileScan \w+|Join", capsys.readouterr().out) == ["FileScan json"]
+
+
+def test_odd_entries_and_scopes_give_the_same_rows_in_a_first_and_a_later_load(lake):
+    entries = [("twice", SPANS[0]), ("twice", SPANS[0]), (None, SPANS[1]), ("", {"start_at": ""})]
+    assert load_fixed(lake, []) == []
+    for _ in range(2):
+        assert load_fixed(lake, ["a", "a", None], *entries) == [OPEN_START, DAY_1, DAY_2]
+        assert values(lake.bronze.read(), "entry_id", "load_day", "_source.user_id") == [
+            (None, DAY_2, "a"),
+            ("", OPEN_START, "a"),
+            *[("twice", DAY_1, "a")] * 2,
+        ]
+
+
+def test_a_later_load_names_only_the_days_that_it_wrote(lake):
+    first, second, third = [span(at(day)) for day in (DAY_1, DAY_2, DAY_3)]
+    assert load_fixed(lake, ["a"], ("a2", second), ("a3", third)) == [DAY_2, DAY_3]
+    assert load_fixed(lake, ["b"], ("b1", first), ("b2", second)) == [DAY_1, DAY_2]
+    assert load_fixed(lake, ["c"]) == []
+    assert values(lake.bronze.read(), "entry_id") == ["a2", "a3", "b1", "b2"]
+
+
 def test_an_unreadable_page_fails_the_history_with_a_report(spark, lake):
     plan = plan_history(frame(spark, "source_scopes", [scope("a"), scope("cut")]), URL, page_size=2)
     with pytest.raises(ResponseError, match="w cut page 2"):
