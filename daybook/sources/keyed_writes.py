@@ -3,7 +3,7 @@
 For a stream the stored rows serve as its state, so it needs no watermark to forget old keys.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from functools import reduce
 from operator import and_
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from daybook.operators.filters import days_of
 from daybook.operators.versions import first_per_key, newest
+from daybook.sources.scratch import ScratchTable, materialize
 from daybook.sources.zones import Zone, arrange_by_day
 
 _PART_ROWS = 250_000
@@ -42,9 +43,10 @@ def upsert(
     known_days: Iterable[date] | None = None,
 ) -> list[date]:
     """Keep the row with the greatest ``version`` of each key, and return the days rewritten."""
-    days, rows = plan_upsert(zone, changes, keys, version, known_days)
-    if days:
-        zone.replace_days(rows, days)
+    with ScratchTable() as table:
+        days, rows = plan_upsert(zone, changes, keys, version, known_days, table.save)
+        if days:
+            zone.replace_days(rows, days)
     return days
 
 
@@ -54,6 +56,7 @@ def plan_upsert(
     keys: Sequence[str],
     version: str,
     known_days: Iterable[date] | None = None,
+    save: Callable[[DataFrame], DataFrame] = materialize,
 ) -> Rewrite:
     """What ``upsert`` would write.
 
@@ -61,8 +64,9 @@ def plan_upsert(
     those are the days of the changes if the day is one of the ``keys``, and else all days. A change
     as new as the stored row counts, so that a repeated batch names the same days and can finish.
 
-    Only keys, versions and days are shuffled by key. Whole rows are shuffled once, into parts of
-    their day, and that is where outdated ones are dropped.
+    Only keys, versions and days are shuffled by key, and only once: ``save`` keeps what came of it,
+    and the returned rows read that. Whole rows are shuffled once, into parts of their day, and that
+    is where outdated ones are dropped.
     """
     day, keys = zone.day_column, list(keys)
     if known_days is None:
@@ -71,13 +75,8 @@ def plan_upsert(
     if known_days.isdisjoint(zone.days()):
         return Rewrite(sorted(known_days), arrange_by_day(newest(changes, keys, version), day))
 
-    outcomes = _compare(zone.read(known_days), changes, keys, version, day)
-    by_day = outcomes.groupBy("day").agg(
-        F.bool_or("change_wins").alias("is_changed"),
-        F.count("*").alias("n_keys"),
-        F.max("n_changes").alias("most_changes"),
-    )
-    changed = sorted(by_day.where("is_changed").collect())
+    summary = save(_summarize(_compare(zone.read(known_days), changes, keys, version, day)))
+    changed = sorted(summary.where("is_day_total AND is_changed").collect())
     days = [each.day for each in changed]
     if not days:
         return Rewrite(days, zone.read(days))
@@ -85,8 +84,8 @@ def plan_upsert(
         # The changes of one key would outgrow a part, so the tasks that read them thin them out.
         changes = first_per_key(changes, [*keys, day], F.desc(version))
 
-    left = outcomes.where("n_changes > 0 AND NOT day <=> newest_day")
-    departures = left.select(*(F.col("key")[k].alias(k) for k in keys if k != day), "day")
+    left = summary.where(F.isnotnull("leaving"))
+    departures = left.select(*(F.col("leaving")[k].alias(k) for k in keys if k != day), "day")
     n_parts = [each.n_keys // _PART_ROWS + 1 for each in changed]
     part = F.pmod(F.xxhash64(*keys), F.map_from_arrays(F.lit(days), F.lit(n_parts))[F.col(day)])
     # As in a join, a stored row with a null in its key matches no other.
@@ -131,5 +130,20 @@ def _compare(
     return outcomes.withColumn("day", F.explode("days")).drop("days")
 
 
+def _summarize(outcomes: DataFrame) -> DataFrame:
+    """The totals of each ``day``, and a row for each key that is ``leaving`` it.
+
+    Only a changed key can leave, so this grows with the changes and not with the stored rows.
+    """
+    leaves = F.expr("n_changes > 0 AND NOT day <=> newest_day")
+    marked = outcomes.withColumn("leaving", F.when(leaves, F.col("key")))
+    return marked.groupingSets([["day"], ["day", "leaving"]], "day", "leaving").agg(
+        (F.grouping("leaving") == 1).alias("is_day_total"),
+        F.bool_or("change_wins").alias("is_changed"),
+        F.count("*").alias("n_keys"),
+        F.max("n_changes").alias("most_changes"),
+    )
+
+
 def _has_key(keys: list[str]) -> Column:
     return reduce(and_, map(F.isnotnull, keys))

@@ -64,13 +64,15 @@ def process_with_known_days(
     Spark's state store holds those days for each key, so a job need not search all stored days for
     earlier versions. Nothing may be dropped for being late, so that state has no watermark.
     """
-    remembered = rows.groupBy(key).agg(F.collect_set("load_day").alias("_days")).drop(key)
+    by_key = rows.groupBy(key).agg(F.collect_set("load_day").alias("_days"))
+    # Parquet can filter on a date but not on an array, so each part's scan skips the other's files.
+    remembered = by_key.select(F.explode("_days").alias("_known_day"))
 
     def apply_both_parts(batch: DataFrame) -> None:
         with ScratchTable() as table:
             saved = table.save(batch)
-            if days := days_of(saved.select(F.explode("_days").alias("load_day"))):
-                apply_batch(saved.where(F.isnull("_days")).drop("_days"), days)
+            if days := days_of(saved.where(F.isnotnull("_known_day")), "_known_day"):
+                apply_batch(saved.where(F.isnull("_known_day")).drop("_known_day"), days)
 
     both_parts = rows.unionByName(remembered, allowMissingColumns=True)
     process_available(both_parts, checkpoint, apply_both_parts, "update")

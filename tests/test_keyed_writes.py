@@ -7,6 +7,7 @@ import pytest
 from daybook.sources import keyed_writes
 from daybook.sources.datasets import small_table
 from daybook.sources.keyed_writes import plan_upsert, upsert
+from daybook.sources.scratch import application_folder
 from daybook.sources.zones import Zone
 from tests.builders import DAY_1, DAY_2, DAY_3, values
 
@@ -58,3 +59,17 @@ def test_whole_rows_are_shuffled_once_when_no_keys_can_be_broadcast(spark, tmp_p
     zone, changes = filled_zone(session, tmp_path), small_table(session, CHANGES, NOTES)
     plan_upsert(zone, changes, ["name"], "version").rows.explain("formatted")
     assert len(re.findall(r"\) Exchange\nInput .*note#", capsys.readouterr().out)) == 1
+
+
+def test_writing_the_rows_does_not_compare_the_keys_again(spark, tmp_path, capsys):
+    zone, changes = filled_zone(spark, tmp_path), small_table(spark, CHANGES, NOTES)
+    plan_upsert(zone, changes, ["name"], "version").rows.explain()
+    assert re.findall("Exchange|Aggregate", capsys.readouterr().out) == ["Exchange"]
+
+
+def test_empty_or_outdated_changes_rewrite_no_day_and_leave_no_scratch_table(spark, tmp_path):
+    zone, before = filled_zone(spark, tmp_path), set(application_folder(spark).names())
+    for changes in ([], [("late", 4, "changed", DAY_2)]):
+        assert upsert(zone, small_table(spark, changes, NOTES), ["name"], "version") == []
+    assert values(zone.read(), "note") == ["stored"] * len(STORED)
+    assert set(application_folder(spark).names()) == before

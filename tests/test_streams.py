@@ -12,7 +12,7 @@ from daybook.plain_sql import plain_sql
 from daybook.plans.extract import extract
 from daybook.schemas import LOADED_ENTRIES, OBJECT_WRITES, RESPONSES
 from daybook.sources.zones import Zone
-from daybook.streaming.arrivals import Inbox
+from daybook.streaming.arrivals import Inbox, process_with_known_days
 from daybook.streaming.entries import CurrentEntries, DailyTotals, TimerStops
 from daybook.streaming.loads import convert_new_days, load_new_writes
 from daybook.streaming.responses import FetchMonitor, ResponseRouter
@@ -99,6 +99,45 @@ def test_an_entry_that_moves_leaves_nothing_behind_even_after_a_crash(spark, tmp
     assert values(entries.read(), "load_day") == values(totals.read(), "work_day") == [DAY_2]
 
 
+def test_reading_a_batch_skips_the_days_that_were_saved_with_it(spark, tmp_path):
+    def count_scanned_rows(batch, known_days):
+        n_rows = len(batch.collect())
+        scan = batch._jdf.queryExecution().executedPlan().collectLeaves().head()
+        seen.append((n_rows, scan.metrics().apply("numOutputRows").value(), known_days))
+
+    inbox, seen = Inbox(spark, f"{tmp_path}/inbox", LOADED_ENTRIES), []
+    inbox.deliver(frame(spark, "time_entries", [entry("a"), entry("a", DAY_2), entry("b")]))
+    process_with_known_days(inbox.stream(), "entry_id", f"{tmp_path}/state", count_scanned_rows)
+    assert seen == [(3, 3, [DAY_1, DAY_2])]
+
+
+def consume_odd_arrivals(spark, folder, job):
+    """Feed ``job`` repeats, an empty arrival, and rows without an id, a day, a time or a span."""
+    first = [entry(None), entry("twice"), entry("twice"), entry("timeless"), entry("dayless")]
+    last = [
+        *[entry(None, DAY_2), entry("twice", DAY_2)] * 2,
+        entry("timeless", DAY_2, fetched_at=None),
+        entry("dayless", DAY_2, load_day=None),
+        entry("", DAY_3, span=None),
+    ]
+    inbox = Inbox(spark, f"{folder}/inbox", LOADED_ENTRIES)
+    for arrival in (first, [], last):
+        inbox.deliver(frame(spark, "time_entries", arrival))
+        job(spark, str(folder)).consume(inbox.stream())
+    return job(spark, str(folder)).read()
+
+
+def test_current_entries_of_odd_rows(spark, tmp_path):
+    entries = consume_odd_arrivals(spark, tmp_path, CurrentEntries)
+    assert values(entries, "entry_id", "load_day") == [
+        (None, DAY_1),
+        (None, DAY_2),
+        ("", DAY_3),
+        ("timeless", DAY_1),
+        ("twice", DAY_2),
+    ]
+
+
 def spoil_day(location: str, day) -> None:
     """Fill a day's files with made-up bytes, so that any job which reads them fails."""
     files = list(Path(urlsplit(location).path).rglob(f"load_day={day}/part-*"))
