stream_daily_totals: run each batch's upsert once

Symptom: Each batch parsed, shuffled and sorted its rows twice, once for the totals and once to store the contributions.
Evidence: On 941,517 input rows, three batches ran six ranking windows; the query read 9,601,093 rows in 34 scans and 46 stages, and shuffled 220 MB.
Fix: Store the contributions first and sum the totals from those files. All days known for the batch's entries are summed, so a restart between the two writes still corrects a day that an entry left.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1496 -> 1357 s, shuffle 3.35 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 3.74 -> 2.49 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 13893 -> 9189 s, shuffle 22.16 -> 12.28 GB, spill 1.70 -> 0.92 GB, read 22.14 -> 16.18 GB, longest task 256 -> 227 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1919 -> 1575 s, shuffle 3.36 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 3.74 -> 2.49 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from daybook.operators.skew import splittable
 from daybook.operators.versions import first_per_key
 from daybook.schemas import LOADED_ENTRIES
-from daybook.sources.keyed_writes import plan_upsert, upsert
+from daybook.sources.keyed_writes import upsert
 from daybook.sources.scratch import ScratchTable
 from daybook.sources.zones import Zone, arrange_by_day
 from daybook.staging.entries import only_timed, time_totals, with_instants
@@ -57,8 +57,8 @@ class CurrentEntries:
 class DailyTotals:
     """Time per workspace and work day, in which a newer version withdraws the older one's share.
 
-    What each entry contributes is kept by ``load_day``, and so are the totals. A batch sums the
-    days that it touches anew instead of adding to them, so repeating it counts nothing twice.
+    What each entry contributes is kept by ``load_day``, and so are the totals. A batch sums its
+    known days anew instead of adding to them, so repeating it counts nothing twice.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
@@ -72,12 +72,12 @@ class DailyTotals:
 
     def apply_batch(self, loaded: DataFrame, known_days: list[date] | None = None) -> None:
         changes = with_instants(loaded).select(self.contributions.columns)
-        days, rows = plan_upsert(self.contributions, changes, _KEY, "fetched_at", known_days)
-        if days:
-            groups = only_timed(rows).groupBy("load_day", "workspace_id", "work_day")
-            # Totals go first: once an entry has moved, nothing tells which day it left.
+        if upsert(self.contributions, changes, _KEY, "fetched_at", known_days):
+            # The rewritten days would not do: a repeated batch misses the day that an entry left.
+            days = self.contributions.days() if known_days is None else known_days
+            timed = only_timed(self.contributions.read(days))
+            groups = timed.groupBy("load_day", "workspace_id", "work_day")
             self.totals.replace_days(arrange_by_day(groups.agg(*time_totals())), days)
-            self.contributions.replace_days(rows, days)
 
     def read(self) -> DataFrame:
         sums = [F.sum(n).alias(n) for n in ("n_entries", "total_seconds", "billable_seconds")]

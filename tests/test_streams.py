@@ -1,5 +1,6 @@
 """Streams give the same result whatever the order of arrivals, and survive being interrupted."""
 
+import re
 from pathlib import Path
 from urllib.parse import urlsplit
 
@@ -138,6 +139,45 @@ def test_current_entries_of_odd_rows(spark, tmp_path):
     ]
 
 
+def test_daily_totals_of_odd_rows(spark, tmp_path):
+    totals = consume_odd_arrivals(spark, tmp_path, DailyTotals)
+    assert values(totals, *totals.columns) == [("w", day, 2, 7200, 0) for day in (DAY_1, DAY_2)]
+
+
+def test_totals_are_summed_without_running_the_upsert_again(spark, tmp_path, monkeypatch, capsys):
+    job = DailyTotals(spark, str(tmp_path))
+    write_days = job.totals.write_days
+
+    def explain_and_write(totals):
+        totals.explain()
+        write_days(totals)
+
+    monkeypatch.setattr(job.totals, "write_days", explain_and_write)
+    for day in (DAY_1, DAY_2):
+        job.apply_batch(frame(spark, "time_entries", [entry("a", day)]))
+        assert re.findall("FileScan|Window", capsys.readouterr().out) == ["FileScan"]
+
+
+@pytest.mark.parametrize("unwritten", ["contributions", "totals"])
+def test_totals_catch_up_when_one_of_their_two_writes_failed(
+    spark, tmp_path, monkeypatch, unwritten
+):
+    def crash(*_):
+        raise RuntimeError("made to crash")
+
+    inbox = Inbox(spark, f"{tmp_path}/inbox", LOADED_ENTRIES)
+    job = DailyTotals(spark, str(tmp_path))
+    inbox.deliver(frame(spark, "time_entries", [entry("stays"), entry("a"), entry("b", DAY_2)]))
+    job.consume(inbox.stream())
+
+    inbox.deliver(frame(spark, "time_entries", [entry("a", DAY_3), entry("b", DAY_3)]))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(getattr(job, unwritten), "write_days", crash)
+        job.consume(inbox.stream())
+    job.consume(inbox.stream())
+    assert values(job.read(), "work_day", "n_entries") == [(DAY_1, 1), (DAY_3, 2)]
+
+
 def spoil_day(location: str, day) -> None:
     """Fill a day's files with made-up bytes, so that any job which reads them fails."""
     files = list(Path(urlsplit(location).path).rglob(f"load_day={day}/part-*"))
